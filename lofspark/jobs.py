@@ -773,8 +773,8 @@ def union_lof_variants(spark: SparkSession, d: str) -> DataFrame:
 def export_summary_tsv_job(spark: SparkSession, d: str) -> DataFrame:
     """Write the per-chromosome summaries as one gzip TSV and read the data lines back."""
     summary = lof_chromosome_run(spark, d)
-    out = run_dir(spark, "export_summary_tsv") + "/summary.tsv.gz"
-    export_summary_tsv(summary, out)
+    out = run_dir(spark, "export_summary_tsv") + "/summary_tsv"
+    export_summary_tsv(spark, summary, out)
     return read_summary_tsv(spark, out)
 
 
@@ -782,13 +782,8 @@ def export_matrix_tsv_job(spark: SparkSession, d: str) -> DataFrame:
     """Write each chromosome's 0/1/2 matrix as gzip TSV and read the gene lines back."""
     records, headers = _rh(spark, d)
     root = run_dir(spark, "export_matrix_tsv")
-    run = R.chromosome_run(spark, records, headers, root)
-    paths = [f"{root}/genotypes_tsv/chrom={c}.tsv.gz" for c in run.chroms]
-    out = None
-    for p in paths:
-        part = read_matrix_tsv(spark, p)
-        out = part if out is None else out.unionByName(part)
-    return out
+    R.chromosome_run(spark, records, headers, root)
+    return read_matrix_tsv(spark, f"{root}/genotypes_tsv")
 
 
 def refresh_chromosomes(spark: SparkSession, d: str, root: str = "out/run_a", rebuild: str = "none") -> DataFrame:

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from lofspark.functions import genotype as G
 from lofspark.session import broadcast_if_small
-from lofspark.sources.headers import chrom_header_lines, chrom_rosters, file_roster_long, sample_roster
+from lofspark.sources.catalog import ROSTER_BROADCAST_CELLS, ShardCatalog
+from lofspark.sources.headers import file_roster_long, sample_roster
 from lofspark.sources.scan import explode_calls
 
 LINE_COLS = ["chrom", "shard_file", "line_no", "variant_id", "symbols"]
@@ -50,18 +51,29 @@ def sparse_line_calls(lines: DataFrame, carry: list[str], only_missing: bool = F
     return out.select(*carry, "sample_idx", "raw_gt", "cls")
 
 
-def named_calls(calls: DataFrame, headers: DataFrame) -> DataFrame:
+def _catalog(headers: DataFrame, catalog: ShardCatalog | None) -> ShardCatalog:
+    return catalog if catalog is not None else ShardCatalog.build(None, headers)
+
+
+def file_roster_side(headers: DataFrame, catalog: ShardCatalog) -> DataFrame:
+    """(shard_file, sample_idx, sample_id), broadcast when the catalog's roster cell count is small."""
+    roster = file_roster_long(headers).select("shard_file", "sample_idx", "sample_id")
+    return F.broadcast(roster) if catalog.roster_cells() <= ROSTER_BROADCAST_CELLS else roster
+
+
+def named_calls(calls: DataFrame, headers: DataFrame, catalog: ShardCatalog | None = None) -> DataFrame:
     """Attach the sample id from the line's own file roster (positions without a name drop)."""
-    roster = broadcast_if_small(file_roster_long(headers).select("shard_file", "sample_idx", "sample_id"))
-    return calls.join(roster, ["shard_file", "sample_idx"])
+    return calls.join(file_roster_side(headers, _catalog(headers, catalog)), ["shard_file", "sample_idx"])
 
 
-def named_sparse_calls(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def named_sparse_calls(lines: DataFrame, headers: DataFrame, catalog: ShardCatalog | None = None) -> DataFrame:
     """Sparse calls of LoF lines with the sample id from the line's own file roster."""
-    return named_calls(sparse_line_calls(_symbols(lines), LINE_COLS), headers)
+    return named_calls(sparse_line_calls(_symbols(lines), LINE_COLS), headers, catalog)
 
 
-def absent_calls(lines: DataFrame, headers: DataFrame, carry: list[str] | None = None) -> DataFrame:
+def absent_calls(
+    lines: DataFrame, headers: DataFrame, carry: list[str] | None = None, catalog: ShardCatalog | None = None
+) -> DataFrame:
     """Chromosome-roster samples with no call on a line, as missing calls.
 
     A file is regular when its ``#CHROM`` line equals its chromosome's roster
@@ -71,21 +83,12 @@ def absent_calls(lines: DataFrame, headers: DataFrame, carry: list[str] | None =
     ``line_no`` and ``calls``.
     """
     carry = carry or ["chrom", "shard_file", "line_no"]
-    heads = chrom_header_lines(headers).select("shard_file", "chrom", F.sha2("line", 256).alias("digest"))
-    chrom_heads = heads.groupBy("chrom").agg(F.min(F.struct("shard_file", "digest")).alias("m")).select(
-        "chrom", F.col("m.digest").alias("chrom_digest")
-    )
-    sizes = chrom_rosters(headers).select("chrom", F.col("n_samples").alias("chrom_n"))
-    files = broadcast_if_small(
-        heads.drop("chrom").join(
-            heads.select("shard_file", "chrom").join(chrom_heads, "chrom").join(sizes, "chrom"), "shard_file"
-        ).select("shard_file", (F.col("digest") == F.col("chrom_digest")).alias("same"), "chrom_n")
-    )
+    files = _catalog(headers, catalog).file_facts(lines.sparkSession)
     per_line = lines.select(*carry, F.size(F.split("calls", "\t", -1)).alias("n_calls"))
     irregular = (
         per_line.join(files, "shard_file", "left")
         .where(~F.coalesce(F.col("same"), F.lit(False)) | (F.col("n_calls") < F.col("chrom_n")))
-        .drop("same", "chrom_n")
+        .drop("same", "chrom_n", "file_n")
     )
     pairs = sample_roster(headers).select("chrom", "sample_id").join(broadcast_if_small(irregular), "chrom")
     present = file_roster_long(headers).select(
@@ -101,10 +104,11 @@ def absent_calls(lines: DataFrame, headers: DataFrame, carry: list[str] | None =
     )
 
 
-def line_class_rows(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def line_class_rows(lines: DataFrame, headers: DataFrame, catalog: ShardCatalog | None = None) -> DataFrame:
     """Non-reference, missing and absent calls of LoF lines, by sample id."""
-    named = named_sparse_calls(lines, headers).select(*LINE_COLS, "sample_id", "raw_gt", "cls")
-    return named.unionByName(absent_calls(_symbols(lines), headers, LINE_COLS))
+    cat = _catalog(headers, catalog)
+    named = named_sparse_calls(lines, headers, cat).select(*LINE_COLS, "sample_id", "raw_gt", "cls")
+    return named.unionByName(absent_calls(_symbols(lines), headers, LINE_COLS, cat))
 
 
 def gene_sites(lines: DataFrame) -> DataFrame:
@@ -116,10 +120,12 @@ def gene_sites(lines: DataFrame) -> DataFrame:
     )
 
 
-def sparse_gene_counts(lines: DataFrame, headers: DataFrame, roster: DataFrame | None = None) -> DataFrame:
+def sparse_gene_counts(
+    lines: DataFrame, headers: DataFrame, roster: DataFrame | None = None, catalog: ShardCatalog | None = None
+) -> DataFrame:
     """(chrom, gene_symbol, sample_id) with het, hom-alt and missing counts; carriers and
     samples with missing calls only. ``roster`` (chrom, sample_id) limits the samples."""
-    rows = line_class_rows(lines, headers)
+    rows = line_class_rows(lines, headers, catalog)
     counts = (
         rows.select("chrom", "sample_id", "cls", F.explode("symbols").alias("gene_symbol"))
         .groupBy("chrom", "gene_symbol", "sample_id")

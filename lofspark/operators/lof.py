@@ -24,7 +24,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lofspark.functions.terms import VEP_WIDTH
+from lofspark.functions.terms import LOF_TERMS, VEP_WIDTH
 from lofspark.operators.annotations import FieldIndex, with_annotation
 from lofspark.operators.consequences import (
     is_hc_lof,
@@ -32,17 +32,9 @@ from lofspark.operators.consequences import (
     transcript_records,
     worst_canonical_by_gene,
 )
-from lofspark.sources.headers import resolve_field_list
+from lofspark.sources.catalog import ShardCatalog, select_current
 from lofspark.sources.scan import alleles
-from lofspark.sources.shards import (
-    complete,
-    current_lines,
-    keep_used,
-    shard_files,
-    strip_chr,
-    used_line_keys,
-    variant_id,
-)
+from lofspark.sources.shards import complete, keep_used, strip_chr, used_line_keys, variant_id
 
 
 @dataclass(frozen=True)
@@ -93,26 +85,50 @@ def lof_lines(
     options: LofOptions = LofOptions(),
     chroms: list[str] | None = None,
     field_names: list[str] | None = None,
+    catalog: ShardCatalog | None = None,
 ) -> DataFrame:
     """One row per used LoF line: locus, FILTER text, kept gene records and packed calls."""
-    lines = complete(current_lines(records, chroms, options.batch_prefix))
+    cat = catalog if catalog is not None else ShardCatalog.build(records, headers)
+    lines = complete(select_current(records, cat, chroms, options.batch_prefix))
     keys = used_line_keys(lines)
     if field_names is None:
-        field_names = resolve_field_list(headers, shard_files(lines))
+        field_names = cat.field_list(cat.latest(chroms, options.batch_prefix))
     idx = FieldIndex(field_names)
-    cand = lines
+    cand = lines.where(lof_prefilter(F.col("info"), options, idx))
     if options.mode == "eager":
         cand = cand.where(F.col("filter") == "PASS")
     ann = with_annotation(cand, options.repair, options.width)
-    if options.validate:
-        ann = ann.where(F.col("n_bad") == 0)
-    ann = ann.where(F.col("vep_repaired").isNotNull())
     worst = worst_canonical_by_gene(transcript_records(F.col("vep_fields"), idx))
     kept = F.transform(
         select_lof(worst, options.mode, options.allow_all_ids),
         lambda r: F.struct(*[r[n].alias(n) for n in GENE_FIELDS]),
     )
-    cand = ann.select(
+    # The parse runs inside a generator so it is evaluated once per line;
+    # filters on its outputs cannot be pushed below it and re-run it.
+    parsed = ann.select(
+        "shard_file",
+        "line_no",
+        "chrom",
+        "pos",
+        "ref",
+        "alt",
+        "filter",
+        "format",
+        "calls",
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col("vep_repaired").isNotNull().alias("has_vep"),
+                    F.col("n_bad").alias("n_bad"),
+                    kept.alias("genes"),
+                )
+            )
+        ),
+    )
+    ok = F.col("has_vep") & (F.size("genes") > 0)
+    if options.validate:
+        ok = ok & (F.col("n_bad") == 0)
+    cand = parsed.where(ok).select(
         "shard_file",
         "line_no",
         variant_id(F.col("chrom"), F.col("pos"), F.col("ref"), F.col("alt")).alias("variant_id"),
@@ -120,13 +136,32 @@ def lof_lines(
         "pos",
         alleles(F.col("ref"), F.col("alt")).alias("alleles"),
         "filter",
-        kept.alias("genes"),
+        "genes",
         "format",
         "calls",
-    ).where(F.size("genes") > 0)
+    )
     return keep_used(cand, keys).dropDuplicates(["variant_id"])
 
 
+def lof_prefilter(info, options: LofOptions, idx: FieldIndex):
+    """Cheap text test every line that can yield a kept record passes.
+
+    Eager mode keeps only records whose LoF field is ``HC``; that field is
+    never the first, so the raw INFO must contain ``|HC``. Deferred mode
+    keeps records whose most severe term is a LoF term, so one of those
+    terms must occur. Lines failing the test skip the annotation parse.
+    """
+    if options.mode == "eager" and idx.pos.get("lof", 0) > 0:
+        return info.contains("|HC")
+    if options.mode == "deferred":
+        test = None
+        for term in LOF_TERMS:
+            t = info.contains(term)
+            test = t if test is None else test | t
+        return test
+    return F.lit(True)
+
+
 def apply_deferred_filters(stage: DataFrame) -> DataFrame:
     """Deferred mode, after reading the stage back: PASS lines, unflagged HC records."""
     return (

@@ -37,6 +37,7 @@ from lofspark.plans.stages import (
     write_stage,
 )
 from lofspark.session import path_exists
+from lofspark.sources.catalog import ShardCatalog
 from lofspark.sources.headers import ordered_chroms, sample_roster
 
 
@@ -70,8 +71,8 @@ def chromosomes_with_files(headers: DataFrame, wanted: list[str] | None = None)
     return chroms
 
 
-def _export_path(root: str, stage: str, chrom: str) -> str:
-    return f"{run_paths(root)[stage]}/chrom={chrom}.tsv.gz"
+def _export_done(spark: SparkSession, root: str, stage: str, chrom: str) -> bool:
+    return path_exists(spark, f"{run_paths(root)[stage]}/chrom={chrom}/_SUCCESS")
 
 
 def lof_stage(spark: SparkSession, root: str, chroms: list[str], options: LofOptions) -> DataFrame:
@@ -96,15 +97,16 @@ def chromosome_run(
     two exports; returns the per-gene summaries of the run's chromosomes.
     """
     paths = run_paths(root)
-    todo = chromosomes_with_files(headers, chroms)
+    catalog = ShardCatalog.build(records, headers)
+    todo = [c for c in catalog.chroms() if chroms is None or c in set(chroms)]
     opts = options.as_dict()
     flags = {}
     for c in todo:
         flags[c] = [
             stage_complete(spark, paths["lof_variants"], c, opts),
             stage_complete(spark, paths["gene_sample_counts"], c, opts),
-            path_exists(spark, _export_path(root, "summary_tsv", c)),
-            path_exists(spark, _export_path(root, "genotypes_tsv", c)),
+            _export_done(spark, root, "summary_tsv", c),
+            _export_done(spark, root, "genotypes_tsv", c),
         ]
         if not exports:
             flags[c][2] = flags[c][3] = True
@@ -112,7 +114,7 @@ def chromosome_run(
 
     lof_build = [c for c in todo if built[c][0]]
     if lof_build:
-        stage = lof_lines(records, headers, options, chroms=lof_build)
+        stage = lof_lines(records, headers, options, chroms=lof_build, catalog=catalog)
         write_stage(spark, stage, paths["lof_variants"], lof_build, opts)
 
     lines = lof_stage(spark, root, todo, options)
@@ -122,7 +124,7 @@ def chromosome_run(
     if counts_build:
         sel = lines.where(F.col("chrom").isin(counts_build))
         r = roster.where(F.col("chrom").isin(counts_build))
-        sparse = B.sparse_gene_counts(sel, headers, r)
+        sparse = B.sparse_gene_counts(sel, headers, r, catalog)
         sites = B.gene_sites(sel)
         dense = B.dense_gene_sample_counts(sparse, sites, r)
         write_stage(spark, dense, paths["gene_sample_counts"], counts_build, opts)
@@ -130,21 +132,28 @@ def chromosome_run(
     counts = read_stage(spark, paths["gene_sample_counts"], GENE_SAMPLE_COUNTS_SCHEMA, todo, opts)
     summary = B.with_expectation(B.carrier_counts(counts))
 
-    jobs = []
-    for c in todo if exports else []:
-        if built[c][2]:
-            jobs.append(lambda c=c: export_summary_tsv(summary.where(F.col("chrom") == c), _export_path(root, "summary_tsv", c)))
-        if built[c][3]:
-            jobs.append(lambda c=c: _export_chrom_matrix(counts, roster, root, c))
-    _run_all(jobs)
+    if exports:
+        summary_chroms = [c for c in todo if built[c][2]]
+        matrix_chroms = [c for c in todo if built[c][3]]
+        jobs = []
+        if summary_chroms:
+            part = summary.where(F.col("chrom").isin(summary_chroms))
+            jobs.append(
+                lambda: export_summary_tsv(spark, part, paths["summary_tsv"], per_chrom=True, chroms=summary_chroms)
+            )
+        if matrix_chroms:
+            jobs.append(lambda: _export_matrix(spark, counts, roster, paths["genotypes_tsv"], matrix_chroms))
+        _run_all(jobs)
     return RunResult(summary=summary, root=root, chroms=todo, built=built)
 
 
-def _export_chrom_matrix(counts: DataFrame, roster: DataFrame, root: str, chrom: str) -> None:
-    cc = counts.where(F.col("chrom") == chrom)
+def _export_matrix(spark: SparkSession, counts: DataFrame, roster: DataFrame, path: str, chroms: list[str]) -> None:
+    cc = counts.where(F.col("chrom").isin(chroms))
     genes = cc.select("chrom", "gene_symbol").distinct()
     carriers = B.gene_lof_genotype(cc.where((F.col("num_het") > 0) | (F.col("num_hom_alt") > 0)))
-    export_matrix_tsv(genes, carriers, roster.where(F.col("chrom") == chrom), _export_path(root, "genotypes_tsv", chrom))
+    export_matrix_tsv(
+        spark, genes, carriers, roster.where(F.col("chrom").isin(chroms)), path, per_chrom=True, chroms=chroms
+    )
 
 
 def _run_all(jobs: list) -> None:
@@ -198,8 +207,8 @@ def genome_merge(
         carriers = B.gene_lof_genotype(merged.where((F.col("num_het") > 0) | (F.col("num_hom_alt") > 0)))
         _run_all(
             [
-                lambda: export_summary_tsv(summary, f"{out}/summary_tsv/allchr.tsv.gz"),
-                lambda: export_matrix_tsv(genes, carriers, shared, f"{out}/genotypes_tsv/allchr.tsv.gz"),
+                lambda: export_summary_tsv(spark, summary, f"{out}/summary_tsv"),
+                lambda: export_matrix_tsv(spark, genes, carriers, shared, f"{out}/genotypes_tsv"),
             ]
         )
     return GenomeResult(summary=summary, counts=merged, shared=shared, root=root)
