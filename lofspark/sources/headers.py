@@ -125,7 +125,8 @@ def chrom_header_lines(headers: DataFrame) -> DataFrame:
 
 def file_rosters(headers: DataFrame) -> DataFrame:
     """Per shard: chrom, the sample names after FORMAT (array, in order) and their count."""
-    names = F.slice(F.split("line", "\t", -1), 10, 2**31 - 1)
+    fields = F.split("line", "\t", -1)
+    names = F.slice(fields, F.lit(10), F.greatest(F.size(fields) - 9, F.lit(0)))
     return chrom_header_lines(headers).select(
         "shard_file", "chrom", names.alias("samples"), F.size(names).alias("n_samples")
     )
