@@ -228,3 +228,20 @@ def vep_struct(fields: Column, idx: FieldIndex) -> Column:
 def without_vep(info: Column) -> Column:
     """INFO text with its vep entry removed."""
     return F.array_join(F.filter(F.split(info, ";", -1), lambda e: ~e.startswith("vep=")), ";")
+
+
+# Reference SQL (DuckDB): default repair of every distinct line's vep value.
+# A comma followed by one of the annotator tokens becomes ';' (the token is kept).
+FIND_REPLACE_REPAIR_SQL = r"""
+WITH l AS (SELECT DISTINCT shard_file, line_no, info FROM vcf_records),
+v AS (
+    SELECT shard_file, line_no, regexp_extract(info, '(^|;)vep=([^;]*)', 2) AS v
+    FROM l WHERE regexp_matches(info, '(^|;)vep=')
+),
+r AS (
+    SELECT shard_file, line_no,
+        regexp_replace(v, ',(PHYLOCSF_|NON_CAN_SPLICE|NAGNAG_SITE|SINGLE_EXON|GERP_DIST|BP_DIST|DIST_FROM_LAST_EXON|50_BP_RULE|PERCENTILE:|ANN_ORF:|MAX_ORF:|INTRON_SIZE:|DE_NOVO_DONOR|END_TRUNC|INCOMPLETE_CDS|EXON_INTRON_UNDEF|SMALL_INTRON|ANC_ALLELE|NON_DONOR_DISRUPTING|NON_ACCEPTOR_DISRUPTING|RESCUE_DONOR|RESCUE_ACCEPTOR|GC_TO_GT_DONOR|5UTR_SPLICE|3UTR_SPLICE)', ';\1', 'g') AS vep_repaired
+    FROM v
+)
+SELECT shard_file, line_no, vep_repaired, CAST(len(string_split(vep_repaired, ',')) AS INTEGER) AS n_records FROM r
+"""

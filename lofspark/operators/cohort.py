@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lofspark.sources.headers import ordered_chroms, sample_roster
+from lofspark.sources.headers import SAMPLE_ROSTER_SQL, ordered_chroms, sample_roster
 
 
 def _rosters_with_rank(headers: DataFrame) -> DataFrame:
@@ -94,3 +94,36 @@ def sample_size_report(headers: DataFrame) -> DataFrame:
     return sizes.select(
         "chrom", "n_samples", F.lit(n_before).cast("long").alias("n_before"), F.lit(n_after).cast("long").alias("n_after")
     )
+
+
+# Reference SQL (DuckDB): samples with the same id at the same position on every chromosome's roster.
+SHARED_SAMPLES_SQL = (
+    "WITH roster AS (" + SAMPLE_ROSTER_SQL + "),\n"
+    r"""ranked AS (
+    SELECT DISTINCT chrom,
+        CASE chrom WHEN 'X' THEN 23 WHEN 'Y' THEN 24 ELSE coalesce(try_cast(chrom AS INTEGER), 25) END AS rk
+    FROM roster
+),
+ref AS (SELECT sample_idx, sample_id FROM roster WHERE chrom = (SELECT chrom FROM ranked ORDER BY rk, chrom LIMIT 1))
+SELECT ref.sample_idx, ref.sample_id
+FROM ref JOIN roster r ON r.sample_idx = ref.sample_idx AND r.sample_id = ref.sample_id
+GROUP BY ref.sample_idx, ref.sample_id
+HAVING count(DISTINCT r.chrom) = (SELECT count(*) FROM ranked)
+"""
+)
+
+# Reference SQL (DuckDB): ids of the first roster found on every roster, at any position.
+SHARED_SAMPLES_BY_ID_SQL = (
+    "WITH roster AS (" + SAMPLE_ROSTER_SQL + "),\n"
+    r"""ranked AS (
+    SELECT DISTINCT chrom,
+        CASE chrom WHEN 'X' THEN 23 WHEN 'Y' THEN 24 ELSE coalesce(try_cast(chrom AS INTEGER), 25) END AS rk
+    FROM roster
+),
+ref AS (SELECT sample_idx, sample_id FROM roster WHERE chrom = (SELECT chrom FROM ranked ORDER BY rk, chrom LIMIT 1)),
+everywhere AS (
+    SELECT sample_id FROM roster GROUP BY sample_id HAVING count(DISTINCT chrom) = (SELECT count(*) FROM ranked)
+)
+SELECT sample_idx, sample_id FROM ref WHERE sample_id IN (SELECT sample_id FROM everywhere)
+"""
+)

@@ -23,6 +23,7 @@ from lofspark.sources.shards import (
     shard_chrom,
     shard_files,
     shard_version,
+    USED_LINES_SQL,
     strip_chr,
     used_line_keys,
     variant_id,
@@ -344,3 +345,45 @@ def symbol_chromosomes(transcripts: DataFrame, chrom_of_line: DataFrame) -> Data
     return per.where(F.size("cs") >= 2).select(
         "gene_symbol", F.transform(F.array_sort("cs"), lambda x: x["c"]).alias("chroms"), "n_lines"
     )
+
+
+# Reference SQL (DuckDB): used lines per chromosome and FILTER text.
+FILTER_STATUS_COUNTS_SQL = (
+    "WITH used AS (" + USED_LINES_SQL + ")\n"
+    "SELECT regexp_replace(chrom, '^chr', '') AS chrom, filter, count(*) AS n_lines FROM used GROUP BY ALL"
+)
+
+# Reference SQL (DuckDB): variant ids on two or more distinct lines and whether the copies agree.
+DUPLICATE_VARIANT_LINES_SQL = r"""
+WITH l AS (SELECT DISTINCT * FROM vcf_records),
+k AS (
+    SELECT regexp_replace(chrom, '^chr', '') || ':' || CAST(pos AS VARCHAR) || ':' || ref || ':' || alt AS variant_id, *
+    FROM l
+)
+SELECT variant_id, count(*) AS n_lines, list_sort(list_distinct(list(shard_file))) AS files,
+    count(DISTINCT (chrom, pos, id, ref, alt, qual, filter, info, format, calls)) = 1 AS identical
+FROM k GROUP BY variant_id HAVING count(*) >= 2
+"""
+
+# Reference SQL (DuckDB): per used line, roster length, called samples and call rate (threshold 0.9).
+SITE_CALL_RATE_SQL = (
+    "WITH used AS (" + USED_LINES_SQL + "),\n"
+    r"""rosters AS (
+    SELECT shard_file, max(len(string_split(line, chr(9))) - 9) AS n
+    FROM vcf_headers WHERE starts_with(line, '#CHROM') GROUP BY shard_file
+),
+per AS (
+    SELECT u.variant_id, regexp_replace(u.chrom, '^chr', '') AS chrom, CAST(coalesce(r.n, 0) AS BIGINT) AS n_samples,
+        CAST(len(list_filter(
+            string_split(u.calls, chr(9))[1:coalesce(r.n, 0)],
+            lambda c: list_bool_and(list_transform(regexp_split_to_array(split_part(c, ':', 1), '[/|]'),
+                                                   lambda a: try_cast(a AS INTEGER) IS NOT NULL))
+        )) AS BIGINT) AS n_called
+    FROM used u LEFT JOIN rosters r USING (shard_file)
+)
+SELECT variant_id, chrom, n_samples, n_called,
+    CAST(n_called AS DOUBLE) / nullif(CAST(n_samples AS DOUBLE), 0) AS call_rate,
+    CAST(n_called AS DOUBLE) / nullif(CAST(n_samples AS DOUBLE), 0) < 0.9 AS low
+FROM per
+"""
+)

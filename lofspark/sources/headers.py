@@ -166,3 +166,14 @@ def ordered_chroms(headers: DataFrame) -> DataFrame:
     """Chromosomes with files, with their rank in the order 1..22, X, Y."""
     return roster_files(headers).select("chrom", chrom_order(F.col("chrom")).alias("chrom_rank"))
 
+
+
+# Reference SQL (DuckDB): ordered sample ids of each chromosome from the #CHROM
+# line of its smallest-named shard.
+SAMPLE_ROSTER_SQL = r"""
+WITH h AS (SELECT DISTINCT shard_file, line FROM vcf_headers WHERE starts_with(line, '#CHROM')),
+c AS (SELECT regexp_extract(shard_file, '_c([^_]+)_b([0-9]+)_v([0-9]+)\.[^_]*$', 1) AS chrom, shard_file, line FROM h),
+r AS (SELECT chrom, min(shard_file) AS shard_file FROM c GROUP BY chrom),
+names AS (SELECT c.chrom, string_split(c.line, chr(9))[10:] AS names FROM c JOIN r USING (chrom, shard_file))
+SELECT chrom, CAST(generate_subscripts(names, 1) - 1 AS INTEGER) AS sample_idx, unnest(names) AS sample_id FROM names
+"""

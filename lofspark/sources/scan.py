@@ -105,3 +105,11 @@ def scan_genotypes(records: DataFrame, headers: DataFrame, carry: list[str] | No
         G.subfield_int(F.col("call"), F.col("dp_idx")).alias("dp"),
         G.subfield_int(F.col("call"), F.col("gq_idx")).alias("gq"),
     )
+
+
+# Reference SQL (DuckDB): lines whose FILTER is exactly PASS, with their variant id.
+PASSING_LINES_SQL = r"""
+SELECT DISTINCT shard_file, line_no,
+    regexp_replace(chrom, '^chr', '') || ':' || CAST(pos AS VARCHAR) || ':' || ref || ':' || alt AS variant_id
+FROM vcf_records WHERE filter = 'PASS'
+"""

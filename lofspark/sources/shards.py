@@ -156,3 +156,32 @@ def used_lines(records: DataFrame, chroms: list[str] | None = None, batch_prefix
         "variant_id", variant_id(F.col("chrom"), F.col("pos"), F.col("ref"), F.col("alt"))
     )
     return keep_used(rows, keys).dropDuplicates(["variant_id"])
+
+
+# Reference SQL (DuckDB) over the raw tables: the used line of every variant id
+# (current file version, complete line, smallest shard file and line number).
+USED_LINES_SQL = r"""
+WITH files AS (
+    SELECT DISTINCT shard_file,
+        regexp_extract(shard_file, '_c([^_]+)_b([0-9]+)_v([0-9]+)\.[^_]*$', 1) AS c,
+        CAST(regexp_extract(shard_file, '_c([^_]+)_b([0-9]+)_v([0-9]+)\.[^_]*$', 2) AS INTEGER) AS b,
+        CAST(regexp_extract(shard_file, '_c([^_]+)_b([0-9]+)_v([0-9]+)\.[^_]*$', 3) AS INTEGER) AS v
+    FROM vcf_records
+),
+latest AS (
+    SELECT f.shard_file FROM files f
+    WHERE f.v = (SELECT max(g.v) FROM files g WHERE g.c = f.c AND g.b = f.b)
+),
+lines AS (
+    SELECT DISTINCT * FROM vcf_records
+    WHERE format IS NOT NULL AND calls IS NOT NULL AND shard_file IN (SELECT shard_file FROM latest)
+),
+keyed AS (
+    SELECT *, regexp_replace(chrom, '^chr', '') || ':' || CAST(pos AS VARCHAR) || ':' || ref || ':' || alt AS variant_id,
+        row_number() OVER (
+            PARTITION BY regexp_replace(chrom, '^chr', '') || ':' || CAST(pos AS VARCHAR) || ':' || ref || ':' || alt
+            ORDER BY shard_file, line_no) AS rn
+    FROM lines
+)
+SELECT * EXCLUDE (rn) FROM keyed WHERE rn = 1
+"""
