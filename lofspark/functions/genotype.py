@@ -25,11 +25,21 @@ def is_plain_ref(gt_text: Column) -> Column:
     return gt_text.rlike(r"^0([/|]0)*$")
 
 
+_GT = r"^[0-9]{1,9}([/|][0-9]{1,9})*$"
+
+
 def gt_alleles(gt_text: Column) -> Column:
-    """Allele indexes of a call as ``array<int>``; null when any allele is ``.`` or not a number."""
-    parts = F.split(gt_text, r"[/|]", -1)
-    ints = F.transform(parts, lambda p: p.try_cast("int"))
-    return F.when(F.forall(ints, lambda i: i.isNotNull()), ints)
+    """Allele indexes of a call as ``array<int>``; null when any allele is ``.`` or not a number.
+
+    A regex guard and an array cast keep this inside generated code (no
+    per-call lambda).
+    """
+    return F.when(gt_text.rlike(_GT), F.split(gt_text, r"[/|]", -1).cast("array<int>"))
+
+
+def is_called(gt_text: Column) -> Column:
+    """True when every allele of the call is a number."""
+    return gt_text.rlike(_GT)
 
 
 def call_class(gt: Column) -> Column:

@@ -127,48 +127,67 @@ def info_value(info: Column, key: str) -> Column:
 
 
 def info_allele_count_check(records: DataFrame, headers: DataFrame) -> DataFrame:
-    """Lines whose INFO AC or AN disagree with counts recomputed from their named calls."""
-    lines = (
-        records.where(F.col("calls").isNotNull())
-        .select("shard_file", "line_no", "chrom", "pos", "ref", "alt", "info", "calls")
-        .join(_file_sizes(headers), "shard_file", "left")
+    """Lines whose INFO AC or AN disagree with counts recomputed from their named calls.
+
+    Calls are exploded and counted per line and allele index with map-side
+    partial aggregation (all calls of a row sit in one task, so only a few
+    rows per line are shuffled). A row loaded k times contributes k times;
+    dividing by its copy count, taken from a narrow aggregate, gives the
+    counts of the distinct line exactly, without shuffling the calls.
+    """
+    lines = records.where(F.col("calls").isNotNull()).join(_file_sizes(headers), "shard_file", "left")
+    calls = lines.select(
+        "shard_file",
+        "line_no",
+        F.coalesce(F.col("file_n"), F.lit(0)).alias("file_n"),
+        F.posexplode(F.split("calls", "\t", -1)).alias("k", "call"),
+    ).where(F.col("k") < F.col("file_n"))
+    gt = G.raw_gt(F.col("call"))
+    called = calls.select("shard_file", "line_no", G.gt_alleles(gt).alias("gt")).where(F.col("gt").isNotNull())
+    per_allele = (
+        called.select("shard_file", "line_no", F.explode("gt").alias("a"))
+        .groupBy("shard_file", "line_no", "a")
+        .agg(F.count("*").alias("n"))
+    )
+    copies = records.where(F.col("calls").isNotNull()).groupBy("shard_file", "line_no").agg(F.count("*").alias("copies"))
+    counted = (
+        per_allele.join(copies, ["shard_file", "line_no"])
+        .groupBy("shard_file", "line_no")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("a", (F.col("n") / F.col("copies")).cast("long")))).alias("m"),
+            (F.sum("n") / F.max("copies")).cast("long").alias("calc_an"),
+        )
     )
-    named = F.slice(F.split("calls", "\t", -1), 1, F.coalesce(F.col("file_n"), F.lit(0)))
-    gts = F.filter(F.transform(named, lambda c: G.gt_alleles(G.raw_gt(c))), lambda g: g.isNotNull())
-    n_alt = F.size(F.split("alt", ",", -1))
-    per_row = lines.select(
+    info = records.where(F.col("calls").isNotNull()).select(
         "shard_file",
         "line_no",
         variant_id(F.col("chrom"), F.col("pos"), F.col("ref"), F.col("alt")).alias("variant_id"),
         info_value(F.col("info"), "AC").alias("info_ac"),
         info_value(F.col("info"), "AN").try_cast("long").alias("info_an"),
-        gts.alias("gts"),
-        n_alt.alias("n_alt"),
-    ).select(
+        F.size(F.split("alt", ",", -1)).alias("n_alt"),
+    ).dropDuplicates(["shard_file", "line_no"])
+    out = info.join(counted, ["shard_file", "line_no"], "left").select(
         "shard_file",
         "line_no",
         "variant_id",
         "info_ac",
-        "info_an",
         F.array_join(
             F.transform(
                 F.sequence(F.lit(1), F.col("n_alt")),
-                lambda i: F.aggregate("gts", F.lit(0), lambda acc, g: acc + F.size(F.filter(g, lambda a: a == i))).cast(
-                    "string"
-                ),
+                lambda i: F.coalesce(F.element_at(F.col("m"), i), F.lit(0)).cast("string"),
             ),
             ",",
         ).alias("calc_ac"),
-        F.aggregate("gts", F.lit(0).cast("long"), lambda acc, g: acc + F.size(g)).alias("calc_an"),
+        "info_an",
+        F.coalesce(F.col("calc_an"), F.lit(0)).cast("long").alias("calc_an"),
     )
-    distinct = per_row.dropDuplicates(["shard_file", "line_no"])
     bad = (
         F.col("info_ac").isNull()
         | F.col("info_an").isNull()
         | (F.col("info_ac") != F.col("calc_ac"))
         | (F.col("info_an") != F.col("calc_an"))
     )
-    return distinct.where(bad).select("shard_file", "line_no", "variant_id", "info_ac", "calc_ac", "info_an", "calc_an")
+    return out.where(bad)
 
 
 def duplicate_variant_lines(records: DataFrame) -> DataFrame:
