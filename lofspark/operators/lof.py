@@ -11,9 +11,9 @@ The LoF table is built in one pass over the raw lines:
 5. keep the used line of each variant id (the smallest shard and line
    number among the variant's complete lines) and one copy of each line.
 
-Only step 5 shuffles, and only the few surviving LoF lines plus a narrow
-(variant id, shard, line) key table move; the wide sample calls of other
-lines are never shuffled. The result keeps each LoF line's packed calls so
+The table is read once. Only step 5 shuffles: a narrow (variant id,
+shard, line) key per line, plus the payload of the few LoF candidate lines;
+the wide sample calls of other lines are never shuffled. The result keeps each LoF line's packed calls so
 gene counts can be derived later without re-reading the shards.
 """
 
@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lofspark.functions.terms import LOF_TERMS, VEP_WIDTH
@@ -34,7 +34,7 @@ from lofspark.operators.consequences import (
 )
 from lofspark.sources.catalog import ShardCatalog, select_current
 from lofspark.sources.scan import alleles
-from lofspark.sources.shards import complete, keep_used, strip_chr, used_line_keys, variant_id
+from lofspark.sources.shards import complete, strip_chr, variant_id
 
 
 @dataclass(frozen=True)
@@ -87,24 +87,34 @@ def lof_lines(
     field_names: list[str] | None = None,
     catalog: ShardCatalog | None = None,
 ) -> DataFrame:
-    """One row per used LoF line: locus, FILTER text, kept gene records and packed calls."""
+    """One row per used LoF line: locus, FILTER text, kept gene records and packed calls.
+
+    One scan: every complete line of a current file contributes its narrow
+    key (variant id, shard, line number); only lines that pass the cheap
+    prefilter are parsed and carry a payload (their kept gene records and
+    calls). A window per variant id then picks the used line, the smallest
+    (shard, line number), which also drops repeated copies of a line; the
+    line is kept when its payload is set.
+    """
     cat = catalog if catalog is not None else ShardCatalog.build(records, headers)
     lines = complete(select_current(records, cat, chroms, options.batch_prefix))
-    keys = used_line_keys(lines)
     if field_names is None:
         field_names = cat.field_list(cat.latest(chroms, options.batch_prefix))
     idx = FieldIndex(field_names)
-    cand = lines.where(lof_prefilter(F.col("info"), options, idx))
+    candidate = lof_prefilter(F.col("info"), options, idx)
     if options.mode == "eager":
-        cand = cand.where(F.col("filter") == "PASS")
-    ann = with_annotation(cand, options.repair, options.width)
+        candidate = candidate & (F.col("filter") == "PASS")
+    ann = with_annotation(lines, options.repair, options.width)
     worst = worst_canonical_by_gene(transcript_records(F.col("vep_fields"), idx))
     kept = F.transform(
         select_lof(worst, options.mode, options.allow_all_ids),
         lambda r: F.struct(*[r[n].alias(n) for n in GENE_FIELDS]),
     )
-    # The parse runs inside a generator so it is evaluated once per line;
-    # filters on its outputs cannot be pushed below it and re-run it.
+    ok = F.col("vep_repaired").isNotNull()
+    if options.validate:
+        ok = ok & (F.col("n_bad") == 0)
+    # The parse runs inside a generator, only for candidate lines, so it is
+    # evaluated once per line; later filters cannot be pushed below it.
     parsed = ann.select(
         "shard_file",
         "line_no",
@@ -115,32 +125,39 @@ def lof_lines(
         "filter",
         "format",
         "calls",
-        F.inline(
-            F.array(
-                F.struct(
-                    F.col("vep_repaired").isNotNull().alias("has_vep"),
-                    F.col("n_bad").alias("n_bad"),
-                    kept.alias("genes"),
-                )
-            )
-        ),
+        F.inline(F.array(F.struct(F.when(candidate & ok, kept).alias("genes")))),
     )
-    ok = F.col("has_vep") & (F.size("genes") > 0)
-    if options.validate:
-        ok = ok & (F.col("n_bad") == 0)
-    cand = parsed.where(ok).select(
+    keyed = parsed.select(
+        variant_id(F.col("chrom"), F.col("pos"), F.col("ref"), F.col("alt")).alias("variant_id"),
         "shard_file",
         "line_no",
-        variant_id(F.col("chrom"), F.col("pos"), F.col("ref"), F.col("alt")).alias("variant_id"),
-        strip_chr(F.col("chrom")).alias("chrom"),
-        "pos",
-        alleles(F.col("ref"), F.col("alt")).alias("alleles"),
-        "filter",
-        "genes",
-        "format",
-        "calls",
+        F.when(
+            F.size("genes") > 0,
+            F.struct(
+                strip_chr(F.col("chrom")).alias("chrom"),
+                F.col("pos").alias("pos"),
+                alleles(F.col("ref"), F.col("alt")).alias("alleles"),
+                F.col("filter").alias("filter"),
+                F.col("genes").alias("genes"),
+                F.col("format").alias("format"),
+                F.col("calls").alias("calls"),
+            ),
+        ).alias("p"),
+    )
+    first = Window.partitionBy("variant_id").orderBy("shard_file", "line_no")
+    used = keyed.withColumn("_rn", F.row_number().over(first)).where((F.col("_rn") == 1) & F.col("p").isNotNull())
+    return used.select(
+        "variant_id",
+        "shard_file",
+        "line_no",
+        "p.chrom",
+        "p.pos",
+        "p.alleles",
+        "p.filter",
+        "p.genes",
+        "p.format",
+        "p.calls",
     )
-    return keep_used(cand, keys).dropDuplicates(["variant_id"])
 
 
 def lof_prefilter(info, options: LofOptions, idx: FieldIndex):
