@@ -766,7 +766,8 @@ def union_lof_variants(spark: SparkSession, d: str) -> DataFrame:
     lines, root = _lof_stage(spark, d, LofOptions(), "union_lof_variants")
     headers = T.vcf_headers(spark, d)
     out = f"{root}/allchr_lof_variants"
-    R.union_lof_variants(lines, headers, C.shared_samples(headers)).write.mode("errorifexists").parquet(out)
+    shared = R.shared_positions(spark, headers, f"{root}/shared_samples")
+    R.union_lof_variants(lines, headers, shared).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -192,7 +192,7 @@ def genome_merge(
     """
     paths = run_paths(root)
     opts = options.as_dict()
-    shared = shared_samples_by_id(headers) if by_id else shared_samples(headers)
+    shared = shared_positions(spark, headers, f"{paths['allchr']}/shared_samples", by_id)
     counts = read_stage(spark, paths["gene_sample_counts"], GENE_SAMPLE_COUNTS_SCHEMA, chroms, opts)
     union_counts = restrict_to(counts, shared)
     out = paths["allchr"]
@@ -214,6 +214,17 @@ def genome_merge(
     return GenomeResult(summary=summary, counts=merged, shared=shared, root=root)
 
 
+def shared_positions(spark: SparkSession, headers: DataFrame, path: str, by_id: bool = False) -> DataFrame:
+    """Shared samples with their dense column position, written once and read back.
+
+    Later steps (restriction, the variant union, the wide export) all reuse
+    this small table instead of recomputing the reconciliation.
+    """
+    shared = shared_samples_by_id(headers) if by_id else shared_samples(headers)
+    with_positions(shared, "sample_idx", "col").write.mode("errorifexists").parquet(path)
+    return spark.read.schema("sample_idx int, sample_id string, col int").parquet(path)
+
+
 def union_lof_variants(lines: DataFrame, headers: DataFrame, shared: DataFrame) -> DataFrame:
     """LoF variant rows of all chromosomes with their calls on shared samples.
 
@@ -222,12 +233,15 @@ def union_lof_variants(lines: DataFrame, headers: DataFrame, shared: DataFrame)
     and samples without a call on the line are ``no_call``. Built from the
     sparse calls grouped per line (bounded by the line's non-reference calls).
     """
-    cols = with_positions(shared.select("sample_id", "sample_idx"), "sample_idx", "col")
+    if "col" in shared.columns:
+        cols = shared.select("sample_id", "sample_idx", "col")
+    else:
+        cols = with_positions(shared.select("sample_id", "sample_idx"), "sample_idx", "col")
     rows = B.line_class_rows(lines, headers).join(cols.select("sample_id", "col"), "sample_id")
     per_line = rows.groupBy("shard_file", "line_no").agg(
         F.map_from_entries(F.collect_list(F.struct("col", "cls"))).alias("m")
     )
-    n = shared.count()
+    n = cols.count()
     if n == 0:
         calls = F.array().cast("array<string>")
     else:
@@ -235,12 +249,8 @@ def union_lof_variants(lines: DataFrame, headers: DataFrame, shared: DataFrame)
             F.sequence(F.lit(0), F.lit(n - 1)),
             lambda i: F.coalesce(F.element_at(F.col("m"), i), F.lit("ref")),
         )
-    return (
-        lof_variant_rows(lines)
-        .join(per_line, ["shard_file", "line_no"], "left")
-        .withColumn("calls", calls)
-        .drop("m")
-    )
+    rows = lof_variant_rows(lines)
+    return rows.join(per_line, ["shard_file", "line_no"], "left").select(*rows.columns, calls.alias("calls"))
 
 
 def stage_names() -> list[str]:
