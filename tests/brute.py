@@ -142,3 +142,35 @@ def gene_sample_counts(folder):
         for s in chrom_roster[c]:
             out[(c, g, s)] = tuple(counts[(c, g, s)])
     return out
+
+
+def redelivery_diff(folder):
+    rec, _ = load(folder)
+    parts = rec.shard_file.str.extract(NAME.pattern)
+    rec = rec.assign(c=parts[0], b=parts[1].astype(int), v=parts[2].astype(int))
+    rec["variant_id"] = rec.chrom.str.replace("^chr", "", regex=True) + ":" + rec.pos.astype(str) + ":" + rec.ref + ":" + rec.alt
+    out = set()
+    for (c, b), g in rec.groupby(["c", "b"]):
+        vs = sorted(g.v.unique(), reverse=True)
+        if len(vs) < 2:
+            continue
+        new, old = g[g.v == vs[0]].sort_values("line_no"), g[g.v == vs[1]].sort_values("line_no")
+
+        def occ(df):
+            seen, res = defaultdict(int), {}
+            for r in df.itertuples():
+                seen[r.variant_id] += 1
+                res[(r.variant_id, seen[r.variant_id])] = r
+            return res
+
+        n, o = occ(new), occ(old)
+        cols = ["filter", "qual", "info", "format", "calls"]
+        for key in set(n) | set(o):
+            a, z = n.get(key), o.get(key)
+            if z is None:
+                out.add((c, int(b), key[0], key[1], "added", None, a.filter))
+            elif a is None:
+                out.add((c, int(b), key[0], key[1], "removed", z.filter, None))
+            elif any((getattr(a, x) if pd.notna(getattr(a, x)) else None) != (getattr(z, x) if pd.notna(getattr(z, x)) else None) for x in cols):
+                out.add((c, int(b), key[0], key[1], "changed", z.filter, a.filter))
+    return out

@@ -32,3 +32,13 @@ def test_gene_sample_counts_match_brute_force(spark, data_root, scale):
     }
     want = brute.gene_sample_counts(folder)
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_redelivery_diff_matches_brute_force(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    got = {
+        (r.chrom, r.batch, r.variant_id, r.occurrence, r.change, r.old_filter, r.new_filter)
+        for r in jobs.redelivery_diff(spark, folder).collect()
+    }
+    assert got == brute.redelivery_diff(folder)
