@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lofspark.functions import genotype as G
 from lofspark.functions import vep as V
-from lofspark.functions.terms import AC_BINS, CHROMOSOMES, INT_FIELDS, LOF_TERMS
+from lofspark.functions.terms import AC_BINS, CHROMOSOMES, INT_FIELDS
 from lofspark.operators import burden as B
 from lofspark.operators import cohort as C
 from lofspark.operators import quality as Q
@@ -37,14 +37,9 @@ from lofspark.operators.consequences import (
 )
 from lofspark.operators.lof import LofOptions, lof_lines, lof_variant_rows
 from lofspark.plans import runs as R
-from lofspark.plans.exports import (
-    export_matrix_tsv,
-    export_summary_tsv,
-    read_matrix_tsv,
-    read_summary_tsv,
-)
+from lofspark.plans.exports import export_summary_tsv, read_matrix_tsv, read_summary_tsv
 from lofspark.plans.refresh import refresh_plan
-from lofspark.plans.stages import LOF_LINES_SCHEMA, read_stage, write_stage
+from lofspark.plans.stages import read_stage, write_stage
 from lofspark.session import run_dir
 from lofspark.sources import tables as T
 from lofspark.sources.headers import (
@@ -403,27 +398,25 @@ def gene_lof_confidence_profile(spark: SparkSession, d: str) -> DataFrame:
 def _used_worst(records: DataFrame, headers: DataFrame) -> DataFrame:
     """Worst canonical records of used PASS lines with valid annotation (any symbol source).
 
-    The per-gene pick happens inside each row; only the narrow picked
-    records are joined to the used-line keys.
+    One scan: every complete line gives a narrow key, PASS lines with valid
+    annotation also carry their per-gene picks (made inside the row), and
+    the used line of each variant id is chosen by one window.
     """
     from lofspark.operators.annotations import with_annotation
-    from lofspark.sources.shards import complete, current_lines, keep_used, used_line_keys
+    from lofspark.sources.shards import complete, current_lines, pick_used
 
     idx = _idx(headers)
-    lines = complete(current_lines(records))
-    keys = used_line_keys(lines)
-    ann = with_annotation(lines.where(F.col("filter") == "PASS")).where(
-        F.col("vep_repaired").isNotNull() & (F.col("n_bad") == 0)
-    )
+    ann = with_annotation(complete(current_lines(records)))
     worst = worst_canonical_by_gene(transcript_records(F.col("vep_fields"), idx))
-    rows = ann.select(
+    ok = (F.col("filter") == "PASS") & F.col("vep_repaired").isNotNull() & (F.col("n_bad") == 0)
+    keyed = ann.select(
         "shard_file",
         "line_no",
         variant_id(F.col("chrom"), F.col("pos"), F.col("ref"), F.col("alt")).alias("variant_id"),
         strip_chr(F.col("chrom")).alias("chrom"),
-        worst.alias("ws"),
+        F.when(ok, worst).alias("ws"),
     )
-    used = keep_used(rows, keys).dropDuplicates(["variant_id"])
+    used = pick_used(keyed).where(F.col("ws").isNotNull())
     return used.select("shard_file", "line_no", "variant_id", "chrom", F.explode("ws").alias("w"))
 
 

@@ -19,6 +19,7 @@ from lofspark.sources.shards import (
     complete,
     current_lines,
     keep_used,
+    pick_used,
     shard_batch,
     shard_chrom,
     shard_files,
@@ -29,27 +30,20 @@ from lofspark.sources.shards import (
     variant_id,
 )
 
-NARROW = ["shard_file", "line_no", "chrom", "pos", "ref", "alt", "filter"]
-
-
 def _file_sizes(headers: DataFrame) -> DataFrame:
     return broadcast_if_small(file_rosters(headers).select("shard_file", F.col("n_samples").alias("file_n")))
 
 
-def used_rows(records: DataFrame, columns: list[str]) -> DataFrame:
-    """Used lines projected to ``columns`` (plus ``variant_id``) before any shuffle."""
-    lines = complete(current_lines(records))
-    keys = used_line_keys(lines)
-    rows = lines.select(
-        *columns, variant_id(F.col("chrom"), F.col("pos"), F.col("ref"), F.col("alt")).alias("variant_id")
-    )
-    return keep_used(rows, keys).dropDuplicates(["variant_id"])
-
-
 def filter_status_counts(records: DataFrame) -> DataFrame:
-    """Used lines per chromosome and FILTER text as written."""
-    rows = used_rows(records, ["shard_file", "line_no", "chrom", "pos", "ref", "alt", "filter"])
-    return rows.groupBy(strip_chr(F.col("chrom")).alias("chrom"), "filter").agg(F.count("*").alias("n_lines"))
+    """Used lines per chromosome and FILTER text as written (one scan, narrow rows only)."""
+    keyed = complete(current_lines(records)).select(
+        variant_id(F.col("chrom"), F.col("pos"), F.col("ref"), F.col("alt")).alias("variant_id"),
+        "shard_file",
+        "line_no",
+        strip_chr(F.col("chrom")).alias("chrom"),
+        "filter",
+    )
+    return pick_used(keyed).groupBy("chrom", "filter").agg(F.count("*").alias("n_lines"))
 
 
 def _called_count(calls: Column, n: Column) -> Column:
@@ -61,7 +55,6 @@ def _called_count(calls: Column, n: Column) -> Column:
 def site_call_rate(records: DataFrame, headers: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Per used line: roster length of its file, called samples and call rate."""
     lines = complete(current_lines(records)).join(_file_sizes(headers), "shard_file", "left")
-    keys = used_line_keys(lines)
     per_line = lines.select(
         "shard_file",
         "line_no",
@@ -70,7 +63,7 @@ def site_call_rate(records: DataFrame, headers: DataFrame, threshold: float = 0.
         F.coalesce(F.col("file_n"), F.lit(0)).cast("long").alias("n_samples"),
         _called_count(F.col("calls"), F.coalesce(F.col("file_n"), F.lit(0))).cast("long").alias("n_called"),
     )
-    used = keep_used(per_line, keys).dropDuplicates(["variant_id"])
+    used = pick_used(per_line)
     rate = F.try_divide(F.col("n_called").cast("double"), F.col("n_samples").cast("double"))
     return used.select(
         "variant_id", "chrom", "n_samples", "n_called", rate.alias("call_rate"), (rate < threshold).alias("low")

@@ -8,7 +8,7 @@ or a line at a batch boundary repeated at the start of the next batch's file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lofspark.functions.terms import CHROMOSOMES
@@ -144,6 +144,17 @@ def keep_used(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return joined.drop("_k_file", "_k_line")
 
 
+def pick_used(keyed: DataFrame) -> DataFrame:
+    """Keep, per ``variant_id``, the row of the smallest (shard_file, line_no).
+
+    ``keyed`` carries one narrow row per line (copies included) plus whatever
+    per-line results were computed inside the row, so the line table is read
+    once and repeated copies drop here too.
+    """
+    first = Window.partitionBy("variant_id").orderBy("shard_file", "line_no")
+    return keyed.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1).drop("_rn")
+
+
 def used_lines(records: DataFrame, chroms: list[str] | None = None, batch_prefix: str = "") -> DataFrame:
     """One row per used line: current file, complete, first line of each variant id.
 
