@@ -22,7 +22,7 @@ from lofspark.functions.terms import (
 )
 from lofspark.session import broadcast_if_small
 from lofspark.sources.headers import vep_field_lists
-from lofspark.sources.shards import variant_id
+from lofspark.sources.shards import distinct_lines, variant_id
 
 
 def with_annotation(lines: DataFrame, repair: str = "find_replace", width: int = VEP_WIDTH) -> DataFrame:
@@ -41,7 +41,7 @@ def with_annotation(lines: DataFrame, repair: str = "find_replace", width: int =
 
 def repaired_values(records: DataFrame, repair: str = "find_replace") -> DataFrame:
     """Per distinct line with a vep entry: the repaired value and its record count."""
-    lines = records.select("shard_file", "line_no", "info").dropDuplicates(["shard_file", "line_no"])
+    lines = distinct_lines(records, ["shard_file", "line_no", "info"])
     raw = V.vep_value(F.col("info"))
     rep = V.repair(raw, repair)
     return lines.where(raw.isNotNull()).select(
@@ -58,9 +58,7 @@ def arity_rejects(records: DataFrame, repair: str = "find_replace", width: int =
     Every line is checked regardless of FILTER; lines without a vep entry are
     never rejects.
     """
-    lines = records.select("shard_file", "line_no", "chrom", "pos", "ref", "alt", "info").dropDuplicates(
-        ["shard_file", "line_no"]
-    )
+    lines = distinct_lines(records, ["shard_file", "line_no", "chrom", "pos", "ref", "alt", "info"])
     ann = with_annotation(lines, repair, width)
     return ann.where(F.col("n_bad") > 0).select(
         "shard_file",
@@ -87,9 +85,7 @@ def valid_annotated_lines(
     records: DataFrame, repair: str = "find_replace", width: int = VEP_WIDTH
 ) -> DataFrame:
     """Distinct lines with a vep entry and no record of the wrong width, with parsed fields."""
-    lines = records.select("shard_file", "line_no", "chrom", "pos", "ref", "alt", "info").dropDuplicates(
-        ["shard_file", "line_no"]
-    )
+    lines = distinct_lines(records, ["shard_file", "line_no", "chrom", "pos", "ref", "alt", "info"])
     ann = with_annotation(lines, repair, width)
     return ann.where(F.col("vep_repaired").isNotNull() & (F.col("n_bad") == 0))
 

@@ -80,11 +80,12 @@ def absent_calls(
     line (compared by digest); a regular file's line with at least as many
     calls as roster names has no absent sample. Only the other lines are
     expanded against the roster. ``lines`` needs ``chrom``, ``shard_file``,
-    ``line_no`` and ``calls``.
+    ``line_no`` and ``calls`` (or a precomputed ``n_calls``).
     """
     carry = carry or ["chrom", "shard_file", "line_no"]
     files = _catalog(headers, catalog).file_facts(lines.sparkSession)
-    per_line = lines.select(*carry, F.size(F.split("calls", "\t", -1)).alias("n_calls"))
+    n_calls = F.col("n_calls") if "n_calls" in lines.columns else F.size(F.split("calls", "\t", -1))
+    per_line = lines.select(*carry, n_calls.alias("n_calls"))
     irregular = (
         per_line.join(files, "shard_file", "left")
         .where(~F.coalesce(F.col("same"), F.lit(False)) | (F.col("n_calls") < F.col("chrom_n")))

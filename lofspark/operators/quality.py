@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from lofspark.functions import genotype as G
 from lofspark.operators.annotations import arity_rejects
-from lofspark.operators.burden import absent_calls, named_calls, sparse_line_calls
-from lofspark.session import broadcast_if_small
+from lofspark.operators.burden import absent_calls, named_calls
+from lofspark.sources.scan import explode_calls
+from lofspark.session import broadcast_if_small, checkpoint_root
 from lofspark.sources.headers import chrom_header_lines, file_rosters, sample_roster
 from lofspark.sources.shards import (
     chrom_order,
@@ -70,27 +71,58 @@ def site_call_rate(records: DataFrame, headers: DataFrame, threshold: float = 0.
     )
 
 
-def _used_full(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    lines = complete(current_lines(records)).withColumn(
-        "variant_id", variant_id(F.col("chrom"), F.col("pos"), F.col("ref"), F.col("alt"))
-    ).withColumn("chrom", strip_chr(F.col("chrom")))
-    return lines, used_line_keys(lines)
+def used_call_rows(records: DataFrame) -> DataFrame:
+    """Non-reference and missing calls of used lines, plus one marker row per used line.
+
+    One scan: calls are exploded per line (reference calls drop at once,
+    except position 0, kept as the line's marker carrying ``n_calls``), and
+    a window per variant id keeps the rows of the variant's used line, the
+    smallest (shard_file, line_no). Copies of the used line are removed by
+    a de-duplication on the same partitioning. The result is checkpointed,
+    since callers read it several times.
+    """
+    lines = complete(current_lines(records)).select(
+        variant_id(F.col("chrom"), F.col("pos"), F.col("ref"), F.col("alt")).alias("variant_id"),
+        "shard_file",
+        "line_no",
+        strip_chr(F.col("chrom")).alias("chrom"),
+        F.size(F.split("calls", "\t", -1)).alias("n_calls"),
+        "calls",
+    )
+    carry = ["variant_id", "shard_file", "line_no", "chrom", "n_calls"]
+    exploded = explode_calls(lines, carry).withColumn("raw_gt", G.raw_gt(F.col("call")))
+    kept = exploded.where(~G.is_plain_ref(F.col("raw_gt")) | (F.col("sample_idx") == 0)).withColumn(
+        "cls", G.call_class(G.gt_alleles(F.col("raw_gt")))
+    )
+    first = F.min(F.struct("shard_file", "line_no")).over(Window.partitionBy("variant_id"))
+    used = (
+        kept.withColumn("_k", first)
+        .where((F.col("shard_file") == F.col("_k.shard_file")) & (F.col("line_no") == F.col("_k.line_no")))
+        .drop("_k", "call")
+        .dropDuplicates(["variant_id", "shard_file", "line_no", "sample_idx"])
+    )
+    checkpoint_root(records.sparkSession)
+    return used.checkpoint(eager=True)
 
 
 def sample_call_rate(records: DataFrame, headers: DataFrame) -> DataFrame:
     """Per chromosome and roster sample: used lines, lines with a call, and the rate.
 
-    Only missing calls are exploded; samples a line lacks count as missing.
+    Only missing calls are counted per sample; samples a line lacks count as
+    missing (only irregular lines are expanded against the roster).
     """
-    lines, keys = _used_full(records)
-    carry = ["chrom", "shard_file", "line_no", "variant_id"]
-    missing = named_calls(sparse_line_calls(lines, carry, only_missing=True), headers).select(*carry, "sample_id")
-    absent = absent_calls(lines, headers, carry).select(*carry, "sample_id")
-    used_missing = keep_used(missing.unionByName(absent), keys).dropDuplicates(["variant_id", "sample_id"])
-    per_sample = used_missing.groupBy("chrom", "sample_id").agg(F.count("*").alias("n_missing"))
-    sites = keep_used(lines.select(*carry), keys).dropDuplicates(["variant_id"]).groupBy("chrom").agg(
-        F.count("*").alias("n_sites")
+    used = used_call_rows(records)
+    markers = used.where(F.col("sample_idx") == 0)
+    missing = named_calls(used.where(F.col("cls") == G.NO_CALL), headers).select("chrom", "variant_id", "sample_id")
+    absent = absent_calls(markers, headers, ["chrom", "variant_id", "shard_file", "line_no"]).select(
+        "chrom", "variant_id", "sample_id"
+    )
+    per_sample = (
+        missing.unionByName(absent)
+        .groupBy("chrom", "sample_id")
+        .agg(F.countDistinct("variant_id").alias("n_missing"))
     )
+    sites = markers.groupBy("chrom").agg(F.count("*").alias("n_sites"))
     roster = sample_roster(headers).select("chrom", "sample_id").distinct()
     out = roster.join(sites, "chrom", "left").join(per_sample, ["chrom", "sample_id"], "left")
     n_sites = F.coalesce(F.col("n_sites"), F.lit(0)).cast("long")
@@ -106,11 +138,8 @@ def sample_call_rate(records: DataFrame, headers: DataFrame) -> DataFrame:
 
 def sparse_nonref_genotypes(records: DataFrame, headers: DataFrame) -> DataFrame:
     """Het, hom-alt and missing calls of every used line, by variant and sample id."""
-    lines, keys = _used_full(records)
-    carry = ["chrom", "shard_file", "line_no", "variant_id"]
-    calls = named_calls(sparse_line_calls(lines, carry), headers)
-    used = keep_used(calls, keys).dropDuplicates(["variant_id", "sample_id"])
-    return used.select("variant_id", "sample_id", "cls", "raw_gt")
+    used = used_call_rows(records).where(F.col("cls") != G.REF)
+    return named_calls(used, headers).select("variant_id", "sample_id", "cls", "raw_gt")
 
 
 def info_value(info: Column, key: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lofspark.functions import genotype as G
 from lofspark.session import broadcast_if_small
 from lofspark.sources.headers import file_roster_long
-from lofspark.sources.shards import strip_chr, variant_id
+from lofspark.sources.shards import distinct_lines, strip_chr, variant_id
 
 
 def alleles(ref: Column, alt: Column) -> Column:
@@ -45,9 +45,9 @@ def dot_null(text: Column) -> Column:
 
 def scan_variants(records: DataFrame) -> DataFrame:
     """One typed row per distinct (shard_file, line_no), every version and truncated lines included."""
-    lines = records.select(
-        "shard_file", "line_no", "chrom", "pos", "id", "ref", "alt", "qual", "filter", "info"
-    ).dropDuplicates(["shard_file", "line_no"])
+    lines = distinct_lines(
+        records, ["shard_file", "line_no", "chrom", "pos", "id", "ref", "alt", "qual", "filter", "info"]
+    )
     return lines.select(
         "shard_file",
         "line_no",
@@ -76,12 +76,13 @@ def explode_calls(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def scan_genotypes(records: DataFrame, headers: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """One row per distinct line and sample position with a roster name.
 
-    Calls are exploded per line, joined to the file's roster by position and
-    then de-duplicated; the join and the de-duplication share one
-    partitioning, so only one exchange happens.
+    Repeated copies of a line are removed first (only they are shuffled),
+    then calls are exploded per line and joined to the file's roster by
+    position (broadcast when the roster table is small).
     """
     extra = list(carry or [])
-    lines = records.where(F.col("format").isNotNull() & F.col("calls").isNotNull()).select(
+    complete_rows = records.where(F.col("format").isNotNull() & F.col("calls").isNotNull())
+    lines = distinct_lines(complete_rows, ["shard_file", "line_no", *extra, "format", "calls"]).select(
         "shard_file",
         "line_no",
         *extra,
@@ -91,7 +92,7 @@ def scan_genotypes(records: DataFrame, headers: DataFrame, carry: list[str] | No
     )
     calls = explode_calls(lines, ["shard_file", "line_no", *extra, "dp_idx", "gq_idx"])
     roster = broadcast_if_small(file_roster_long(headers).select("shard_file", "sample_idx", "sample_id"))
-    joined = calls.join(roster, ["shard_file", "sample_idx"]).dropDuplicates(["shard_file", "line_no", "sample_idx"])
+    joined = calls.join(roster, ["shard_file", "sample_idx"])
     gt_text = G.raw_gt(F.col("call"))
     return joined.select(
         "shard_file",

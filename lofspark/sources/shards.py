@@ -106,6 +106,35 @@ def current_lines(
     return out.join(keep, "shard_file", "left_semi")
 
 
+LINE_KEY = ["shard_file", "line_no"]
+
+# Above this many repeated (shard_file, line_no) keys, de-duplication falls back to one shuffle.
+MAX_REPEATED_KEYS = 2_000_000
+
+
+def distinct_lines(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per (shard_file, line_no), keeping ``columns`` (all by default).
+
+    Copies of a line are rare and equal in every column, so only they need
+    a shuffle: the repeated keys come from a narrow aggregate over the two
+    key columns; lines without copies pass through a broadcast anti-join
+    untouched, and only lines with copies are de-duplicated. With more
+    repeated keys than ``MAX_REPEATED_KEYS`` the whole projection is
+    de-duplicated by one shuffle instead.
+    """
+    rows = records if columns is None else records.select(*columns)
+    repeated = records.groupBy(*LINE_KEY).agg(F.count("*").alias("_n")).where(F.col("_n") > 1).select(*LINE_KEY)
+    n = repeated.limit(MAX_REPEATED_KEYS + 1).count()
+    if n == 0:
+        return rows
+    if n > MAX_REPEATED_KEYS:
+        return rows.dropDuplicates(LINE_KEY)
+    keys = F.broadcast(repeated)
+    single = rows.join(keys, LINE_KEY, "left_anti")
+    multi = rows.join(keys, LINE_KEY, "left_semi").dropDuplicates(LINE_KEY)
+    return single.unionByName(multi)
+
+
 def complete(lines: DataFrame) -> DataFrame:
     """Lines carrying both FORMAT and sample calls (not truncated)."""
     return lines.where(F.col("format").isNotNull() & F.col("calls").isNotNull())

@@ -174,3 +174,46 @@ def redelivery_diff(folder):
             elif any((getattr(a, x) if pd.notna(getattr(a, x)) else None) != (getattr(z, x) if pd.notna(getattr(z, x)) else None) for x in cols):
                 out.add((c, int(b), key[0], key[1], "changed", z.filter, a.filter))
     return out
+
+
+def _chrom_rosters(ros):
+    out = {}
+    for shard in sorted(ros):
+        out.setdefault(NAME.search(shard).group(1), ros[shard])
+    return out
+
+
+def sample_call_rate(folder):
+    rec, hd = load(folder)
+    ros = rosters(hd)
+    croster = _chrom_rosters(ros)
+    sites = defaultdict(int)
+    called = defaultdict(int)
+    for r in used_lines(rec).itertuples():
+        c = r.variant_id.split(":")[0]
+        sites[c] += 1
+        names = ros.get(r.shard_file, [])
+        calls = r.calls.split("\t")
+        ok = {names[k] for k in range(min(len(names), len(calls))) if call_class(calls[k]) != "no_call"}
+        for s in croster.get(c, []):
+            called[(c, s)] += s in ok
+    out = {}
+    for c, samples in croster.items():
+        for s in samples:
+            n = sites.get(c, 0)
+            out[(c, s)] = (n, called[(c, s)], called[(c, s)] / n if n else None)
+    return out
+
+
+def sparse_nonref(folder):
+    rec, hd = load(folder)
+    ros = rosters(hd)
+    out = set()
+    for r in used_lines(rec).itertuples():
+        names = ros.get(r.shard_file, [])
+        calls = r.calls.split("\t")
+        for k in range(min(len(names), len(calls))):
+            cls = call_class(calls[k])
+            if cls != "ref":
+                out.add((r.variant_id, names[k], cls, calls[k].split(":")[0]))
+    return out

@@ -42,3 +42,22 @@ def test_redelivery_diff_matches_brute_force(spark, data_root, scale):
         for r in jobs.redelivery_diff(spark, folder).collect()
     }
     assert got == brute.redelivery_diff(folder)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sample_call_rate_matches_brute_force(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    got = {(r.chrom, r.sample_id): (r.n_sites, r.n_called, r.call_rate) for r in jobs.sample_call_rate(spark, folder).collect()}
+    want = brute.sample_call_rate(folder)
+    assert set(got) == set(want)
+    for k, (n, c, rate) in want.items():
+        g = got[k]
+        assert g[:2] == (n, c), k
+        assert (rate is None and g[2] is None) or abs(g[2] - rate) < 1e-12
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sparse_nonref_genotypes_match_brute_force(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    got = {(r.variant_id, r.sample_id, r.cls, r.raw_gt) for r in jobs.sparse_nonref_genotypes(spark, folder).collect()}
+    assert got == brute.sparse_nonref(folder)
