@@ -816,6 +816,12 @@ def site_call_rate(spark: SparkSession, d: str) -> DataFrame:
     return Q.site_call_rate(records, headers)
 
 
+def sample_sex_check(spark: SparkSession, d: str) -> DataFrame:
+    """Per sample, chrX heterozygosity and chrY call rate, and the sex they suggest."""
+    records, headers = _rh(spark, d)
+    return Q.sample_sex_check(records, headers)
+
+
 def sparse_nonref_genotypes(spark: SparkSession, d: str) -> DataFrame:
     """Only the het, hom-alt and missing calls of every used line."""
     records, headers = _rh(spark, d)

@@ -71,7 +71,7 @@ def site_call_rate(records: DataFrame, headers: DataFrame, threshold: float = 0.
     )
 
 
-def used_call_rows(records: DataFrame) -> DataFrame:
+def used_call_rows(records: DataFrame, chroms: list[str] | None = None) -> DataFrame:
     """Non-reference and missing calls of used lines, plus one marker row per used line.
 
     One scan: calls are exploded per line (reference calls drop at once,
@@ -81,7 +81,7 @@ def used_call_rows(records: DataFrame) -> DataFrame:
     a de-duplication on the same partitioning. The result is checkpointed,
     since callers read it several times.
     """
-    lines = complete(current_lines(records)).select(
+    lines = complete(current_lines(records, chroms)).select(
         variant_id(F.col("chrom"), F.col("pos"), F.col("ref"), F.col("alt")).alias("variant_id"),
         "shard_file",
         "line_no",
@@ -136,6 +136,65 @@ def sample_call_rate(records: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
+def sample_sex_check(
+    records: DataFrame, headers: DataFrame, y_call_min: float = 0.5, x_het_max: float = 0.05
+) -> DataFrame:
+    """Per sample on the X or Y roster: chrX heterozygosity and chrY call rate, and the sex they suggest.
+
+    Over used lines of X and Y: ``x_het_rate`` is heterozygous calls over
+    called X sites, ``y_call_rate`` called Y sites over Y sites. A sample is
+    ``XY`` when ``y_call_rate >= y_call_min`` and ``x_het_rate <= x_het_max``,
+    ``XX`` when ``y_call_rate < y_call_min`` and ``x_het_rate > x_het_max``,
+    otherwise ``check``: a roster swap or a poorly covered sample.
+    """
+    used = used_call_rows(records, ["X", "Y"])
+    markers = used.where(F.col("sample_idx") == 0)
+    named = named_calls(used.where(F.col("cls").isin(G.NO_CALL, G.HET)), headers).select(
+        "chrom", "variant_id", "sample_id", "cls"
+    )
+    absent = absent_calls(markers, headers, ["chrom", "variant_id", "shard_file", "line_no"]).select(
+        "chrom", "variant_id", "sample_id", "cls"
+    )
+    per = named.unionByName(absent).groupBy("sample_id").agg(
+        F.countDistinct(F.when((F.col("chrom") == "X") & (F.col("cls") == G.NO_CALL), F.col("variant_id"))).alias("x_missing"),
+        F.countDistinct(F.when((F.col("chrom") == "X") & (F.col("cls") == G.HET), F.col("variant_id"))).alias("x_het"),
+        F.countDistinct(F.when((F.col("chrom") == "Y") & (F.col("cls") == G.NO_CALL), F.col("variant_id"))).alias("y_missing"),
+    )
+    sites = markers.groupBy("chrom").agg(F.count("*").alias("n"))
+    n_x = F.coalesce(F.first(F.when(F.col("chrom") == "X", F.col("n")), ignorenulls=True), F.lit(0))
+    n_y = F.coalesce(F.first(F.when(F.col("chrom") == "Y", F.col("n")), ignorenulls=True), F.lit(0))
+    totals = sites.agg(n_x.alias("x_sites"), n_y.alias("y_sites")).first()
+    x_sites, y_sites = int(totals["x_sites"]), int(totals["y_sites"])
+    # A sample missing from a chromosome's roster has no call on any of its lines.
+    samples = (
+        sample_roster(headers)
+        .where(F.col("chrom").isin("X", "Y"))
+        .groupBy("sample_id")
+        .agg(
+            F.max(F.col("chrom") == "X").alias("on_x"),
+            F.max(F.col("chrom") == "Y").alias("on_y"),
+        )
+    )
+    zero = F.lit(0).cast("long")
+    out = samples.join(per, "sample_id", "left").select(
+        "sample_id",
+        F.lit(x_sites).cast("long").alias("x_sites"),
+        F.when(F.col("on_x"), F.lit(x_sites) - F.coalesce("x_missing", zero)).otherwise(0).cast("long").alias("x_called"),
+        F.coalesce("x_het", zero).cast("long").alias("x_het"),
+        F.lit(y_sites).cast("long").alias("y_sites"),
+        F.when(F.col("on_y"), F.lit(y_sites) - F.coalesce("y_missing", zero)).otherwise(0).cast("long").alias("y_called"),
+    )
+    x_rate = F.try_divide(F.col("x_het").cast("double"), F.col("x_called").cast("double"))
+    y_rate = F.try_divide(F.col("y_called").cast("double"), F.col("y_sites").cast("double"))
+    out = out.withColumn("x_het_rate", x_rate).withColumn("y_call_rate", y_rate)
+    sex = (
+        F.when((F.col("y_call_rate") >= y_call_min) & (F.col("x_het_rate") <= x_het_max), "XY")
+        .when((F.col("y_call_rate") < y_call_min) & (F.col("x_het_rate") > x_het_max), "XX")
+        .otherwise("check")
+    )
+    return out.withColumn("inferred_sex", sex)
+
+
 def sparse_nonref_genotypes(records: DataFrame, headers: DataFrame) -> DataFrame:
     """Het, hom-alt and missing calls of every used line, by variant and sample id."""
     used = used_call_rows(records).where(F.col("cls") != G.REF)

@@ -217,3 +217,37 @@ def sparse_nonref(folder):
             if cls != "ref":
                 out.add((r.variant_id, names[k], cls, calls[k].split(":")[0]))
     return out
+
+
+def sample_sex_check(folder, y_min=0.5, x_het_max=0.05):
+    rec, hd = load(folder)
+    ros = rosters(hd)
+    croster = _chrom_rosters(ros)
+    used = used_lines(rec)
+    used = used[used.variant_id.str.split(":").str[0].isin(["X", "Y"])]
+    sites = {"X": 0, "Y": 0}
+    called = defaultdict(int)
+    het = defaultdict(int)
+    for r in used.itertuples():
+        c = r.variant_id.split(":")[0]
+        sites[c] += 1
+        names = ros.get(r.shard_file, [])
+        calls = r.calls.split("\t")
+        cls = {names[k]: call_class(calls[k]) for k in range(min(len(names), len(calls)))}
+        for s in set(croster.get("X", [])) | set(croster.get("Y", [])):
+            k = cls.get(s, "no_call")
+            called[(c, s)] += k != "no_call"
+            het[(c, s)] += k == "het"
+    out = {}
+    for s in set(croster.get("X", [])) | set(croster.get("Y", [])):
+        xc, yc = called[("X", s)], called[("Y", s)]
+        xr = het[("X", s)] / xc if xc else None
+        yr = yc / sites["Y"] if sites["Y"] else None
+        if yr is not None and xr is not None and yr >= y_min and xr <= x_het_max:
+            sex = "XY"
+        elif yr is not None and xr is not None and yr < y_min and xr > x_het_max:
+            sex = "XX"
+        else:
+            sex = "check"
+        out[s] = (sites["X"], xc, het[("X", s)], sites["Y"], yc, sex)
+    return out

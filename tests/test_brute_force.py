@@ -61,3 +61,13 @@ def test_sparse_nonref_genotypes_match_brute_force(spark, data_root, scale):
     folder = os.path.join(data_root, scale)
     got = {(r.variant_id, r.sample_id, r.cls, r.raw_gt) for r in jobs.sparse_nonref_genotypes(spark, folder).collect()}
     assert got == brute.sparse_nonref(folder)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sample_sex_check_matches_brute_force(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    got = {
+        r.sample_id: (r.x_sites, r.x_called, r.x_het, r.y_sites, r.y_called, r.inferred_sex)
+        for r in jobs.sample_sex_check(spark, folder).collect()
+    }
+    assert got == brute.sample_sex_check(folder)
