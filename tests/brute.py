@@ -251,3 +251,32 @@ def sample_sex_check(folder, y_min=0.5, x_het_max=0.05):
             sex = "check"
         out[s] = (sites["X"], xc, het[("X", s)], sites["Y"], yc, sex)
     return out
+
+
+def carrier_reports(folder):
+    """(knockouts, multi-het carriers, per-variant carriers) from the LoF rows and their calls."""
+    rec, hd = load(folder)
+    ros = rosters(hd)
+    croster = _chrom_rosters(ros)
+    hom = defaultdict(set)
+    het = defaultdict(list)
+    carriers = {}
+    for row in lof_rows(folder):
+        c, g, v = row["chrom"], row["gene_symbol"], row["variant_id"]
+        names = ros[row["shard_file"]]
+        calls = row["calls"].split("\t")
+        cls = {names[k]: call_class(calls[k]) for k in range(min(len(names), len(calls)))}
+        het_s = sorted(s for s, k in cls.items() if k == "het")
+        hom_s = sorted(s for s, k in cls.items() if k == "hom_alt")
+        n_called = sum(1 for k in cls.values() if k != "no_call")
+        carriers[(v, g)] = (het_s, hom_s, n_called)
+        on_roster = set(croster[c])
+        for s in hom_s:
+            if s in on_roster:
+                hom[(c, g, s)].add(v)
+        for s in het_s:
+            if s in on_roster:
+                het[(c, g, s)].append(v)
+    knockouts = {k: (len(v), sorted(v)) for k, v in hom.items()}
+    multi = {k: (len(v), sorted(v)) for k, v in het.items() if len(v) >= 2 and k not in hom}
+    return knockouts, multi, carriers

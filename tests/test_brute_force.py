@@ -71,3 +71,24 @@ def test_sample_sex_check_matches_brute_force(spark, data_root, scale):
         for r in jobs.sample_sex_check(spark, folder).collect()
     }
     assert got == brute.sample_sex_check(folder)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_carrier_reports_match_brute_force(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    knockouts, multi, carriers = brute.carrier_reports(folder)
+    got_ko = {
+        (r.chrom, r.gene_symbol, r.sample_id): (r.num_hom_alt, list(r.hom_variants))
+        for r in jobs.homozygous_lof_knockouts(spark, folder).collect()
+    }
+    assert got_ko == knockouts
+    got_multi = {
+        (r.chrom, r.gene_symbol, r.sample_id): (r.num_het, list(r.het_variants))
+        for r in jobs.multi_het_lof_carriers(spark, folder).collect()
+    }
+    assert got_multi == multi
+    got_carriers = {
+        (r.variant_id, r.gene_symbol): (list(r.het_samples), list(r.hom_samples), r.n_called)
+        for r in jobs.lof_variant_carriers(spark, folder).collect()
+    }
+    assert got_carriers == carriers
