@@ -280,3 +280,70 @@ def carrier_reports(folder):
     knockouts = {k: (len(v), sorted(v)) for k, v in hom.items()}
     multi = {k: (len(v), sorted(v)) for k, v in het.items() if len(v) >= 2 and k not in hom}
     return knockouts, multi, carriers
+
+
+ORDER = [str(i) for i in range(1, 23)] + ["X", "Y"]
+
+
+def shared_positional(hd):
+    croster = _chrom_rosters(rosters(hd))
+    chroms = sorted(croster, key=lambda c: (ORDER.index(c) if c in ORDER else 99, c))
+    ref = croster[chroms[0]]
+    return [s for k, s in enumerate(ref) if all(k < len(croster[c]) and croster[c][k] == s for c in chroms)]
+
+
+def genome_outputs(folder):
+    """(per-person burden, genome-wide gene summary) on positionally shared samples."""
+    import math
+
+    _, hd = load(folder)
+    shared = shared_positional(hd)
+    counts = gene_sample_counts(folder)
+    burden = {s: [0, 0, 0, 0] for s in shared}
+    genes = defaultdict(lambda: [0, 0, 0, 0])
+    keys = {(c, g) for (c, g, _) in counts}
+    for (c, g, s), (hom, het, defined) in counts.items():
+        if s not in burden:
+            continue
+        b = burden[s]
+        b[0] += hom == 0 and het > 0
+        b[1] += hom > 0
+        b[2] += het + hom
+        b[3] += defined
+        x = genes[(c, g)]
+        x[0] += defined > 0 and hom + het == 0
+        x[1] += het > 0 and hom == 0
+        x[2] += hom > 0
+        x[3] += defined > 0
+    summary = {}
+    for k in keys:
+        no, het, hom, defined = genes[k]
+        p = 1 - math.sqrt(no / defined) if defined else None
+        exp = defined * p * p if p is not None else None
+        oe = hom / exp if exp else None
+        summary[k] = (no, het, hom, defined, p, exp, oe)
+    return {s: tuple(v) for s, v in burden.items()}, summary
+
+
+def allele_counts(folder):
+    rec, hd = load(folder)
+    ros = rosters(hd)
+    out = {}
+    for row in lof_rows(folder):
+        names = ros[row["shard_file"]]
+        calls = row["calls"].split("\t")[: len(names)]
+        ac = an = nhet = nhom = nnc = 0
+        for c in calls:
+            g = c.split(":")[0]
+            try:
+                ints = [int(p) for p in re.split(r"[/|]", g)]
+            except ValueError:
+                nnc += 1
+                continue
+            an += len(ints)
+            ac += sum(1 for a in ints if a > 0)
+            k = call_class(c)
+            nhet += k == "het"
+            nhom += k == "hom_alt"
+        out[row["variant_id"]] = (ac, an, ac / an if an else None, nhet, nhom, nnc)
+    return out

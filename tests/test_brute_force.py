@@ -92,3 +92,41 @@ def test_carrier_reports_match_brute_force(spark, data_root, scale):
         for r in jobs.lof_variant_carriers(spark, folder).collect()
     }
     assert got_carriers == carriers
+
+
+def _close(a, b):
+    if a is None or b is None:
+        return a is None and b is None
+    return abs(a - b) <= 1e-9 * max(1.0, abs(b))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_genome_outputs_match_brute_force(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    burden, summary = brute.genome_outputs(folder)
+    got_b = {
+        r.sample_id: (r.het_genes, r.hom_genes, r.carrier_sites, r.called_sites)
+        for r in jobs.per_sample_lof_burden(spark, folder).collect()
+    }
+    assert got_b == burden
+    got_s = {(r.chrom, r.gene_symbol): r for r in jobs.genome_gene_summary(spark, folder).collect()}
+    assert set(got_s) == set(summary)
+    for k, (no, het, hom, defined, p, exp, oe) in summary.items():
+        r = got_s[k]
+        assert (r.no_lofs, r.obs_het_lof, r.obs_hom_lof, r.defined) == (no, het, hom, defined), k
+        assert _close(r.p, p) and _close(r.exp_hom_lof, exp) and _close(r.oe, oe), k
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_lof_allele_counts_match_brute_force(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    got = {
+        r.variant_id: (r.ac, r.an, r.af, r.n_het, r.n_hom_alt, r.n_no_call)
+        for r in jobs.lof_variant_allele_counts(spark, folder).collect()
+    }
+    want = brute.allele_counts(folder)
+    assert set(got) == set(want)
+    for k, w in want.items():
+        g = got[k]
+        assert g[:2] == w[:2] and g[3:] == w[3:], k
+        assert _close(g[2], w[2]), k
