@@ -35,7 +35,7 @@ from lofspark.operators.consequences import (
     transcript_records,
     worst_canonical_by_gene,
 )
-from lofspark.operators.lof import LofOptions, lof_lines, lof_variant_rows
+from lofspark.operators.lof import LofOptions, lof_lines, lof_variant_rows, materialized_lof_lines
 from lofspark.plans import runs as R
 from lofspark.plans.exports import export_summary_tsv, read_matrix_tsv, read_summary_tsv
 from lofspark.plans.refresh import refresh_plan
@@ -470,7 +470,7 @@ def lof_stage_persist(spark: SparkSession, d: str) -> DataFrame:
 
 def _counts(spark: SparkSession, d: str, options: LofOptions = LofOptions()):
     records, headers = _rh(spark, d)
-    lines = lof_lines(records, headers, options)
+    lines = materialized_lof_lines(records, headers, options)
     roster = _sample_roster(headers)
     sparse = B.sparse_gene_counts(lines, headers, roster)
     sites = B.gene_sites(lines)
@@ -509,7 +509,7 @@ def gene_lof_genotype(spark: SparkSession, d: str) -> DataFrame:
 
 def _sample_calls(spark: SparkSession, d: str):
     records, headers = _rh(spark, d)
-    lines = lof_lines(records, headers)
+    lines = materialized_lof_lines(records, headers)
     rows = B.line_class_rows(lines, headers)
     roster = _sample_roster(headers).select("chrom", "sample_id").distinct()
     rows = rows.join(roster, ["chrom", "sample_id"], "left_semi")
@@ -556,7 +556,7 @@ def _line_named_stats(lines: DataFrame, headers: DataFrame) -> DataFrame:
 def lof_variant_carriers(spark: SparkSession, d: str) -> DataFrame:
     """Per LoF variant and gene: heterozygous and homozygous carriers, and called samples."""
     records, headers = _rh(spark, d)
-    lines = lof_lines(records, headers)
+    lines = materialized_lof_lines(records, headers)
     named = B.named_sparse_calls(lines, headers)
     per_line = named.groupBy("shard_file", "line_no").agg(
         F.array_sort(F.collect_list(F.when(F.col("cls") == G.HET, F.col("sample_id")))).alias("het_samples"),
@@ -604,7 +604,7 @@ def _allele_counts(lines: DataFrame, headers: DataFrame) -> DataFrame:
 def lof_variant_allele_counts(spark: SparkSession, d: str) -> DataFrame:
     """Allele count, number and frequency of each LoF variant from its calls."""
     records, headers = _rh(spark, d)
-    lines = lof_lines(records, headers)
+    lines = materialized_lof_lines(records, headers)
     ac = _allele_counts(lines, headers)
     return ac.select(
         "variant_id",

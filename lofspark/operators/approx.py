@@ -63,11 +63,11 @@ def approx_distinct_variants_job(spark: SparkSession, d: str) -> DataFrame:
 def approx_gene_carriers_job(spark: SparkSession, d: str) -> DataFrame:
     """Estimated LoF carriers per gene."""
     from lofspark.operators import burden as B
-    from lofspark.operators.lof import lof_lines
+    from lofspark.operators.lof import materialized_lof_lines
     from lofspark.sources.headers import sample_roster
 
     records, headers = T.vcf_records(spark, d), T.vcf_headers(spark, d)
-    lines = lof_lines(records, headers)
+    lines = materialized_lof_lines(records, headers)
     rows = B.line_class_rows(lines, headers).join(
         sample_roster(headers).select("chrom", "sample_id").distinct(), ["chrom", "sample_id"], "left_semi"
     )

@@ -26,6 +26,9 @@ from lofspark.sources.scan import explode_calls
 
 LINE_COLS = ["chrom", "shard_file", "line_no", "variant_id", "symbols"]
 
+# Gene lists above this size join by shuffle instead of broadcast.
+MAX_BROADCAST_GENES = 1_000_000
+
 
 def _symbols(lines: DataFrame) -> DataFrame:
     return lines.withColumn("symbols", F.transform("genes", lambda g: g["gene_symbol"]))
@@ -91,7 +94,9 @@ def absent_calls(
         .where(~F.coalesce(F.col("same"), F.lit(False)) | (F.col("n_calls") < F.col("chrom_n")))
         .drop("same", "chrom_n", "file_n")
     )
-    pairs = sample_roster(headers).select("chrom", "sample_id").join(broadcast_if_small(irregular), "chrom")
+    # Irregular lines are few; adaptive execution broadcasts them at run time
+    # when they are small, without a separate counting job.
+    pairs = sample_roster(headers).select("chrom", "sample_id").join(irregular, "chrom")
     present = file_roster_long(headers).select(
         F.col("shard_file").alias("p_file"), F.col("sample_id").alias("p_id"), F.col("sample_idx").alias("p_idx")
     )
@@ -154,7 +159,7 @@ def dense_gene_sample_counts(sparse: DataFrame, sites: DataFrame, roster: DataFr
         ).alias("m")
     )
     samples = roster.select("chrom", "sample_id").distinct().join(per_sample, ["chrom", "sample_id"], "left")
-    dense = samples.join(broadcast_if_small(sites), "chrom")
+    dense = samples.join(broadcast_if_small(sites, MAX_BROADCAST_GENES), "chrom")
     cell = F.element_at(F.col("m"), F.col("gene_symbol"))
     return dense.select(
         "chrom",

@@ -32,6 +32,7 @@ from lofspark.operators.consequences import (
     transcript_records,
     worst_canonical_by_gene,
 )
+from lofspark.session import checkpoint_root
 from lofspark.sources.catalog import ShardCatalog, select_current
 from lofspark.sources.scan import alleles
 from lofspark.sources.shards import complete, strip_chr, variant_id
@@ -160,6 +161,25 @@ def lof_lines(
     )
 
 
+def materialized_lof_lines(
+    records: DataFrame,
+    headers: DataFrame,
+    options: LofOptions = LofOptions(),
+    chroms: list[str] | None = None,
+    catalog: ShardCatalog | None = None,
+) -> DataFrame:
+    """LoF lines computed once and checkpointed to the session's checkpoint folder.
+
+    Jobs that use the LoF lines several times (variant rows, sparse calls,
+    gene lists, size checks) read the checkpoint instead of re-running the
+    scan and the parse; the checkpoint also cuts the lineage, so a lost
+    executor does not send later stages back to the raw shards.
+    """
+    lines = lof_lines(records, headers, options, chroms=chroms, catalog=catalog)
+    checkpoint_root(records.sparkSession)
+    return lines.checkpoint(eager=True)
+
+
 def lof_prefilter(info, options: LofOptions, idx: FieldIndex):
     """Cheap text test every line that can yield a kept record passes.
 
