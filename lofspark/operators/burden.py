@@ -94,9 +94,10 @@ def absent_calls(
         .where(~F.coalesce(F.col("same"), F.lit(False)) | (F.col("n_calls") < F.col("chrom_n")))
         .drop("same", "chrom_n", "file_n")
     )
-    # Irregular lines are few; adaptive execution broadcasts them at run time
-    # when they are small, without a separate counting job.
-    pairs = sample_roster(headers).select("chrom", "sample_id").join(irregular, "chrom")
+    # Irregular lines are few: broadcast after a size check (cheap, since the
+    # callers pass materialised lines), so the roster is never shuffled by
+    # chromosome, which would put a whole chromosome's roster in one task.
+    pairs = sample_roster(headers).select("chrom", "sample_id").join(broadcast_if_small(irregular), "chrom")
     present = file_roster_long(headers).select(
         F.col("shard_file").alias("p_file"), F.col("sample_id").alias("p_id"), F.col("sample_idx").alias("p_idx")
     )
