@@ -347,3 +347,35 @@ def allele_counts(folder):
             nhom += k == "hom_alt"
         out[row["variant_id"]] = (ac, an, ac / an if an else None, nhet, nhom, nnc)
     return out
+
+
+def scan_genotypes(folder):
+    rec, hd = load(folder)
+    ros = rosters(hd)
+    out = set()
+    for r in rec.itertuples():
+        if r.format is None or r.calls is None:
+            continue
+        names = ros.get(r.shard_file, [])
+        keys = r.format.split(":")
+        dp_i = keys.index("DP") if "DP" in keys else None
+        gq_i = keys.index("GQ") if "GQ" in keys else None
+        calls = r.calls.split("\t")
+        for k in range(min(len(names), len(calls))):
+            sub = calls[k].split(":")
+            raw = sub[0]
+            try:
+                gt = tuple(int(p) for p in re.split(r"[/|]", raw))
+            except ValueError:
+                gt = None
+
+            def num(i):
+                if i is None or i >= len(sub):
+                    return None
+                try:
+                    return int(sub[i])
+                except ValueError:
+                    return None
+
+            out.add((r.shard_file, r.line_no, k, names[k], raw, gt, "|" in raw, num(dp_i), num(gq_i)))
+    return out

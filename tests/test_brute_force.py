@@ -130,3 +130,13 @@ def test_lof_allele_counts_match_brute_force(spark, data_root, scale):
         g = got[k]
         assert g[:2] == w[:2] and g[3:] == w[3:], k
         assert _close(g[2], w[2]), k
+
+
+def test_scan_genotypes_match_brute_force(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    got = {
+        (r.shard_file, r.line_no, r.sample_idx, r.sample_id, r.raw_gt, tuple(r.gt) if r.gt is not None else None,
+         r.phased, r.dp, r.gq)
+        for r in jobs.vcf_scan_genotypes(spark, folder).collect()
+    }
+    assert got == brute.scan_genotypes(folder)
