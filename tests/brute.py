@@ -379,3 +379,25 @@ def scan_genotypes(folder):
 
             out.add((r.shard_file, r.line_no, k, names[k], raw, gt, "|" in raw, num(dp_i), num(gq_i)))
     return out
+
+
+def scan_variants(folder):
+    rec, _ = load(folder)
+    out = {}
+    for r in rec.itertuples():
+        info = {}
+        for e in r.info.split(";"):
+            k, _, v = e.partition("=")
+            if k not in info:
+                info[k] = v if "=" in e else None
+        filters = [] if r.filter == "PASS" else (None if r.filter == "." else r.filter.split(";"))
+        try:
+            qual = None if r.qual == "." else float(r.qual)
+        except ValueError:
+            qual = None
+        c = re.sub("^chr", "", r.chrom)
+        out[(r.shard_file, r.line_no)] = (
+            c, r.pos, f"{c}:{r.pos}:{r.ref}:{r.alt}", [r.ref] + r.alt.split(","),
+            None if r.id == "." else r.id, qual, filters, info,
+        )
+    return out

@@ -140,3 +140,13 @@ def test_scan_genotypes_match_brute_force(spark, data_root):
         for r in jobs.vcf_scan_genotypes(spark, folder).collect()
     }
     assert got == brute.scan_genotypes(folder)
+
+
+def test_scan_variants_match_brute_force(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    got = {
+        (r.shard_file, r.line_no): (r.chrom, r.pos, r.variant_id, list(r.alleles), r.rsid, r.qual,
+                                    list(r.filters) if r.filters is not None else None, dict(r.info))
+        for r in jobs.vcf_scan_variants(spark, folder).collect()
+    }
+    assert got == brute.scan_variants(folder)
