@@ -21,6 +21,7 @@ from lofspark.operators import quality as Q
 from lofspark.operators.annotations import (
     FieldIndex,
     arity_rejects,
+    check_arity_strict,
     feature_type_counts,
     repaired_values,
     valid_annotated_lines,
@@ -169,8 +170,6 @@ def vep_repair_delimiters(spark: SparkSession, d: str) -> DataFrame:
 
 def vep_arity_check(spark: SparkSession, d: str, strict: bool = False, repair: str = "find_replace") -> DataFrame:
     """Lines with annotation records of the wrong width; saved, and fatal in strict mode."""
-    from lofspark.operators.annotations import check_arity_strict
-
     rejects = arity_rejects(T.vcf_records(spark, d), repair)
     out = run_dir(spark, "vep_arity_check") + "/rejected_lines"
     rejects.write.mode("errorifexists").parquet(out)
@@ -201,7 +200,7 @@ def vep_int_fields(spark: SparkSession, d: str) -> DataFrame:
 def vep_by_feature_type(spark: SparkSession, d: str) -> DataFrame:
     """Per valid line, records per feature-type group and dropped ones."""
     records, headers = _rh(spark, d)
-    return feature_type_counts(records, idx=_idx(headers))
+    return feature_type_counts(records, _idx(headers))
 
 
 def vep_prediction_score(spark: SparkSession, d: str) -> DataFrame:

@@ -132,7 +132,9 @@ class FieldIndex:
         return F.coalesce(V.field(rec, self.pos[name]), F.lit(""))
 
 
-def feature_type_counts(records: DataFrame, repair: str = "find_replace", width: int = VEP_WIDTH, idx: FieldIndex | None = None) -> DataFrame:
+def feature_type_counts(
+    records: DataFrame, idx: FieldIndex, repair: str = "find_replace", width: int = VEP_WIDTH
+) -> DataFrame:
     """Per valid line, records routed to each feature-type group and those dropped."""
     valid = valid_annotated_lines(records, repair, width)
     types = F.transform("vep_fields", lambda f: idx.text(f, "feature_type"))
@@ -163,10 +165,6 @@ def record_struct(idx: FieldIndex) -> callable:
     return build
 
 
-def int_fields(rec: Column) -> list[Column]:
-    return [V.blank_int(rec[n]).alias(n) for n in INT_FIELDS]
-
-
 def vep_struct(fields: Column, idx: FieldIndex) -> Column:
     """The nested annotation struct: four feature-type arrays of typed, renamed records.
 

@@ -28,7 +28,7 @@ from lofspark.operators.cohort import restrict_to, shared_samples, shared_sample
 from lofspark.operators.ordering import with_positions
 from lofspark.operators.lof import LofOptions, apply_deferred_filters, lof_lines, lof_variant_rows
 from lofspark.plans.exports import export_matrix_tsv, export_summary_tsv
-from lofspark.plans.refresh import STAGES, decide
+from lofspark.plans.refresh import decide
 from lofspark.plans.stages import (
     GENE_SAMPLE_COUNTS_SCHEMA,
     LOF_LINES_SCHEMA,
@@ -252,6 +252,3 @@ def union_lof_variants(lines: DataFrame, headers: DataFrame, shared: DataFrame)
     rows = lof_variant_rows(lines)
     return rows.join(per_line, ["shard_file", "line_no"], "left").select(*rows.columns, calls.alias("calls"))
 
-
-def stage_names() -> list[str]:
-    return list(STAGES)
