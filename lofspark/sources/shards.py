@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lofspark.functions.terms import CHROMOSOMES
-from lofspark.session import broadcast_if_small
 
 _NAME = r"_c([^_]+)_b([0-9]+)_v([0-9]+)\.[^_]*$"
 
@@ -86,9 +85,10 @@ def current_lines(
 ) -> DataFrame:
     """Rows of the current (highest-version) file of each chromosome and batch.
 
-    The file list is computed from the distinct shard names (a tiny
-    aggregate) and joined back by broadcast after a size check, so the large
-    line table is filtered without a shuffle.
+    The current file names come from a tiny aggregate over the shard-name
+    column (one name per file, so bounded by the number of files, not by
+    lines) and are applied as a literal ``IN`` filter, which the Parquet
+    scan uses to skip row groups of superseded files.
     """
     files = shard_files(records)
     if chroms is not None:
@@ -97,13 +97,13 @@ def current_lines(
         files = files.where(
             F.instr(F.col("shard_file"), F.concat(F.lit("_c"), F.col("chrom"), F.lit("_b" + batch_prefix))) > 0
         )
-    keep = broadcast_if_small(latest_files(files).select("shard_file"))
-    out = records
+    keep = sorted(r["shard_file"] for r in latest_files(files).select("shard_file").collect())
+    out = records.where(F.col("shard_file").isin(keep))
     if chroms is not None:
         # Both spellings, so the filter reaches the Parquet scan as an IN list.
         names = list(chroms) + ["chr" + c for c in chroms]
         out = out.where(F.col("chrom").isin(names))
-    return out.join(keep, "shard_file", "left_semi")
+    return out
 
 
 LINE_KEY = ["shard_file", "line_no"]
