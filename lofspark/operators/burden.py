@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lofspark.functions import genotype as G
 from lofspark.session import broadcast_if_small
-from lofspark.sources.catalog import ROSTER_BROADCAST_CELLS, ShardCatalog
+from lofspark.sources.catalog import ShardCatalog, attach_sample_ids
 from lofspark.sources.headers import file_roster_long, sample_roster
 from lofspark.sources.scan import explode_calls
 
@@ -58,15 +58,9 @@ def _catalog(headers: DataFrame, catalog: ShardCatalog | None) -> ShardCatalog:
     return catalog if catalog is not None else ShardCatalog.build(None, headers)
 
 
-def file_roster_side(headers: DataFrame, catalog: ShardCatalog) -> DataFrame:
-    """(shard_file, sample_idx, sample_id), broadcast when the catalog's roster cell count is small."""
-    roster = file_roster_long(headers).select("shard_file", "sample_idx", "sample_id")
-    return F.broadcast(roster) if catalog.roster_cells() <= ROSTER_BROADCAST_CELLS else roster
-
-
 def named_calls(calls: DataFrame, headers: DataFrame, catalog: ShardCatalog | None = None) -> DataFrame:
     """Attach the sample id from the line's own file roster (positions without a name drop)."""
-    return calls.join(file_roster_side(headers, _catalog(headers, catalog)), ["shard_file", "sample_idx"])
+    return attach_sample_ids(calls, headers, _catalog(headers, catalog))
 
 
 def named_sparse_calls(lines: DataFrame, headers: DataFrame, catalog: ShardCatalog | None = None) -> DataFrame:
@@ -97,8 +91,11 @@ def absent_calls(
     # Irregular lines are few: broadcast after a size check (cheap, since the
     # callers pass materialised lines), so the roster is never shuffled by
     # chromosome, which would put a whole chromosome's roster in one task.
-    pairs = sample_roster(headers).select("chrom", "sample_id").join(broadcast_if_small(irregular), "chrom")
-    present = file_roster_long(headers).select(
+    irregular = broadcast_if_small(irregular)
+    pairs = sample_roster(headers).select("chrom", "sample_id").join(irregular, "chrom")
+    # Only the irregular lines' files need their roster positions.
+    files_needed = irregular.select("shard_file").distinct()
+    present = file_roster_long(headers).join(files_needed, "shard_file", "left_semi").select(
         F.col("shard_file").alias("p_file"), F.col("sample_id").alias("p_id"), F.col("sample_idx").alias("p_idx")
     )
     cond = (

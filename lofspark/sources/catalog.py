@@ -122,7 +122,21 @@ class ShardCatalog:
         return F.broadcast(spark.createDataFrame(rows, schema))
 
     def roster_cells(self) -> int:
-        return sum(f.n_samples or 0 for f in self.files)
+        """Roster positions over distinct rosters (files sharing a roster count once)."""
+        return sum(f.n_samples or 0 for f in self.roster_representatives().values())
+
+    def roster_representatives(self) -> dict[str, ShardInfo]:
+        """One file per distinct roster (by digest): the smallest file name carrying it."""
+        reps: dict[str, ShardInfo] = {}
+        for f in self.files:
+            if f.roster_digest is not None and f.roster_digest not in reps:
+                reps[f.roster_digest] = f
+        return reps
+
+    def file_digests(self, spark: SparkSession) -> DataFrame:
+        """(shard_file, digest) of every file with a header: one small row per file, broadcast."""
+        rows = [(f.shard_file, f.roster_digest) for f in self.files if f.roster_digest is not None]
+        return F.broadcast(spark.createDataFrame(rows, "shard_file string, digest string"))
 
     def chroms(self) -> list[str]:
         from lofspark.functions.terms import CHROMOSOMES
@@ -149,3 +163,32 @@ def select_current(records: DataFrame, catalog: ShardCatalog, chroms: list[str]
         names = list(chroms) + ["chr" + c for c in chroms]
         out = out.where(F.col("chrom").isin(names))
     return out
+
+
+def roster_by_digest(headers: DataFrame, catalog: ShardCatalog) -> DataFrame:
+    """(digest, sample_idx, sample_id) with each distinct roster once.
+
+    Shards of a chromosome normally share one roster, so this table is about
+    chromosomes x samples rather than files x samples. It is broadcast when
+    its known cell count is small.
+    """
+    from lofspark.sources.headers import file_roster_long
+
+    reps = catalog.roster_representatives()
+    names = [f.shard_file for f in reps.values()]
+    digest_of = headers.sparkSession.createDataFrame(
+        [(f.shard_file, d) for d, f in reps.items()], "shard_file string, digest string"
+    )
+    long = file_roster_long(headers.where(F.col("shard_file").isin(names))).join(F.broadcast(digest_of), "shard_file")
+    long = long.select("digest", "sample_idx", "sample_id")
+    return F.broadcast(long) if catalog.roster_cells() <= ROSTER_BROADCAST_CELLS else long
+
+
+def attach_sample_ids(calls: DataFrame, headers: DataFrame, catalog: ShardCatalog) -> DataFrame:
+    """Add ``sample_id`` to rows keyed by (shard_file, sample_idx); positions without a name drop.
+
+    Rows find their roster through the file's roster digest (a tiny
+    broadcast), then join the distinct-roster table by (digest, position).
+    """
+    keyed = calls.join(catalog.file_digests(calls.sparkSession), "shard_file")
+    return keyed.join(roster_by_digest(headers, catalog), ["digest", "sample_idx"]).drop("digest")

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lofspark.functions import genotype as G
-from lofspark.session import broadcast_if_small
-from lofspark.sources.headers import file_roster_long
+from lofspark.sources.catalog import ShardCatalog, attach_sample_ids
 from lofspark.sources.shards import distinct_lines, strip_chr, variant_id
 
 
@@ -77,8 +76,8 @@ def scan_genotypes(records: DataFrame, headers: DataFrame, carry: list[str] | No
     """One row per distinct line and sample position with a roster name.
 
     Repeated copies of a line are removed first (only they are shuffled),
-    then calls are exploded per line and joined to the file's roster by
-    position (broadcast when the roster table is small).
+    then calls are exploded per line and named through the file's roster
+    (each distinct roster once, broadcast when small).
     """
     extra = list(carry or [])
     complete_rows = records.where(F.col("format").isNotNull() & F.col("calls").isNotNull())
@@ -91,8 +90,7 @@ def scan_genotypes(records: DataFrame, headers: DataFrame, carry: list[str] | No
         G.format_index(F.col("format"), "GQ").alias("gq_idx"),
     )
     calls = explode_calls(lines, ["shard_file", "line_no", *extra, "dp_idx", "gq_idx"])
-    roster = broadcast_if_small(file_roster_long(headers).select("shard_file", "sample_idx", "sample_id"))
-    joined = calls.join(roster, ["shard_file", "sample_idx"])
+    joined = attach_sample_ids(calls, headers, ShardCatalog.build(None, headers))
     gt_text = G.raw_gt(F.col("call"))
     return joined.select(
         "shard_file",
