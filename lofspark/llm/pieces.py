@@ -88,10 +88,12 @@ def decode(ids: Column, model_path: str | None = None) -> Column:
 
     @F.arrow_udf("string")
     def text(lists: pa.Array) -> pa.Array:
-        processor = _processor(model)
         found: list[str] = []
         for at in range(0, len(lists), 500):
-            found += processor.decode([x or [] for x in lists.slice(at, 500).to_pylist()], num_threads=1)
+            part = lists.slice(at, 500)
+            flat = part.flatten().to_numpy().tolist()
+            ends = np.cumsum(part.value_lengths().fill_null(0).to_numpy()).tolist()
+            found += _processor(model).decode([flat[a:b] for a, b in zip([0, *ends], ends)], num_threads=1)
         return pa.array(found, pa.string())
 
     return text(ids)
