@@ -10,7 +10,7 @@ Executors receive the shards as one file and search it where it is mapped.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -44,11 +44,14 @@ def _pair_keys(contexts: np.ndarray, successors: np.ndarray) -> np.ndarray:
     return (contexts & ~_SUCCESSOR) | (successors >> np.uint64(32))
 
 
-def _tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _tokens(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of all texts, an end after each text; and each text's number of tokens."""
-    split = [words(t) for t in texts]
-    lengths = np.fromiter(map(len, split), np.int64, len(split))
-    return np.insert(word_hashes(split), np.cumsum(lengths), END), lengths + 1
+    hashes, lengths = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for run in slices(texts):
+        split = [words(t) for t in run]
+        lengths.append(np.fromiter(map(len, split), np.int64, len(split)))
+        hashes.append(np.insert(word_hashes(split), np.cumsum(lengths[-1]), END))
+    return np.concatenate(hashes), np.concatenate(lengths) + 1
 
 
 def _contexts(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -60,7 +63,7 @@ def _contexts(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        tokens, lengths = _tokens([x.as_py() or "" for x in batch.column(0)])
+        tokens, lengths = _tokens(x.as_py() for x in batch.column(0))
         for pair, keys in ((False, tokens), (True, _pair_keys(_contexts(tokens, lengths), tokens))):
             found, times = np.unique(keys, return_counts=True)
             for at in range(0, len(found), 500_000):
