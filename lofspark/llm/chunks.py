@@ -8,61 +8,50 @@ worker encodes a chunk when it first meets it and looks it up from then on.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 
-# Chunks a worker remembers; a full table is emptied and fills again, results stay the same.
-TABLE_SIZE = 400_000
+# Chunks a worker remembers; a full table is emptied and fills again, with the same results.
+TABLE_SIZE = 500_000
 # Characters handled at once, which bounds a worker's memory.
 SLICE_CHARS = 1_000_000
 
 
-class ChunkTable:
-    """Ids of each distinct chunk, in one flat array with offsets."""
+class ChunkTable(dict):
+    """Ids of each distinct chunk, as the bytes of 32-bit numbers; ``encode`` gives them for new chunks."""
 
-    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], Iterable[list[int]]]):
-        self.split, self.encode = split, encode
-        self._clear()
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
+        super().__init__()
+        self.encode = encode
 
-    def _clear(self) -> None:
-        self.code: dict[str, int] = {}
-        self.starts = np.zeros(1, np.int64)
-        self.ids = np.zeros(0, np.int32)
+    def joined(self, chunks: list[str]) -> bytes:
+        """The ids of ``chunks`` in a row."""
+        found = list(map(self.get, chunks))
+        if None in found:
+            if len(self) > TABLE_SIZE:
+                self.clear()
+            new = list({c for c, ids in zip(chunks, found, strict=True) if ids is None})
+            known = dict(zip(new, self.encode(new), strict=True))
+            self.update(known)
+            found = [known[c] if ids is None else ids for c, ids in zip(chunks, found, strict=True)]
+        return b"".join(found)
 
-    def _learn(self, chunks: list[str]) -> None:
-        found = list(self.encode(chunks))
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.code.update(zip(chunks, range(len(self.code), len(self.code) + len(chunks)), strict=True))
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))])
 
-    def texts_to_ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of ``texts`` in a row, and how many belong to each text."""
-        split = [self.split(text) for text in texts]
-        chunks = list(chain.from_iterable(split))
-        if len(self.code) > TABLE_SIZE:
-            self._clear()
-        new = [c for c in dict.fromkeys(chunks) if c not in self.code]
-        if new:
-            self._learn(new)
-        codes = np.fromiter(map(self.code.__getitem__, chunks), np.int64, len(chunks))
-        first, sizes = self.starts[codes], self.starts[codes + 1] - self.starts[codes]
-        ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self.ids[np.repeat(first - (ends - sizes), sizes) + np.arange(total)]
-        text_ends = np.cumsum(np.fromiter(map(len, split), np.int64, len(split)))
-        upto = np.concatenate([[0], ends])[text_ends]
-        return ids, np.diff(upto, prepend=0)
+def id_lists(texts: Iterable[bytes]) -> pa.Array:
+    """An ``array<int>`` for each run of 32-bit numbers."""
+    texts = list(texts)
+    ends = np.cumsum([0, *map(len, texts)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(texts), np.int32)))
 
 
-def slices(texts: Iterable[str | None]) -> Iterable[list[str]]:
-    """``texts`` (null: empty) in runs of about ``SLICE_CHARS`` characters, one text at least."""
+def slices(texts: Iterable[str | None], chars: int = SLICE_CHARS) -> Iterable[list[str]]:
+    """``texts`` (null: empty) in runs of about ``chars`` characters, one text at least."""
     run, size = [], 0
     for text in texts:
         run.append(text or "")
         size += len(run[-1])
-        if size >= SLICE_CHARS:
+        if size >= chars:
             yield run
             run, size = [], 0
     if run:

@@ -11,99 +11,111 @@ the place of its rank.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
-import uuid
 import zlib
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 from pyspark.sql.window import Window
-from tokenizers import Tokenizer
 
-from lofspark.llm.chunks import ChunkTable, slices
-from lofspark.llm.tables import read
-from lofspark.session import checkpoint_root
+from lofspark.llm.chunks import ChunkTable, id_lists
+from lofspark.llm.tables import read, saved
 
 CAPACITY = 1024
 END_ID = 2
 # Pieces of one length are ranked in this many groups, so that a very common length is spread over tasks.
 RANK_GROUPS = 1024
 
-# Characters that the byte-level split pattern treats as white space (Unicode White_Space).
+# How byte-level vocabularies split a text; merges stay inside these parts.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+END_OF_TEXT = "<|endoftext|>"
+
+# Characters that the split pattern treats as white space (Unicode White_Space).
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-# The pattern's splits never fall inside these chunks' borders: a word with one space before it, or white space.
-_CHUNKS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+# A space inside or at the end of longer white space; every other space starts a new part.
+_INNER_SPACE = re.compile(f"[{_SPACE}] (?![^{_SPACE}])")
 
 
 def _vocabulary(path: str | None) -> str:
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), encoding="ascii") as file:
         return file.read()
 
 
 @lru_cache(maxsize=1)
-def _encoder(vocabulary: str) -> tuple[ChunkTable, list[str]]:
-    """The worker's table of chunks, and the strings that are tokens of their own."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(vocabulary)
-    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-
-    def split(text: str) -> list[str]:
-        return [text] if any(s in text for s in special) else _CHUNKS.findall(text)
-
-    def encode(chunks: list[str]) -> list[list[int]]:
-        return [x.ids for x in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
-
-    return ChunkTable(split, encode), special
-
-
-def token_ids(text: Column, vocabulary_path: str | None = None, end_id: int = END_ID) -> Column:
-    """Ids (``array<int>``) of ``text`` by a byte-level BPE vocabulary, then ``end_id``; null is an empty text.
-
-    ``vocabulary_path`` names a ``tokenizers`` file of the driver's machine, by default
-    ``byte_bpe_50k.json`` in ``TOKENIZER_DIR``; tasks receive its content.
+def _encoder(vocabulary: str) -> Callable[[str], bytes]:
+    """A text's ids as bytes; the worker's table of words behind it outlives a task."""
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, vocabulary.splitlines())}
+    encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+    sizes = np.zeros(len(ranks), np.int64)
+    sizes[list(ranks.values())] = list(map(len, ranks))
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        """Ids of each word after a space. Words keep theirs side by side, unless white space at their ends would meet."""
+        plain = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()]
+        ids = encoding.encode_to_numpy("".join(f" {w}" for w in plain), disallowed_special=())
+        ends = np.cumsum(np.fromiter((len(w.encode()) + 1 for w in plain), np.int64, len(plain)))
+        cuts = (4 * np.searchsorted(np.cumsum(sizes[ids]), ends) + 4).tolist()
+        flat = ids.astype("<u4").tobytes()
+        known = dict(zip(plain, (flat[a:b] for a, b in zip([0, *cuts], cuts)), strict=True))
+        return [known[w] if w in known else array("i", encoding.encode_ordinary(f" {w}")).tobytes() for w in words]
+
+    table = ChunkTable(encode_words)
+
+    def encode(text: str) -> bytes:
+        if END_OF_TEXT in text or _INNER_SPACE.search(text):
+            return array("i", encoding.encode(text, allowed_special="all")).tobytes()
+        first, *words = text.split(" ")
+        return array("i", encoding.encode_ordinary(first)).tobytes() + table.joined(words)
+
+    return encode
+
+
+PIECE = StructType().add("start", LongType()).add("length", LongType()).add("ids_crc32", LongType()).add("ids", ArrayType(IntegerType()))
+
+
+def token_pieces(
+    documents: DataFrame, text: str = "text", with_ids: bool = True, vocabulary_path: str | None = None, end_id: int = END_ID, capacity: int = CAPACITY
+) -> DataFrame:
+    """One row per piece of each document: its columns but ``text``, ``piece``, ``start``, ``length``, ``ids_crc32`` and ``ids``.
+
+    A text (null: empty) becomes its ids by a byte-level BPE vocabulary, then
+    ``end_id``; ``<|endoftext|>`` in a text is that special token. Documents of up to
+    ``capacity`` ids stay whole. Longer ones give pieces of ``capacity`` ids, of which the
+    first may be shorter. ``ids_crc32`` is taken over little-endian unsigned 32-bit ids.
+    Without ``with_ids``, the ids themselves stay out of the result.
+
+    ``vocabulary_path`` names a rank file of the driver's machine, by default
+    ``byte_bpe_50k.tiktoken`` in ``TOKENIZER_DIR``; tasks receive its content.
     """
-    vocabulary = _vocabulary(vocabulary_path)
-
-    @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        table, _ = _encoder(vocabulary)
-        parts = []
-        for run in slices(x.as_py() for x in texts):
-            found, sizes = table.texts_to_ids(run)
-            parts.append((np.insert(found, np.cumsum(sizes), end_id), sizes + 1))
-        sizes = np.concatenate([np.zeros(1, np.int64), *(size for _, size in parts)])
-        flat = np.concatenate([np.zeros(0, np.int32), *(found for found, _ in parts)])
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(flat, pa.int32()))
-
-    return ids(text)
-
-
-def cut(documents: DataFrame, ids: str = "ids", capacity: int = CAPACITY) -> DataFrame:
-    """One row per piece of each document: its other columns, ``piece``, ``start``, ``length`` and the piece's ``ids``.
-
-    Documents of up to ``capacity`` ids stay whole. Longer ones give pieces of
-    ``capacity`` ids, of which the first may be shorter. Empty and null ids give no piece.
-    """
-    new = ("piece", "start", "length", ids.lower())
+    vocabulary, end = _vocabulary(vocabulary_path), array("i", [end_id]).tobytes()
+
+    @F.arrow_udf(ArrayType(PIECE))
+    def pieces(texts: pa.Array) -> pa.Array:
+        encode, counts, parts, starts = _encoder(vocabulary), [0], [], []
+        for value in texts:
+            ids = encode(value.as_py() or "") + end
+            head = (len(ids) // 4 - 1) % capacity + 1
+            at = [0, *range(head, len(ids) // 4, capacity)]
+            starts += at
+            parts += [ids[4 * a : 4 * b] for a, b in zip(at, [*at[1:], len(ids) // 4], strict=True)]
+            counts.append(len(parts))
+        lists = id_lists(parts) if with_ids else pa.nulls(len(parts), pa.list_(pa.int32()))
+        columns = [pa.array(starts, pa.int64()), pa.array([len(p) // 4 for p in parts], pa.int64()), pa.array(map(zlib.crc32, parts), pa.int64()), lists]
+        return pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pa.StructArray.from_arrays(columns, PIECE.names))
+
+    new = ("piece", "start", "length", "ids_crc32", "ids", text.lower())
     kept = [F.col(f"`{c}`") for c in documents.columns if c.lower() not in new]
-    total = F.size(ids)
-    head = (total - 1) % capacity + 1
-    pieces = documents.where(total > 0).select(
-        *kept, F.col(ids).alias("_all"), head.alias("_head"), F.posexplode(F.sequence(head, total, F.lit(capacity))).alias("piece", "_end")
-    )
-    start = F.when(F.col("piece") == 0, 0).otherwise(F.col("_end") - capacity)
-    return pieces.select(
-        *kept,
-        "piece",
-        start.cast("long").alias("start"),
-        (F.col("_end") - start).cast("long").alias("length"),
-        F.slice("_all", start + 1, F.col("_end") - start).alias(ids),
-    )
+    cut = documents.select(*kept, pieces(F.col(f"`{text}`")).alias("_pieces")).select(*kept, F.posexplode("_pieces").alias("piece", "_piece"))
+    return cut.select(*kept, "piece", *(f"_piece.{c}" for c in PIECE.names if with_ids or c != "ids"))
 
 
 def fullest_bins(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, dict[int, int]]]:
@@ -189,22 +201,7 @@ def pack(pieces: DataFrame, length: str = "length", capacity: int = CAPACITY) ->
     return placed.select(*(F.col(f"`{c}`") for c in kept), "_place.sequence_id", "_place.offset")
 
 
-@F.arrow_udf(LongType())
-def ids_crc32(lists: pa.Array) -> pa.Array:
-    """Unsigned crc32 of ids as little-endian unsigned 32-bit numbers."""
-    flat, ends = lists.flatten().to_numpy().astype("<u4"), np.cumsum(lists.value_lengths().to_numpy())
-    return pa.array([zlib.crc32(part) for part in np.split(flat, ends[:-1])], pa.int64())
-
-
-def saved(table: DataFrame, name: str) -> DataFrame:
-    """``table`` written once to a new folder beside the session's checkpoints, and read from there."""
-    path = f"{checkpoint_root(table.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
-
-
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document goes: doc_id, piece, start, length, ids_crc32, sequence_id, offset."""
-    coded = read(spark, folder, "documents").select("doc_id", token_ids(F.col("text")).alias("ids"))
-    pieces = cut(coded).select("doc_id", "piece", "start", "length", ids_crc32(F.col("ids")).alias("ids_crc32"))
-    return pack(saved(pieces, "pieces"))
+    pieces = token_pieces(read(spark, folder, "documents").select("doc_id", "text"), with_ids=False)
+    return pack(saved(pieces, "token-pieces"))

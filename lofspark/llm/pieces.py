@@ -2,7 +2,7 @@
 
 The library marks every space with ``▁`` and puts one marker before the text.
 Where no piece of the model has a marker after another character, merges never
-leave a marked word (``▁▁word``), so each distinct one is segmented once and the
+leave a marked word (``▁word``), so each distinct one is segmented once and the
 ids of a text are joined by position. The ids equal those of the library.
 """
 
@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -18,7 +20,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lofspark.llm.chunks import ChunkTable, slices
+from lofspark.llm.chunks import ChunkTable, id_lists
 from lofspark.llm.tables import read
 
 MARKER = "▁"
@@ -36,21 +38,19 @@ def _processor(model: bytes) -> sentencepiece.SentencePieceProcessor:
 
 
 @lru_cache(maxsize=1)
-def _table(model: bytes) -> ChunkTable:
-    """The worker's table of marked words; it outlives a task."""
+def _encoder(model: bytes) -> Callable[[str], bytes]:
+    """A text's ids as bytes; the worker's table of marked words behind it outlives a task."""
     processor = _processor(model)
-    words = re.compile(f"{MARKER}+[^{MARKER}]*")
-    lone = [processor.piece_to_id(MARKER)]
+    # The library puts the marker before each word.
+    table = ChunkTable(lambda words: [array("i", ids).tobytes() for ids in processor.encode(words, num_threads=1)])
 
-    def split(text: str) -> list[str]:
-        return words.findall(MARKER + text.replace(" ", MARKER)) if text else []
+    def encode(text: str) -> bytes:
+        # Only a single space between words is a marker of one word.
+        if "  " in text or MARKER in text or text[:1] == " " or text[-1:] in ("", " "):
+            return array("i", processor.encode(text)).tobytes()
+        return table.joined(text.split(" "))
 
-    def encode(chunks: list[str]) -> list[list[int]]:
-        # The library puts the first marker back; it gives no ids for an empty text.
-        found = processor.encode([c[1:] for c in chunks], num_threads=1)
-        return [ids or lone for ids in found]
-
-    return ChunkTable(split, encode)
+    return encode
 
 
 def _require_marked_words(model: bytes) -> None:
@@ -74,10 +74,8 @@ def encode(text: Column, model_path: str | None = None) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        parts = [_table(model).texts_to_ids(run) for run in slices(x.as_py() for x in texts)]
-        sizes = np.concatenate([np.zeros(1, np.int64), *(size for _, size in parts)])
-        flat = np.concatenate([np.zeros(0, np.int32), *(found for found, _ in parts)])
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(flat))
+        encode_text = _encoder(model)
+        return id_lists(encode_text(x.as_py() or "") for x in texts)
 
     return ids(text)
 
