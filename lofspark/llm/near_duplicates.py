@@ -8,7 +8,7 @@ pairs; the full shingle sets confirm them.
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import lru_cache, reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -25,9 +25,9 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 # Of pairs at 75 % similarity, 3 in a million share none of 64 bands of 6 coordinates.
 BANDS, BAND_ROWS = 64, 6
-# Two bits of each of the 384 coordinates make a sketch. Pairs at 75 % similarity differ in 72 of
-# them on average (standard deviation under 8); those that differ in more than this aren't compared in full.
-SKETCH_WORDS, SKETCH_DIFFERENCES = 6, 104
+# Four bits of each of the 384 coordinates make a sketch. Pairs at 75 % similarity differ in 90 of
+# them on average (standard deviation 8.3); those that differ in more than this aren't compared in full.
+SKETCH_BITS, SKETCH_WORDS, SKETCH_DIFFERENCES = 4, BANDS * BAND_ROWS // 64, 123
 CIRCLE = 1 << 20
 
 DESCRIBED = (
@@ -66,8 +66,8 @@ def _bands(signatures: np.ndarray) -> np.ndarray:
 
 
 def _sketches(signatures: np.ndarray) -> np.ndarray:
-    """The lowest bits of all coordinates in six 64-bit numbers, then their second bits in six more."""
-    bits = np.concatenate([signatures & 1, signatures >> 1 & 1], axis=1).astype(np.uint8)
+    """The lowest bits of all coordinates in six 64-bit numbers, then their second bits in six more, and so on."""
+    bits = np.concatenate([signatures >> n & 1 for n in range(SKETCH_BITS)], axis=1).astype(np.uint8)
     return np.packbits(bits, axis=1).view(np.int64)
 
 
@@ -105,14 +105,8 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _alike(x: str, y: str) -> Column:
     """Whether sizes and sketches allow rows ``x`` and ``y`` to be similar enough."""
     sizes = [F.col(f"{row}.n_shingles") for row in (x, y)]
-    differing = [
-        F.bit_count(
-            F.col(f"{x}.sketch")[i].bitwiseXOR(F.col(f"{y}.sketch")[i]).bitwiseOR(
-                F.col(f"{x}.sketch")[i + SKETCH_WORDS].bitwiseXOR(F.col(f"{y}.sketch")[i + SKETCH_WORDS])
-            )
-        )
-        for i in range(SKETCH_WORDS)
-    ]
+    words = [F.col(f"{x}.sketch")[i].bitwiseXOR(F.col(f"{y}.sketch")[i]) for i in range(SKETCH_BITS * SKETCH_WORDS)]
+    differing = [F.bit_count(reduce(Column.bitwiseOR, words[i::SKETCH_WORDS])) for i in range(SKETCH_WORDS)]
     return (F.least(*sizes) * 100 >= F.greatest(*sizes) * SIMILARITY_PERCENT) & (sum(differing[1:], differing[0]) <= SKETCH_DIFFERENCES)
 
 
