@@ -10,8 +10,9 @@ Layout under a run folder::
 
     lof_variants/chrom=<c>/           LoF lines with kept gene records and packed calls
     gene_sample_counts/chrom=<c>/     dense gene x sample counts (output 2)
-    summary_tsv/chrom=<c>.tsv.gz      per-gene summary export (output 3)
-    genotypes_tsv/chrom=<c>.tsv.gz    wide 0/1/2 matrix export (output 4)
+    rejected_lines/chrom=<c>/         lines whose annotation records have a wrong width
+    summary_tsv/chrom=<c>/            per-gene summary export (output 3)
+    genotypes_tsv/chrom=<c>/          wide 0/1/2 matrix export (output 4)
     allchr/...                        genome-wide outputs on shared samples
 """
 
@@ -24,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lofspark.operators import burden as B
-from lofspark.operators.cohort import restrict_to, shared_samples, shared_samples_by_id
+from lofspark.operators.annotations import arity_rejects, check_arity_strict
+from lofspark.operators.cohort import restrict_to, sample_size_report, shared_samples, shared_samples_by_id
 from lofspark.operators.ordering import with_positions
 from lofspark.operators.lof import LofOptions, apply_deferred_filters, lof_lines, lof_variant_rows
 from lofspark.plans.exports import export_matrix_tsv, export_summary_tsv
@@ -33,12 +35,16 @@ from lofspark.plans.stages import (
     GENE_SAMPLE_COUNTS_SCHEMA,
     LOF_LINES_SCHEMA,
     read_stage,
+    stage_build,
     stage_complete,
     write_stage,
 )
-from lofspark.session import path_exists
-from lofspark.sources.catalog import ShardCatalog
+from lofspark.session import write_text_file
+from lofspark.sources.catalog import ShardCatalog, select_current
 from lofspark.sources.headers import ordered_chroms, sample_roster
+from lofspark.sources.shards import shard_chrom
+
+SHARED_DIGEST = "_SHARED_SAMPLES"
 
 
 @dataclass
@@ -56,6 +62,7 @@ def run_paths(root: str) -> dict[str, str]:
     return {
         "lof_variants": f"{r}/lof_variants",
         "gene_sample_counts": f"{r}/gene_sample_counts",
+        "rejected_lines": f"{r}/rejected_lines",
         "summary_tsv": f"{r}/summary_tsv",
         "genotypes_tsv": f"{r}/genotypes_tsv",
         "allchr": f"{r}/allchr",
@@ -71,8 +78,21 @@ def chromosomes_with_files(headers: DataFrame, wanted: list[str] | None = None)
     return chroms
 
 
-def _export_done(spark: SparkSession, root: str, stage: str, chrom: str) -> bool:
-    return path_exists(spark, f"{run_paths(root)[stage]}/chrom={chrom}/_SUCCESS")
+def _export_options(spark: SparkSession, root: str, chrom: str, options: dict) -> dict:
+    """What an export records: the run's options and the build of the counts it shows."""
+    return {**options, "counts_build": stage_build(spark, run_paths(root)["gene_sample_counts"], chrom)}
+
+
+def reject_stage(
+    spark: SparkSession, records: DataFrame, root: str, chroms: list[str], options: LofOptions, catalog: ShardCatalog, strict: bool
+) -> None:
+    """Set aside the lines of ``chroms`` with malformed annotation records; with ``strict``, any such line stops the run."""
+    selected = select_current(records, catalog, chroms, options.batch_prefix)
+    rejects = arity_rejects(selected, options.repair, options.width).withColumn("chrom", shard_chrom(F.col("shard_file")))
+    path = run_paths(root)["rejected_lines"]
+    write_stage(spark, rejects, path, chroms, options.as_dict())
+    if strict:
+        check_arity_strict(spark.read.schema(rejects.schema).parquet(path).where(F.col("chrom").isin(chroms)))
 
 
 def lof_stage(spark: SparkSession, root: str, chroms: list[str], options: LofOptions) -> DataFrame:
@@ -90,11 +110,16 @@ def chromosome_run(
     options: LofOptions = LofOptions(),
     rebuild: str = "none",
     exports: bool = True,
+    strict: bool = False,
 ) -> RunResult:
     """Per-chromosome outputs for every wanted chromosome with shards.
 
     Builds (or reuses) the LoF stage, the gene-sample count stage and the
     two exports; returns the per-gene summaries of the run's chromosomes.
+    Lines with malformed annotation records are set aside beside the LoF stage,
+    or stop the run if it is ``strict``. An export records which build of the
+    counts it shows, so it is written again once they have changed, also if the
+    run that changed them skipped exports.
     """
     paths = run_paths(root)
     catalog = ShardCatalog.build(records, headers)
@@ -105,15 +130,16 @@ def chromosome_run(
         flags[c] = [
             stage_complete(spark, paths["lof_variants"], c, opts),
             stage_complete(spark, paths["gene_sample_counts"], c, opts),
-            _export_done(spark, root, "summary_tsv", c),
-            _export_done(spark, root, "genotypes_tsv", c),
+            *(stage_complete(spark, paths[e], c, _export_options(spark, root, c, opts)) for e in ("summary_tsv", "genotypes_tsv")),
         ]
-        if not exports:
-            flags[c][2] = flags[c][3] = True
     built = decide(flags, rebuild)
+    if not exports:
+        built = {c: [*stages[:2], False, False] for c, stages in built.items()}
 
     lof_build = [c for c in todo if built[c][0]]
     if lof_build:
+        if options.validate:
+            reject_stage(spark, records, root, lof_build, options, catalog, strict)
         stage = lof_lines(records, headers, options, chroms=lof_build, catalog=catalog)
         write_stage(spark, stage, paths["lof_variants"], lof_build, opts)
 
@@ -135,24 +161,26 @@ def chromosome_run(
     if exports:
         summary_chroms = [c for c in todo if built[c][2]]
         matrix_chroms = [c for c in todo if built[c][3]]
+        made_with = {c: _export_options(spark, root, c, opts) for c in todo}
         jobs = []
         if summary_chroms:
             part = summary.where(F.col("chrom").isin(summary_chroms))
-            jobs.append(
-                lambda: export_summary_tsv(spark, part, paths["summary_tsv"], per_chrom=True, chroms=summary_chroms)
-            )
+            recorded = {c: made_with[c] for c in summary_chroms}
+            jobs.append(lambda: export_summary_tsv(spark, part, paths["summary_tsv"], per_chrom=True, options=recorded))
         if matrix_chroms:
-            jobs.append(lambda: _export_matrix(spark, counts, roster, paths["genotypes_tsv"], matrix_chroms))
+            wide = {c: made_with[c] for c in matrix_chroms}
+            jobs.append(lambda: _export_matrix(spark, counts, roster, paths["genotypes_tsv"], wide))
         _run_all(jobs)
     return RunResult(summary=summary, root=root, chroms=todo, built=built)
 
 
-def _export_matrix(spark: SparkSession, counts: DataFrame, roster: DataFrame, path: str, chroms: list[str]) -> None:
+def _export_matrix(spark: SparkSession, counts: DataFrame, roster: DataFrame, path: str, options: dict[str, dict]) -> None:
+    chroms = list(options)
     cc = counts.where(F.col("chrom").isin(chroms))
     genes = cc.select("chrom", "gene_symbol").distinct()
     carriers = B.gene_lof_genotype(cc.where((F.col("num_het") > 0) | (F.col("num_hom_alt") > 0)))
     export_matrix_tsv(
-        spark, genes, carriers, roster.where(F.col("chrom").isin(chroms)), path, per_chrom=True, chroms=chroms
+        spark, genes, carriers, roster.where(F.col("chrom").isin(chroms)), path, per_chrom=True, options=options
     )
 
 
@@ -192,26 +220,43 @@ def genome_merge(
     """
     paths = run_paths(root)
     opts = options.as_dict()
-    shared = shared_positions(spark, headers, f"{paths['allchr']}/shared_samples", by_id)
-    counts = read_stage(spark, paths["gene_sample_counts"], GENE_SAMPLE_COUNTS_SCHEMA, chroms, opts)
-    union_counts = restrict_to(counts, shared)
     out = paths["allchr"]
-    write_stage(spark, union_counts, f"{out}/gene_sample_counts", chroms, {**opts, "samples": "shared_by_id" if by_id else "shared"})
+    shared = shared_positions(spark, headers, f"{out}/shared_samples", by_id)
+    sample_size_report(headers).write.mode("errorifexists").parquet(f"{out}/sample_size_report")
+    counts = read_stage(spark, paths["gene_sample_counts"], GENE_SAMPLE_COUNTS_SCHEMA, chroms, opts)
+    write_stage(spark, restrict_to(counts, shared), f"{out}/gene_sample_counts", chroms, merged_options(options, by_id))
+    write_text_file(spark, f"{out}/gene_sample_counts/{SHARED_DIGEST}", shared_digest(shared))
     merged = read_stage(spark, f"{out}/gene_sample_counts", GENE_SAMPLE_COUNTS_SCHEMA, chroms, None)
-    summary = B.with_expectation(B.carrier_counts(merged))
     if write_variants:
         lines = lof_stage(spark, root, chroms, options)
         union_lof_variants(lines, headers, shared).write.mode("errorifexists").parquet(f"{out}/lof_variants")
     if exports:
-        genes = merged.select("chrom", "gene_symbol").distinct()
-        carriers = B.gene_lof_genotype(merged.where((F.col("num_het") > 0) | (F.col("num_hom_alt") > 0)))
-        _run_all(
-            [
-                lambda: export_summary_tsv(spark, summary, f"{out}/summary_tsv"),
-                lambda: export_matrix_tsv(spark, genes, carriers, shared, f"{out}/genotypes_tsv"),
-            ]
-        )
-    return GenomeResult(summary=summary, counts=merged, shared=shared, root=root)
+        genome_exports(spark, merged, shared, out)
+    return GenomeResult(summary=B.with_expectation(B.carrier_counts(merged)), counts=merged, shared=shared, root=root)
+
+
+def merged_options(options: LofOptions, by_id: bool = False) -> dict:
+    """Options recorded with the genome-wide counts."""
+    return {**options.as_dict(), "samples": "shared_by_id" if by_id else "shared"}
+
+
+def shared_digest(shared: DataFrame) -> str:
+    """Digest of the set of shared samples and their positions, independent of row order."""
+    row = shared.agg(F.count("*").alias("n"), F.sum(F.xxhash64("sample_idx", "sample_id").cast("decimal(38,0)")).alias("total")).first()
+    return f"{row['n']}:{row['total']}"
+
+
+def genome_exports(spark: SparkSession, merged: DataFrame, shared: DataFrame, out: str, mode: str = "errorifexists") -> None:
+    """Write the genome-wide summary and 0/1/2 matrix of counts on shared samples."""
+    summary = B.with_expectation(B.carrier_counts(merged))
+    genes = merged.select("chrom", "gene_symbol").distinct()
+    carriers = B.gene_lof_genotype(merged.where((F.col("num_het") > 0) | (F.col("num_hom_alt") > 0)))
+    _run_all(
+        [
+            lambda: export_summary_tsv(spark, summary, f"{out}/summary_tsv", mode=mode),
+            lambda: export_matrix_tsv(spark, genes, carriers, shared, f"{out}/genotypes_tsv", mode=mode),
+        ]
+    )
 
 
 def shared_positions(spark: SparkSession, headers: DataFrame, path: str, by_id: bool = False) -> DataFrame:

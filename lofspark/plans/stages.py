@@ -1,9 +1,11 @@
 """Saved stages: chromosome-partitioned Parquet tables with options and success markers.
 
 A stage folder holds one ``chrom=<c>`` partition per chromosome. Writing
-replaces only the partitions of the chromosomes written (dynamic partition
-overwrite), then records the options that made the data in
-``chrom=<c>/_OPTIONS.json`` and writes ``chrom=<c>/_SUCCESS`` last. Reading
+first empties the partitions of the chromosomes written, so that neither rows
+nor markers of an earlier attempt outlive it, then fills those that have rows.
+``chrom=<c>/_OPTIONS.json`` records the options that made the data,
+``chrom=<c>/_BUILD`` names this build for what is derived from it, and
+``chrom=<c>/_SUCCESS`` comes last. Reading
 checks both, so a stage made with other options (for example deferred
 instead of eager filtering) or left unfinished is never reused.
 """
@@ -11,6 +13,7 @@ instead of eager filtering) or left unfinished is never reused.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +30,7 @@ from lofspark.session import path_exists, read_text_file, write_text_file
 
 SUCCESS = "_SUCCESS"
 OPTIONS = "_OPTIONS.json"
+BUILD = "_BUILD"
 
 GENE_RECORD = StructType(
     [
@@ -85,8 +89,9 @@ def write_stage(
     """Write ``df`` partitioned by chrom, replacing only the given chromosomes' partitions.
 
     Each written chromosome gets its options and then its success marker,
-    including chromosomes that produced no rows.
+    including chromosomes that produced no rows, which lose the rows they had.
     """
+    _empty_partitions(spark, df, stage_dir, chroms)
     cols = [c for c in df.columns if c != "chrom"] + ["chrom"]
     (
         df.select(*cols)
@@ -96,11 +101,34 @@ def write_stage(
         .partitionBy("chrom")
         .parquet(stage_dir)
     )
-    text = _canonical(options)
+    build = uuid.uuid4().hex
     for c in chroms:
-        write_text_file(spark, f"{stage_dir}/chrom={c}/{OPTIONS}", text)
+        write_text_file(spark, f"{stage_dir}/chrom={c}/{BUILD}", build)
+        mark_complete(spark, stage_dir, c, options)
+
+
+def _empty_partitions(spark: SparkSession, df: DataFrame, stage_dir: str, chroms: list[str]) -> None:
+    """Overwrite existing partitions of ``chroms`` with no rows and no markers."""
+    nothing = spark.createDataFrame([], df.drop("chrom").schema)
     for c in chroms:
-        write_text_file(spark, f"{stage_dir}/chrom={c}/{SUCCESS}", "")
+        if path_exists(spark, f"{stage_dir}/chrom={c}"):
+            (
+                nothing.write.mode("overwrite")
+                .option("partitionOverwriteMode", "static")
+                .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+                .parquet(f"{stage_dir}/chrom={c}")
+            )
+
+
+def mark_complete(spark: SparkSession, stage_dir: str, chrom: str, options: dict) -> None:
+    """Record a chromosome's options, then its success marker."""
+    write_text_file(spark, f"{stage_dir}/chrom={chrom}/{OPTIONS}", _canonical(options))
+    write_text_file(spark, f"{stage_dir}/chrom={chrom}/{SUCCESS}", "")
+
+
+def stage_build(spark: SparkSession, stage_dir: str, chrom: str) -> str | None:
+    """Name of the build that a chromosome's partition holds."""
+    return read_text_file(spark, f"{stage_dir}/chrom={chrom}/{BUILD}")
 
 
 def stage_complete(spark: SparkSession, stage_dir: str, chrom: str, options: dict | None = None) -> bool:
