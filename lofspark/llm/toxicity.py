@@ -22,7 +22,7 @@ from lofspark.llm.chunks import slices
 from lofspark.llm.tables import fold, read
 
 # Labelled documents that the field learns from, at most.
-TRAINING_DOCUMENTS = 12_000
+TRAINING_DOCUMENTS = 8_000
 TOXIC_SCORE = 0.7
 
 FEATURES = 1 << 20
@@ -42,13 +42,34 @@ def _features(word: str) -> list[int]:
     return [crc32(f"{word} ".encode()) % FEATURES, *(crc32(word[:n].encode()) % FEATURES for n in PREFIXES)]
 
 
+def _token_features(text: str) -> np.ndarray:
+    """A row of feature numbers for each token."""
+    words = text.lower().split()
+    place = {word: i for i, word in enumerate(dict.fromkeys(words))}
+    distinct = np.array([_features(word) for word in place], np.int32).reshape(-1, 1 + len(PREFIXES))
+    return distinct[np.fromiter(map(place.__getitem__, words), np.int64, len(words))]
+
+
 @dataclass
 class Field:
-    """Weight of each feature for the toxic label, and the scores of label pairs (clean or toxic, then clean or toxic)."""
+    """Weight of each feature for the toxic label, and the scores of label pairs (clean or toxic, then clean or toxic).
+
+    ``slope`` and ``shift`` turn the odds of a document's likeliest token into those of the document.
+    """
 
     weights: np.ndarray
     bias: float
     steps: np.ndarray
+    slope: float = 1.0
+    shift: float = 0.0
+
+    def document_score(self, top: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.slope * _odds(top) + self.shift, -30, 30)))
+
+
+def _odds(share: np.ndarray) -> np.ndarray:
+    share = np.clip(share, 1e-7, 1 - 1e-7)
+    return np.log(share / (1 - share))
 
 
 def chain(scores: np.ndarray, lengths: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,12 +124,7 @@ def learn(texts: list[str], toxic: np.ndarray) -> Field:
     untrained = Field(np.zeros(FEATURES), -6.0, steps)
     if not 0 < toxic.sum() < len(toxic):
         return untrained
-    known: dict[str, list[int]] = {}
-    documents = []
-    for text in texts:
-        words = text.lower().split()
-        known.update((word, _features(word)) for word in set(words) if word not in known)
-        documents.append(np.array([known[w] for w in words], np.int64).reshape(-1, 1 + len(PREFIXES)))
+    documents = [_token_features(text) for text in texts]
     marked = _marked(documents, toxic)
 
     # Windows around toxic tokens, and as many anywhere.
@@ -126,8 +142,8 @@ def learn(texts: list[str], toxic: np.ndarray) -> Field:
     used, places = np.unique(np.concatenate(windows), return_inverse=True)
     places, truth = places.reshape(-1, 1 + len(PREFIXES)), np.concatenate(labels).astype(float)
     lengths, pairs = np.full(len(windows), _WINDOW), truth.reshape(-1, _WINDOW)
-    seen = np.array([[((1 - pairs[:, :-1]) * (1 - pairs[:, 1:])).sum(), ((1 - pairs[:, :-1]) * pairs[:, 1:]).sum()],
-                     [(pairs[:, :-1] * (1 - pairs[:, 1:])).sum(), (pairs[:, :-1] * pairs[:, 1:]).sum()]])
+    ends = np.stack([1 - pairs, pairs])
+    seen = np.einsum("iwt,jwt->ij", ends[:, :, :-1], ends[:, :, 1:])
     # Steps follow the size of past gradients, so that rare features learn as fast as common ones.
     value = np.concatenate([np.zeros(len(used)), [-4.0], steps.ravel()])
     past = np.full(len(value), 1e-8)
@@ -146,7 +162,27 @@ def learn(texts: list[str], toxic: np.ndarray) -> Field:
         value = value + 0.5 * slope / np.sqrt(past)
     learned = np.zeros(FEATURES)
     learned[used] = value[: len(used)]
-    return Field(learned.astype(np.float32), float(value[len(used)]), value[len(used) + 1 :].reshape(2, 2))
+    field = Field(learned.astype(np.float32), float(value[len(used)]), value[len(used) + 1 :].reshape(2, 2))
+    field.slope, field.shift = _calibrated(field, documents, toxic)
+    return field
+
+
+def _calibrated(field: Field, documents: list[np.ndarray], toxic: np.ndarray) -> tuple[float, float]:
+    """Logistic fit of the labels to the odds of each document's likeliest token; a slight pull to 0 keeps it finite."""
+    filled = np.flatnonzero([len(d) for d in documents])
+    top = np.zeros(len(filled))
+    for at in range(0, len(filled), 1000):
+        part = [documents[i] for i in filled[at : at + 1000]]
+        lengths = np.array([len(d) for d in part])
+        scores = np.concatenate([field.weights[d].sum(axis=1) for d in part]) + field.bias
+        likely = marginals(*chain(scores, lengths, field.steps))
+        top[at : at + 1000] = np.maximum.reduceat(likely, np.cumsum(lengths) - lengths)
+    known, truth, line = np.stack([_odds(top), np.ones(len(top))], 1), toxic[filled], np.zeros(2)
+    for _ in range(30):
+        chance = 1 / (1 + np.exp(-np.clip(known @ line, -30, 30)))
+        bend = (known * (chance * (1 - chance))[:, None]).T @ known + 0.1 * np.eye(2)
+        line += np.linalg.solve(bend, known.T @ (truth - chance) - 0.1 * line)
+    return float(line[0]), float(line[1])
 
 
 _weights: dict[str, float] = {}
@@ -194,7 +230,7 @@ def tag(text: Column, field: Field) -> Column:
             lengths = np.fromiter(map(len, split), np.int64, len(split))
             likely = marginals(*chain(_scores(field, [w for words in split for w in words]), lengths, field.steps))
             for t, part in zip(run, np.split(likely, np.cumsum(lengths)[:-1]), strict=True):
-                top = float(part.max()) if len(part) else 0.0
+                top = float(field.document_score(part.max())) if len(part) else 0.0
                 result.append({"score": top, "spans": _spans(t, part) if top >= 0.5 else []})
         return pa.array(result, pa.struct([("score", pa.float64()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])))]))
 
