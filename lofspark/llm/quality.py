@@ -71,7 +71,7 @@ def text_statistics(texts: pa.Array) -> pa.Array:
 FEATURES = {
     "words": 0, "word_length": 0, "symbols": -1, "dup_lines": -1, "repeated": -1,
     "line_length": 0, "capitals": 0, "digits": 0, "marks": 0, "distinct": 0,
-}
+}
 
 
 def _shares(counts: np.ndarray) -> np.ndarray:
