@@ -217,7 +217,8 @@ def info_allele_count_check(records: DataFrame, headers: DataFrame) -> DataFrame
     counts of the distinct line exactly, without shuffling the calls.
     """
     lines = records.where(F.col("calls").isNotNull()).join(_file_sizes(headers), "shard_file", "left")
-    calls = lines.select(
+    # Without a format, a line's sample values can't be read as genotypes.
+    calls = lines.where(F.col("format").isNotNull()).select(
         "shard_file",
         "line_no",
         F.coalesce(F.col("file_n"), F.lit(0)).alias("file_n"),

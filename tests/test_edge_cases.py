@@ -9,7 +9,7 @@ from lofspark.operators import cohort as C
 from lofspark.operators.annotations import arity_rejects, repaired_values
 from lofspark.sources.scan import filters_array, info_map
 from lofspark.sources.shards import select_shards, shard_files
-from tests.cohort import SAMPLES, headers_df, line, record, records_df
+from tests.cohort import SAMPLES, SHARD, headers_df, line, record, records_df
 
 
 def one(spark, value, expr, schema="v string"):
@@ -197,3 +197,14 @@ def test_distinct_lines_keeps_one_copy_of_repeated_rows(spark, monkeypatch):
     monkeypatch.setattr(shards, "MAX_REPEATED_KEYS", 1)
     again = sorted(tuple(r) for r in shards.distinct_lines(df, ["shard_file", "line_no", "pos"]).collect())
     assert again == sorted((r[0], r[1], r[3]) for r in base)
+
+
+def test_allele_counts_without_format_are_zero(spark):
+    from lofspark.operators.quality import info_allele_count_check
+
+    rows = [
+        line(SHARD, 20, "chr1", 100, "C", "T", "PASS", None, ["0/1"] * 5, info_extra="AC=5;AN=10"),
+        line(SHARD, 21, "chr1", 200, "C", "T", "PASS", None, ["0/1"] * 5, info_extra="AC=5;AN=10", fmt=None),
+    ]
+    found = info_allele_count_check(records_df(spark, rows), headers_df(spark, {SHARD: SAMPLES})).collect()
+    assert [(r["line_no"], r["calc_ac"], r["calc_an"]) for r in found] == [(21, "0", 0)]
