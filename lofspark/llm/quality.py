@@ -101,7 +101,12 @@ class Trees:
 
 
 def boost(rows: np.ndarray, good: np.ndarray, directions: np.ndarray, trees: int = 60, depth: int = 4, rate: float = 0.2, bins: int = 64) -> Trees:
-    """Trees fitted to the logistic loss, best histogram splits first; splits against a feature's direction aren't made."""
+    """Trees fitted to the logistic loss by histogram splits; splits against a feature's direction aren't made.
+
+    Without rows there is nothing to learn, and every document scores 0.5.
+    """
+    if not len(rows):
+        return Trees(np.zeros((1, 1), np.int64), np.full((1, 1), np.inf), np.zeros((1, 2)), 0.0)
     edges = [np.unique(np.quantile(column, np.linspace(0, 1, bins)[1:-1])) for column in rows.T]
     binned = np.stack([np.searchsorted(e, column, side="left") for e, column in zip(edges, rows.T, strict=True)], 1)
     inner, share = 2**depth - 1, np.clip(good.mean(), 1e-3, 1 - 1e-3)
