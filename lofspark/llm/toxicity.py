@@ -10,6 +10,7 @@ likeliest one scores the document, and runs of likely ones are its spans.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -22,7 +23,7 @@ from lofspark.llm.chunks import slices
 from lofspark.llm.tables import fold, read
 
 # Labelled documents that the field learns from, at most.
-TRAINING_DOCUMENTS = 8_000
+TRAINING_DOCUMENTS = 6_000
 TOXIC_SCORE = 0.7
 
 FEATURES = 1 << 20
@@ -118,7 +119,7 @@ def _marked(documents: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     return (share > usual) & (share > 0.5) & (total * surprise > np.log(max((total > 1).sum(), 1) / _MARKING_ERROR))
 
 
-def learn(texts: list[str], toxic: np.ndarray) -> Field:
+def learn(texts: Iterable[str], toxic: np.ndarray) -> Field:
     """A field fitted to labelled texts. Without texts of both labels, no token is likely to be toxic."""
     steps = np.array([[2.0, -2.0], [0.0, 0.0]])
     untrained = Field(np.zeros(FEATURES), -6.0, steps)
@@ -244,7 +245,7 @@ def fit(documents: DataFrame, labels: DataFrame) -> Field:
     # Copies would count as evidence of their own.
     rows = documents.where("text IS NOT NULL").join(chosen, "doc_id").groupBy(F.xxhash64("text")).agg(F.min(F.struct("text", "toxic")).alias("row"))
     table = rows.select("row.*").toArrow().sort_by([("text", "ascending")])
-    return learn(table["text"].to_pylist(), table["toxic"].to_numpy())
+    return learn((text.as_py() for text in table["text"]), table["toxic"].to_numpy())
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
