@@ -13,21 +13,18 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 import zlib
-from array import array
-from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 from pyspark.sql.window import Window
 
-from lofspark.llm.chunks import ChunkTable, id_lists
+from lofspark.llm.chunks import id_lists
 from lofspark.llm.tables import read, saved
 
 CAPACITY = 1024
@@ -39,11 +36,6 @@ RANK_GROUPS = 1024
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 END_OF_TEXT = "<|endoftext|>"
 
-# Characters that the split pattern treats as white space (Unicode White_Space).
-_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-# A space inside or at the end of longer white space; every other space starts a new part.
-_INNER_SPACE = re.compile(f"[{_SPACE}] (?![^{_SPACE}])")
-
 
 def _vocabulary(path: str | None) -> str:
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), encoding="ascii") as file:
@@ -51,32 +43,9 @@ def _vocabulary(path: str | None) -> str:
 
 
 @lru_cache(maxsize=1)
-def _encoder(vocabulary: str) -> Callable[[str], bytes]:
-    """A text's ids as bytes; the worker's table of words behind it outlives a task."""
+def _encoding(vocabulary: str) -> tiktoken.Encoding:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, vocabulary.splitlines())}
-    encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
-    sizes = np.zeros(len(ranks), np.int64)
-    sizes[list(ranks.values())] = list(map(len, ranks))
-
-    def encode_words(words: list[str]) -> list[bytes]:
-        """Ids of each word after a space. Words keep theirs side by side, unless white space at their ends would meet."""
-        plain = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()]
-        ids = encoding.encode_to_numpy("".join(f" {w}" for w in plain), disallowed_special=())
-        ends = np.cumsum(np.fromiter((len(w.encode()) + 1 for w in plain), np.int64, len(plain)))
-        cuts = (4 * np.searchsorted(np.cumsum(sizes[ids]), ends) + 4).tolist()
-        flat = ids.astype("<u4").tobytes()
-        known = dict(zip(plain, (flat[a:b] for a, b in zip([0, *cuts], cuts)), strict=True))
-        return [known[w] if w in known else array("i", encoding.encode_ordinary(f" {w}")).tobytes() for w in words]
-
-    table = ChunkTable(encode_words)
-
-    def encode(text: str) -> bytes:
-        if END_OF_TEXT in text or _INNER_SPACE.search(text):
-            return array("i", encoding.encode(text, allowed_special="all")).tobytes()
-        first, *words = text.split(" ")
-        return array("i", encoding.encode_ordinary(first)).tobytes() + table.joined(words)
-
-    return encode
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 PIECE = StructType().add("start", LongType()).add("length", LongType()).add("ids_crc32", LongType()).add("ids", ArrayType(IntegerType()))
@@ -96,13 +65,13 @@ def token_pieces(
     ``vocabulary_path`` names a rank file of the driver's machine, by default
     ``byte_bpe_50k.tiktoken`` in ``TOKENIZER_DIR``; tasks receive its content.
     """
-    vocabulary, end = _vocabulary(vocabulary_path), array("i", [end_id]).tobytes()
+    vocabulary, end = _vocabulary(vocabulary_path), np.array([end_id], "<i4").tobytes()
 
     @F.arrow_udf(ArrayType(PIECE))
     def pieces(texts: pa.Array) -> pa.Array:
-        encode, counts, parts, starts = _encoder(vocabulary), [0], [], []
+        encoding, counts, parts, starts = _encoding(vocabulary), [0], [], []
         for value in texts:
-            ids = encode(value.as_py() or "") + end
+            ids = encoding.encode_to_numpy(value.as_py() or "", allowed_special="all").astype("<i4").tobytes() + end
             head = (len(ids) // 4 - 1) % capacity + 1
             at = [0, *range(head, len(ids) // 4, capacity)]
             starts += at
