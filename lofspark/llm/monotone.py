@@ -43,12 +43,19 @@ class Monotone:
             return result
         high, rest = high[inside], wanted[inside] & np.uint64((1 << int(self.low_bits)) - 1)
         at, end = np.where(high > 0, self._bucket_end(np.maximum(high - 1, 0)), 0), self._bucket_end(high)
-        open_ = np.flatnonzero(at < end)
-        while len(open_):
-            bit = at[open_] * self.low_bits
-            low = (self.low[bit >> 3] >> (bit & 7).astype(np.uint64)) & np.uint64((1 << int(self.low_bits)) - 1)
-            result[inside[open_[low == rest[open_]]]] = at[open_[low == rest[open_]]]
-            open_ = open_[low < rest[open_]]
-            at[open_] += 1
-            open_ = open_[at[open_] < end[open_]]
+        stop, open_ = end.copy(), np.flatnonzero(at < end)
+        while len(open_):  # halve each bucket's run, which may be long where numbers cluster
+            middle = (at[open_] + stop[open_]) >> 1
+            smaller = self._low(middle) < rest[open_]
+            at[open_[smaller]] = middle[smaller] + 1
+            stop[open_[~smaller]] = middle[~smaller]
+            open_ = open_[at[open_] < stop[open_]]
+        within = np.flatnonzero(at < end)
+        same = within[self._low(at[within]) == rest[within]]
+        result[inside[same]] = at[same]
         return result
+
+    def _low(self, at: np.ndarray) -> np.ndarray:
+        """Low bits of the values at these positions."""
+        bit = at * self.low_bits
+        return (self.low[bit >> 3] >> (bit & 7).astype(np.uint64)) & np.uint64((1 << int(self.low_bits)) - 1)
