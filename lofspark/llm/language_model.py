@@ -30,11 +30,11 @@ from lofspark.session import checkpoint_root, hadoop_fs
 
 # No word contains a space, so this stands for the end of a text.
 END = np.uint64(xxh3_64_intdigest(b" "))
-# Pairs seen once predict nothing; what is left of their share goes to single words.
-LEAST_PAIR_COUNT, DISCOUNT = 2, 0.75
+# Taken from the count of each pair; its share goes to single words.
+DISCOUNT = 0.75
 SHARD_ROWS = 500_000
-# Probabilities are kept in steps of 1/32 of a decimal logarithm, down to 10 ** -8.
-_LEVELS_PER_LOG = 32
+# Probabilities are kept in steps of 1/24 of a decimal logarithm, down to 10 ** -10: a pair seen once after a very common word.
+_LEVELS_PER_LOG = 24
 
 _SUCCESSOR = np.uint64((1 << 32) - 1)
 
@@ -184,7 +184,7 @@ def learn(texts: DataFrame) -> Model:
     """A model of the one column of ``texts``; null texts are empty ones. Every text counts, whatever their number."""
     spark = texts.sparkSession
     counts = texts.mapInArrow(_counted, "key long, times long, pair boolean").groupBy("key", "pair").agg(F.sum("times").alias("times"))
-    counts = saved(counts.where(~F.col("pair") | (F.col("times") >= LEAST_PAIR_COUNT)), "word-counts")
+    counts = saved(counts, "word-counts")
     totals = counts.agg(F.count("*"), F.count_if(~F.col("pair")), F.coalesce(F.sum(F.when(~F.col("pair"), F.col("times"))), F.lit(0))).first()
     shard_bits = max(0, (totals[0] // SHARD_ROWS).bit_length())
 

@@ -92,6 +92,13 @@ def test_language_model_of_few_texts(spark):
     assert texts.select(language_model.log_probability(F.col("text"), nothing)["n_known"].alias("n")).distinct().collect()[0]["n"] == 0
 
 
+def test_language_model_knows_pairs_seen_once(spark):
+    model = language_model.learn(spark.createDataFrame([("one two",), ("three four",)], "text string"))
+    texts = spark.createDataFrame([("one two",), ("one four",)], "text string").coalesce(1)
+    seen, unseen = (r["s"]["score"] for r in texts.select(language_model.log_probability(F.col("text"), model).alias("s")).collect())
+    assert seen > unseen + 0.1
+
+
 def test_top_k_by_brute_force(spark, monkeypatch):
     for name, value in (("SHARD_ROWS", 60), ("QUERY_BLOCK", 7), ("LEAF_ROWS", 8)):
         monkeypatch.setattr(top_k, name, value)
