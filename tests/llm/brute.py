@@ -12,7 +12,7 @@ def words(text):
     return WORD.findall((text or "").translate(LOWER))
 
 
-def groups(rows):
+def groups(rows, percent=75):
     """(doc_id, shingles, smallest linked doc_id, kept) for each (doc_id, text)."""
     sets = []
     for _, text in rows:
@@ -28,7 +28,7 @@ def groups(rows):
     holders = defaultdict(list)
     for i, shingles in enumerate(sets):
         for j, n in Counter(j for s in shingles for j in holders[s]).items():
-            if 100 * n >= 75 * (len(shingles) + len(sets[j]) - n):
+            if 100 * n >= percent * (len(shingles) + len(sets[j]) - n):
                 root[max(find(i), find(j))] = min(find(i), find(j))
         for s in shingles:
             holders[s].append(i)
