@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lofspark.functions.arrays import bound
+
 NO_CALL = "no_call"
 HET = "het"
 HOM_ALT = "hom_alt"
@@ -68,3 +72,24 @@ def format_index(fmt: Column, key: str) -> Column:
 def subfield_int(call: Column, idx: Column) -> Column:
     """Integer subfield ``idx`` of a call; null when missing, ``.`` or not a number."""
     return F.get(F.split(call, ":", -1), idx).try_cast("int")
+
+
+def distinct_genotypes(calls: Column, n_samples: Column) -> Column:
+    """The different genotypes among a line's first ``n_samples`` calls: array of (``gt`` allele indexes, ``n`` calls).
+
+    Only the few distinct texts are parsed. Missing calls are left out.
+    """
+    texts = F.transform(F.slice(F.split(calls, "\t", -1), F.lit(1), n_samples), raw_gt)
+    counted = bound(
+        texts,
+        lambda all_texts: F.transform(
+            F.array_distinct(all_texts),
+            lambda t: F.struct(gt_alleles(t).alias("gt"), F.size(F.filter(all_texts, lambda x: x == t)).cast("long").alias("n")),
+        ),
+    )
+    return F.filter(counted, lambda g: g["gt"].isNotNull())
+
+
+def allele_total(genotypes: Column, per_call: Callable[[Column], Column]) -> Column:
+    """Sum of ``per_call`` (of a genotype's allele indexes) over all calls in ``distinct_genotypes``."""
+    return F.aggregate(genotypes, F.lit(0).cast("long"), lambda total, g: total + g["n"] * per_call(g["gt"]))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lofspark.functions.terms import CHROMOSOMES
+from lofspark.session import broadcast_if_small, checkpoint_root
 
 _NAME = r"_c([^_]+)_b([0-9]+)_v([0-9]+)\.[^_]*$"
 
@@ -184,6 +185,24 @@ def pick_used(keyed: DataFrame) -> DataFrame:
     return keyed.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def used_rows(lines: DataFrame) -> DataFrame:
+    """The used line of each variant id among ``lines``, with all columns and without moving any calls.
+
+    ``lines`` are rows of Parquet files, filtered at most. A narrow read finds the rows to leave out (repeated copies
+    of a line, and later lines of a variant) by their place in those files; they are few, so the
+    wide read drops them by a broadcast join, or by a shuffle where they are too many.
+    """
+    placed = lines.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    narrow = placed.select(
+        variant_id(F.col("chrom"), F.col("pos"), F.col("ref"), F.col("alt")).alias("variant_id"), "shard_file", "line_no", "_file", "_row"
+    )
+    first = Window.partitionBy("variant_id").orderBy("shard_file", "line_no", "_file", "_row")
+    surplus = narrow.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") > 1).select("_file", "_row")
+    checkpoint_root(lines.sparkSession)
+    surplus = broadcast_if_small(surplus.checkpoint())
+    return placed.join(surplus, ["_file", "_row"], "left_anti").drop("_file", "_row")
+
+
 def used_lines(records: DataFrame, chroms: list[str] | None = None, batch_prefix: str = "") -> DataFrame:
     """One row per used line: current file, complete, first line of each variant id.
 

@@ -401,3 +401,93 @@ def scan_variants(folder):
             None if r.id == "." else r.id, qual, filters, info,
         )
     return out
+
+
+def shortest_form(pos, ref, alt):
+    if re.fullmatch("[ACGTN]+", ref) and re.fullmatch("[ACGTN]+", alt):
+        while len(ref) > 1 and len(alt) > 1 and ref[-1] == alt[-1]:
+            ref, alt = ref[:-1], alt[:-1]
+        while len(ref) > 1 and len(alt) > 1 and ref[0] == alt[0]:
+            pos, ref, alt = pos + 1, ref[1:], alt[1:]
+    return pos, ref, alt
+
+
+def _indexes(call):
+    try:
+        return [int(a) for a in re.split(r"[/|]", call.split(":")[0])]
+    except ValueError:
+        return None
+
+
+def split_alleles(folder):
+    rec, hd = load(folder)
+    ros, names = rosters(hd), field_names(hd)
+    out = {}
+    for r in used_lines(rec).itertuples():
+        gts = [_indexes(c) for c in r.calls.split("\t")[: len(ros.get(r.shard_file, []))]]
+        gts = [g for g in gts if g is not None]
+        m = re.search(r"(?:^|;)vep=([^;]*)", r.info)
+        recs = [x.split("|") for x in REPAIR.sub(";", m.group(1)).split(",")] if m else []
+        if any(len(x) != 45 for x in recs):
+            recs = []
+        recs = [dict(zip(names[r.shard_file], x)) for x in recs]
+        for k, alt in enumerate(r.alt.split(","), 1):
+            genes = {
+                d["symbol"] for d in recs
+                if d["feature_type"] == "Transcript" and d["canonical"] == "YES" and d["allele_num"] == str(k) and d["lof"] == "HC" and d["lof_flags"] == ""
+            }
+            out[(r.variant_id, k)] = (
+                r.variant_id.split(":")[0], *shortest_form(r.pos, r.ref, alt),
+                sum(g.count(k) for g in gts), sum(map(len, gts)), sum(set(g) == {k} for g in gts), sorted(genes),
+            )
+    return out
+
+
+def autosomal_calls(folder):
+    """(ref, alt, {sample: allele indexes or None}) of used PASS lines with one alternate allele, and all autosomal samples."""
+    rec, hd = load(folder)
+    ros = rosters(hd)
+    chroms = {str(c) for c in range(1, 23)}
+    people = {s for c, names in _chrom_rosters(ros).items() if c in chroms for s in names}
+    lines = []
+    for r in used_lines(rec).itertuples():
+        if r.variant_id.split(":")[0] in chroms and r.filter == "PASS" and "," not in r.alt:
+            lines.append((r.ref, r.alt, dict(zip(ros[r.shard_file], map(_indexes, r.calls.split("\t"))))))
+    return lines, people
+
+
+def carried_outliers(folder):
+    from statistics import median
+
+    lines, people = autosomal_calls(folder)
+    n = {s: defaultdict(int) for s in people}
+    for ref, alt, calls in lines:
+        ref, alt = ref.upper(), alt.upper()
+        total = sum(a > 0 for g in calls.values() if g for a in g)
+        exchange = len(ref) == len(alt) == 1 and ref != alt and {ref, alt} <= set("ACGT")
+        for s, g in calls.items():
+            if g and max(g) > 0:
+                het = min(g) != max(g)
+                for name, hit in {
+                    "n_het": het, "n_hom_alt": not het, "n_singletons": het and total == 1,
+                    "ti": exchange and {ref, alt} in ({"A", "G"}, {"C", "T"}), "tv": exchange and {ref, alt} not in ({"A", "G"}, {"C", "T"}),
+                    "ins": len(alt) > len(ref), "del": len(alt) < len(ref),
+                }.items():
+                    n[s][name] += hit
+    ratio = lambda c, a, b: c[a] / c[b] if c[b] else None
+    measured = {
+        s: {"n_het": c["n_het"], "n_hom_alt": c["n_hom_alt"], "n_singletons": c["n_singletons"],
+            "het_hom": ratio(c, "n_het", "n_hom_alt"), "ti_tv": ratio(c, "ti", "tv"), "ins_del": ratio(c, "ins", "del")}
+        for s, c in n.items()
+    }
+    far = defaultdict(list)
+    for m in sorted(next(iter(measured.values()))):
+        values = [v[m] for v in measured.values() if v[m] is not None]
+        if not values:
+            continue
+        middle = median(values)
+        spread = median(abs(v - middle) for v in values)
+        for s, v in measured.items():
+            if spread and v[m] is not None and abs(v[m] - middle) > 4 * spread + 1e-9:
+                far[s].append(m)
+    return {s: (*v.values(), far[s]) for s, v in measured.items()}
