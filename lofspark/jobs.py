@@ -480,7 +480,7 @@ def gene_sample_counts(spark: SparkSession, d: str) -> DataFrame:
     """Output 2: dense per-gene, per-sample LoF counts, saved per chromosome."""
     records, headers = _rh(spark, d)
     root = run_dir(spark, "gene_sample_counts")
-    res = R.chromosome_run(spark, records, headers, root, exports=False)
+    res = R.chromosome_run(spark, records, headers, root, exports=False, quarantine=False)
     from lofspark.plans.stages import GENE_SAMPLE_COUNTS_SCHEMA
 
     return read_stage(

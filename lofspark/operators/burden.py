@@ -5,8 +5,8 @@ heterozygous, homozygous-alternate and missing calls are exploded and
 shuffled. With a gene's LoF site count ``n_sites`` known, a sample's
 ``defined_sites`` is ``n_sites`` minus its missing calls, and the per-gene
 summary needs only the sparse rows plus the roster size. The dense
-gene-by-sample table is produced last, from the roster and a per-sample map
-of sparse counts, so the dense rows themselves are never shuffled.
+gene-by-sample table is produced last, from the roster and each sample's
+sparse counts, so the dense rows themselves are never shuffled.
 
 A sample on the chromosome roster with no call on a line (its file's roster
 lacks it, or the line has fewer calls) counts as a missing call. Only such
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lofspark.functions import genotype as G
+from lofspark.functions.arrays import filled
 from lofspark.session import broadcast_if_small
 from lofspark.sources.catalog import ShardCatalog, attach_sample_ids
 from lofspark.sources.headers import file_roster_long, sample_roster
@@ -26,9 +27,6 @@ from lofspark.sources.scan import explode_calls
 
 LINE_COLS = ["chrom", "shard_file", "line_no", "variant_id", "symbols"]
 
-# Gene lists above this size join by shuffle instead of broadcast.
-MAX_BROADCAST_GENES = 1_000_000
-
 
 def _symbols(lines: DataFrame) -> DataFrame:
     return lines.withColumn("symbols", F.transform("genes", lambda g: g["gene_symbol"]))
@@ -146,26 +144,29 @@ def sparse_gene_counts(
 def dense_gene_sample_counts(sparse: DataFrame, sites: DataFrame, roster: DataFrame) -> DataFrame:
     """Every (chrom, gene_symbol, sample_id) of the roster: num_hom_alt, num_het, defined_sites.
 
-    Sparse counts are folded into one map per sample (bounded by the number of
-    genes), joined to the roster, then each roster row fans out over the
-    chromosome's genes from a size-checked broadcast; the dense rows are made
-    after the last shuffle.
+    A chromosome's genes are one row in order, bounded by its number of genes. Each roster row fills the
+    gaps between its own sparse counts in that order, so the dense rows are made after the last shuffle and
+    no cell is searched for.
     """
-    per_sample = sparse.groupBy("chrom", "sample_id").agg(
-        F.map_from_entries(
-            F.collect_list(F.struct("gene_symbol", F.struct("hom", "het", "nocall")))
-        ).alias("m")
+    ordered = sites.groupBy("chrom").agg(F.array_sort(F.collect_list(F.struct("gene_symbol", "n_sites"))).alias("genes"))
+    numbered = ordered.select("chrom", F.posexplode("genes").alias("at", "gene")).select("chrom", "at", "gene.gene_symbol")
+    counts = F.struct("hom", "het", "nocall")
+    per_sample = (
+        sparse.join(numbered, ["chrom", "gene_symbol"])
+        .groupBy("chrom", "sample_id")
+        .agg(F.collect_list(F.struct("at", counts.alias("value"))).alias("entries"))
     )
     samples = roster.select("chrom", "sample_id").distinct().join(per_sample, ["chrom", "sample_id"], "left")
-    dense = samples.join(broadcast_if_small(sites, MAX_BROADCAST_GENES), "chrom")
-    cell = F.element_at(F.col("m"), F.col("gene_symbol"))
+    nothing = F.struct(*[F.lit(0).cast("long").alias(c) for c in ("hom", "het", "nocall")])
+    cells = filled(F.col("entries"), F.size("genes"), nothing)
+    dense = samples.join(F.broadcast(ordered), "chrom").select("chrom", "sample_id", F.inline(F.arrays_zip("genes", cells.alias("counts"))))
     return dense.select(
         "chrom",
-        "gene_symbol",
+        "genes.gene_symbol",
         "sample_id",
-        F.coalesce(cell["hom"], F.lit(0)).cast("long").alias("num_hom_alt"),
-        F.coalesce(cell["het"], F.lit(0)).cast("long").alias("num_het"),
-        (F.col("n_sites") - F.coalesce(cell["nocall"], F.lit(0))).cast("long").alias("defined_sites"),
+        F.col("counts.hom").alias("num_hom_alt"),
+        F.col("counts.het").alias("num_het"),
+        (F.col("genes.n_sites") - F.col("counts.nocall")).alias("defined_sites"),
     )
 
 

@@ -9,6 +9,7 @@ chromosomes, and the stages after them, that are missing.
 Layout under a run folder::
 
     lof_variants/chrom=<c>/           LoF lines with kept gene records and packed calls
+    gene_carriers/chrom=<c>/          sparse counts that all further outputs are made from
     gene_sample_counts/chrom=<c>/     dense gene x sample counts (output 2)
     rejected_lines/chrom=<c>/         lines whose annotation records have a wrong width
     summary_tsv/chrom=<c>/            per-gene summary export (output 3)
@@ -18,12 +19,16 @@ Layout under a run folder::
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lofspark.functions import genotype as G
+from lofspark.functions.arrays import filled
 from lofspark.operators import burden as B
 from lofspark.operators.annotations import arity_rejects, check_arity_strict
 from lofspark.operators.cohort import restrict_to, sample_size_report, shared_samples, shared_samples_by_id
@@ -32,19 +37,21 @@ from lofspark.operators.lof import LofOptions, apply_deferred_filters, lof_lines
 from lofspark.plans.exports import export_matrix_tsv, export_summary_tsv
 from lofspark.plans.refresh import decide
 from lofspark.plans.stages import (
+    GENE_CARRIERS_SCHEMA,
     GENE_SAMPLE_COUNTS_SCHEMA,
     LOF_LINES_SCHEMA,
+    mark_complete,
     read_stage,
     stage_build,
     stage_complete,
     write_stage,
 )
-from lofspark.session import write_text_file
+from lofspark.session import read_text_file, write_text_file
 from lofspark.sources.catalog import ShardCatalog, select_current
 from lofspark.sources.headers import ordered_chroms, sample_roster
 from lofspark.sources.shards import shard_chrom
 
-SHARED_DIGEST = "_SHARED_SAMPLES"
+MADE_FROM = "_MADE_FROM"
 
 
 @dataclass
@@ -61,6 +68,7 @@ def run_paths(root: str) -> dict[str, str]:
     r = root.rstrip("/")
     return {
         "lof_variants": f"{r}/lof_variants",
+        "gene_carriers": f"{r}/gene_carriers",
         "gene_sample_counts": f"{r}/gene_sample_counts",
         "rejected_lines": f"{r}/rejected_lines",
         "summary_tsv": f"{r}/summary_tsv",
@@ -111,12 +119,13 @@ def chromosome_run(
     rebuild: str = "none",
     exports: bool = True,
     strict: bool = False,
+    quarantine: bool = True,
 ) -> RunResult:
     """Per-chromosome outputs for every wanted chromosome with shards.
 
     Builds (or reuses) the LoF stage, the gene-sample count stage and the
     two exports; returns the per-gene summaries of the run's chromosomes.
-    Lines with malformed annotation records are set aside beside the LoF stage,
+    Lines with malformed annotation records are set aside beside the LoF stage (with ``quarantine``),
     or stop the run if it is ``strict``. An export records which build of the
     counts it shows, so it is written again once they have changed, also if the
     run that changed them skipped exports.
@@ -129,7 +138,7 @@ def chromosome_run(
     for c in todo:
         flags[c] = [
             stage_complete(spark, paths["lof_variants"], c, opts),
-            stage_complete(spark, paths["gene_sample_counts"], c, opts),
+            all(stage_complete(spark, paths[s], c, opts) for s in ("gene_carriers", "gene_sample_counts")),
             *(stage_complete(spark, paths[e], c, _export_options(spark, root, c, opts)) for e in ("summary_tsv", "genotypes_tsv")),
         ]
     built = decide(flags, rebuild)
@@ -138,25 +147,21 @@ def chromosome_run(
 
     lof_build = [c for c in todo if built[c][0]]
     if lof_build:
-        if options.validate:
+        if options.validate and (quarantine or strict):
             reject_stage(spark, records, root, lof_build, options, catalog, strict)
         stage = lof_lines(records, headers, options, chroms=lof_build, catalog=catalog)
         write_stage(spark, stage, paths["lof_variants"], lof_build, opts)
 
-    lines = lof_stage(spark, root, todo, options)
     roster = sample_roster(headers)
     counts_build = [c for c in todo if built[c][1]]
-    sparse = sites = None
     if counts_build:
-        sel = lines.where(F.col("chrom").isin(counts_build))
+        lines = lof_stage(spark, root, counts_build, options)
         r = roster.where(F.col("chrom").isin(counts_build))
-        sparse = B.sparse_gene_counts(sel, headers, r, catalog)
-        sites = B.gene_sites(sel)
-        dense = B.dense_gene_sample_counts(sparse, sites, r)
-        write_stage(spark, dense, paths["gene_sample_counts"], counts_build, opts)
+        write_stage(spark, B.sparse_gene_counts(lines, headers, r, catalog), paths["gene_carriers"], counts_build, opts)
+        write_stage(spark, B.dense_gene_sample_counts(*sparse_stage(spark, root, counts_build, options), r), paths["gene_sample_counts"], counts_build, opts)
 
-    counts = read_stage(spark, paths["gene_sample_counts"], GENE_SAMPLE_COUNTS_SCHEMA, todo, opts)
-    summary = B.with_expectation(B.carrier_counts(counts))
+    sparse, sites = sparse_stage(spark, root, todo, options)
+    summary = B.with_expectation(B.carrier_counts_sparse(sparse, sites, roster))
 
     if exports:
         summary_chroms = [c for c in todo if built[c][2]]
@@ -169,19 +174,26 @@ def chromosome_run(
             jobs.append(lambda: export_summary_tsv(spark, part, paths["summary_tsv"], per_chrom=True, options=recorded))
         if matrix_chroms:
             wide = {c: made_with[c] for c in matrix_chroms}
-            jobs.append(lambda: _export_matrix(spark, counts, roster, paths["genotypes_tsv"], wide))
+            jobs.append(lambda: _export_matrix(spark, sparse, sites, roster, paths["genotypes_tsv"], wide))
         _run_all(jobs)
     return RunResult(summary=summary, root=root, chroms=todo, built=built)
 
 
-def _export_matrix(spark: SparkSession, counts: DataFrame, roster: DataFrame, path: str, options: dict[str, dict]) -> None:
-    chroms = list(options)
-    cc = counts.where(F.col("chrom").isin(chroms))
-    genes = cc.select("chrom", "gene_symbol").distinct()
-    carriers = B.gene_lof_genotype(cc.where((F.col("num_het") > 0) | (F.col("num_hom_alt") > 0)))
-    export_matrix_tsv(
-        spark, genes, carriers, roster.where(F.col("chrom").isin(chroms)), path, per_chrom=True, options=options
-    )
+def sparse_stage(spark: SparkSession, root: str, chroms: list[str], options: LofOptions) -> tuple[DataFrame, DataFrame]:
+    """Saved sparse counts of ``chroms``, and the number of LoF sites of each of their genes."""
+    sparse = read_stage(spark, run_paths(root)["gene_carriers"], GENE_CARRIERS_SCHEMA, chroms, options.as_dict())
+    return sparse, B.gene_sites(lof_stage(spark, root, chroms, options))
+
+
+def _carrier_cells(sparse: DataFrame) -> DataFrame:
+    """Non-zero cells of the 0/1/2 matrix."""
+    carriers = sparse.where((F.col("het") > 0) | (F.col("hom") > 0))
+    return carriers.select("chrom", "gene_symbol", "sample_id", B.gt_lof(F.col("hom"), F.col("het")).alias("GT_LOF"))
+
+
+def _export_matrix(spark: SparkSession, sparse: DataFrame, sites: DataFrame, roster: DataFrame, path: str, options: dict[str, dict]) -> None:
+    genes, carriers, samples = (t.where(F.col("chrom").isin(list(options))) for t in (sites.select("chrom", "gene_symbol"), _carrier_cells(sparse), roster))
+    export_matrix_tsv(spark, genes, carriers, samples, path, per_chrom=True, options=options)
 
 
 def _run_all(jobs: list) -> None:
@@ -213,26 +225,52 @@ def genome_merge(
 ) -> GenomeResult:
     """Genome-wide outputs from saved per-chromosome stages, on shared samples only.
 
-    Counts of all chromosomes are restricted to the shared samples (a
-    broadcast semi-join after a size check) and appended without
-    regrouping, so a symbol on two chromosomes keeps two rows; the summary
-    is recomputed after the restriction.
+    Everything comes from the sparse counts and the LoF lines of each chromosome; a symbol on
+    two chromosomes keeps two rows, and the summary is computed after the restriction.
+
+    Each output records what it was made from. A merge that stopped halfway is completed by calling this again: what
+    is whole and still up to date stays, partial and outdated outputs are replaced. So a rebuilt
+    chromosome costs the genome-wide counts of that chromosome only, unless it changes the shared samples.
     """
-    paths = run_paths(root)
-    opts = options.as_dict()
-    out = paths["allchr"]
-    shared = shared_positions(spark, headers, f"{out}/shared_samples", by_id)
-    sample_size_report(headers).write.mode("errorifexists").parquet(f"{out}/sample_size_report")
-    counts = read_stage(spark, paths["gene_sample_counts"], GENE_SAMPLE_COUNTS_SCHEMA, chroms, opts)
-    write_stage(spark, restrict_to(counts, shared), f"{out}/gene_sample_counts", chroms, merged_options(options, by_id))
-    write_text_file(spark, f"{out}/gene_sample_counts/{SHARED_DIGEST}", shared_digest(shared))
-    merged = read_stage(spark, f"{out}/gene_sample_counts", GENE_SAMPLE_COUNTS_SCHEMA, chroms, None)
+    paths, out = run_paths(root), run_paths(root)["allchr"]
+    builds = {c: stage_build(spark, paths["gene_carriers"], c) for c in chroms}
+    wanted = shared_samples_by_id(headers) if by_id else shared_samples(headers)
+    samples = {**merged_options(options, by_id), "shared": shared_digest(wanted)}
+    made_from = json.dumps({**samples, "builds": builds}, sort_keys=True)
+
+    _write_once(spark, f"{out}/shared_samples", json.dumps(samples, sort_keys=True), with_positions(wanted, "sample_idx", "col").write.mode("overwrite").parquet)
+    shared = spark.read.schema("sample_idx int, sample_id string, col int").parquet(f"{out}/shared_samples")
+    sizes = lambda path: sample_size_report(headers).write.mode("overwrite").parquet(path)
+    _write_once(spark, f"{out}/sample_size_report", made_from, sizes)
     if write_variants:
-        lines = lof_stage(spark, root, chroms, options)
-        union_lof_variants(lines, headers, shared).write.mode("errorifexists").parquet(f"{out}/lof_variants")
+        variants = lambda path: union_lof_variants(lof_stage(spark, root, chroms, options), headers, shared).write.mode("overwrite").parquet(path)
+        _write_once(spark, f"{out}/lof_variants", made_from, variants)
+
+    sparse, sites = sparse_stage(spark, root, chroms, options)
+    sparse, roster = restrict_to(sparse, shared), restrict_to(sample_roster(headers).where(F.col("chrom").isin(chroms)), shared)
+    recorded = {c: {**samples, "build": builds[c]} for c in chroms}
+    outdated = [c for c in chroms if not stage_complete(spark, f"{out}/gene_sample_counts", c, recorded[c])]
+    if outdated:
+        saved = read_stage(spark, paths["gene_sample_counts"], GENE_SAMPLE_COUNTS_SCHEMA, outdated, options.as_dict())
+        write_stage(spark, restrict_to(saved, shared), f"{out}/gene_sample_counts", outdated, {"unfinished": True})
+        for c in outdated:
+            mark_complete(spark, f"{out}/gene_sample_counts", c, recorded[c])
+    merged = read_stage(spark, f"{out}/gene_sample_counts", GENE_SAMPLE_COUNTS_SCHEMA, chroms, None)
+
+    summary = B.with_expectation(B.carrier_counts_sparse(sparse, sites, roster))
     if exports:
-        genome_exports(spark, merged, shared, out)
-    return GenomeResult(summary=B.with_expectation(B.carrier_counts(merged)), counts=merged, shared=shared, root=root)
+        table = lambda path: export_summary_tsv(spark, summary, path, mode="overwrite")
+        matrix = lambda path: export_matrix_tsv(spark, sites.select("chrom", "gene_symbol"), _carrier_cells(sparse), shared, path, mode="overwrite")
+        _write_once(spark, f"{out}/summary_tsv", made_from, table)
+        _write_once(spark, f"{out}/genotypes_tsv", made_from, matrix)
+    return GenomeResult(summary=summary, counts=merged, shared=shared, root=root)
+
+
+def _write_once(spark: SparkSession, path: str, made_from: str, write: Callable[[str], None]) -> None:
+    """Write an output and record what it was made from, unless it is whole and was made from just that."""
+    if read_text_file(spark, f"{path}/{MADE_FROM}") != made_from:
+        write(path)
+        write_text_file(spark, f"{path}/{MADE_FROM}", made_from)
 
 
 def merged_options(options: LofOptions, by_id: bool = False) -> dict:
@@ -246,19 +284,6 @@ def shared_digest(shared: DataFrame) -> str:
     return f"{row['n']}:{row['total']}"
 
 
-def genome_exports(spark: SparkSession, merged: DataFrame, shared: DataFrame, out: str, mode: str = "errorifexists") -> None:
-    """Write the genome-wide summary and 0/1/2 matrix of counts on shared samples."""
-    summary = B.with_expectation(B.carrier_counts(merged))
-    genes = merged.select("chrom", "gene_symbol").distinct()
-    carriers = B.gene_lof_genotype(merged.where((F.col("num_het") > 0) | (F.col("num_hom_alt") > 0)))
-    _run_all(
-        [
-            lambda: export_summary_tsv(spark, summary, f"{out}/summary_tsv", mode=mode),
-            lambda: export_matrix_tsv(spark, genes, carriers, shared, f"{out}/genotypes_tsv", mode=mode),
-        ]
-    )
-
-
 def shared_positions(spark: SparkSession, headers: DataFrame, path: str, by_id: bool = False) -> DataFrame:
     """Shared samples with their dense column position, written once and read back.
 
@@ -275,8 +300,8 @@ def union_lof_variants(lines: DataFrame, headers: DataFrame, shared: DataFrame)
 
     ``calls`` is the class of each shared sample's call on the row's line, in
     shared-sample order; samples absent from the sparse calls are reference,
-    and samples without a call on the line are ``no_call``. Built from the
-    sparse calls grouped per line (bounded by the line's non-reference calls).
+    and samples without a call on the line are ``no_call``. The gaps between a
+    line's sparse calls are filled in one pass.
     """
     if "col" in shared.columns:
         cols = shared.select("sample_id", "sample_idx", "col")
@@ -284,16 +309,9 @@ def union_lof_variants(lines: DataFrame, headers: DataFrame, shared: DataFrame)
         cols = with_positions(shared.select("sample_id", "sample_idx"), "sample_idx", "col")
     rows = B.line_class_rows(lines, headers).join(cols.select("sample_id", "col"), "sample_id")
     per_line = rows.groupBy("shard_file", "line_no").agg(
-        F.map_from_entries(F.collect_list(F.struct("col", "cls"))).alias("m")
+        F.collect_list(F.struct(F.col("col").alias("at"), F.col("cls").alias("value"))).alias("entries")
     )
-    n = cols.count()
-    if n == 0:
-        calls = F.array().cast("array<string>")
-    else:
-        calls = F.transform(
-            F.sequence(F.lit(0), F.lit(n - 1)),
-            lambda i: F.coalesce(F.element_at(F.col("m"), i), F.lit("ref")),
-        )
+    calls = filled(F.col("entries"), F.lit(cols.count()), F.lit(G.REF))
     rows = lof_variant_rows(lines)
     return rows.join(per_line, ["shard_file", "line_no"], "left").select(*rows.columns, calls.alias("calls"))
 

@@ -63,6 +63,18 @@ LOF_LINES_SCHEMA = StructType(
     ]
 )
 
+# Sparse count stage: people with an alternate or missing call in a gene. Everybody else is called and carries nothing.
+GENE_CARRIERS_SCHEMA = StructType(
+    [
+        StructField("gene_symbol", StringType()),
+        StructField("sample_id", StringType()),
+        StructField("hom", LongType()),
+        StructField("het", LongType()),
+        StructField("nocall", LongType()),
+        StructField("chrom", StringType()),
+    ]
+)
+
 GENE_SAMPLE_COUNTS_SCHEMA = StructType(
     [
         StructField("gene_symbol", StringType()),

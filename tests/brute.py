@@ -491,3 +491,43 @@ def carried_outliers(folder):
             if spread and v[m] is not None and abs(v[m] - middle) > 4 * spread + 1e-9:
                 far[s].append(m)
     return {s: (*v.values(), far[s]) for s, v in measured.items()}
+
+
+def kinship(folder, min_phi=0.0884):
+    """({(sample_a, sample_b): (n_sites, phi)} of related people, {sample: called sites}) over common autosomal sites."""
+    import numpy as np
+
+    lines, people = autosomal_calls(folder)
+    people, rows = sorted(people), []
+    for _, _, calls in lines:
+        g = [sum(a > 0 for a in calls[s]) if calls.get(s) and len(calls[s]) == 2 else -1 for s in people]
+        alternate, alleles = sum(x for x in g if x > 0), 2 * sum(x >= 0 for x in g)
+        if alleles and alleles <= 100 * alternate <= 99 * alleles:
+            rows.append(g)
+    g = np.array(rows).reshape(-1, len(people))
+    found = {}
+    for i, a in enumerate(people):
+        for j in range(i + 1, len(people)):
+            x, y = g[:, i], g[:, j]
+            both = (x >= 0) & (y >= 0)
+            least = min((x[both] == 1).sum(), (y[both] == 1).sum())
+            if least:
+                phi = 0.5 - int(((x - y)[both] ** 2).sum()) / (4 * int(least))
+                if phi >= min_phi:
+                    found[(a, people[j])] = (int(both.sum()), phi)
+    return found, {s: int((g[:, i] >= 0).sum()) for i, s in enumerate(people)}
+
+
+def regression(x, y):
+    """(n, carriers, mean of carriers, mean of others, slope, standard error, t) by the textbook formulas."""
+    import math
+
+    n, mean = len(x), lambda v: math.fsum(v) / len(v) if v else None
+    head = (n, sum(a > 0 for a in x), mean([b for a, b in zip(x, y) if a > 0]), mean([b for a, b in zip(x, y) if a == 0]))
+    if n < 3 or len(set(x)) == 1:
+        return (*head, None, None, None)
+    mx, my = mean(x), mean(y)
+    var = math.fsum((a - mx) ** 2 for a in x)
+    beta = math.fsum((a - mx) * (b - my) for a, b in zip(x, y)) / var
+    se = math.sqrt(math.fsum((b - my - beta * (a - mx)) ** 2 for a, b in zip(x, y)) / (n - 2) / var)
+    return (*head, beta, se, beta / se if se else None)

@@ -62,7 +62,7 @@ def test_listing_of_a_finished_run_says_reuse(spark):
     root = run_dir(spark, "listed")
     R.chromosome_run(spark, *_tables(spark), root)
     listing = spark.createDataFrame([(p,) for p in _paths(root)], "path string")
-    plan = refresh_plan(spark, listing, root.removeprefix("file:"), wanted=["1", "2", "10", "X"])
+    plan = refresh_plan(spark, listing, root.removeprefix("file:"), wanted=["1", "2", "10", "X"], folders=True)
     assert {(r["chrom"], r["action"]) for r in plan.collect()} == {("1", "reuse"), ("2", "reuse"), ("10", "reuse"), ("X", "build")}
 
 
@@ -96,6 +96,42 @@ def test_genome_exports_start_with_the_header_and_keep_chromosome_order(spark):
     assert sorted((r["chrom"], r["n_samples"], r["n_after"]) for r in sizes) == [("1", 5, 5), ("10", 5, 5), ("2", 5, 5)]
 
 
+def test_exports_stay_in_order_when_sorting_spills(spark):
+    root = run_dir(spark, "spilled")
+    genes = [f"G{i:03}" for i in range(300)]
+    rows = [_line(s, c, g, line_no=20 + i) for i, g in enumerate(reversed(genes)) for s, c in ((ONE, "chr1"), (TWO, "chr2"))]
+    headers = headers_df(spark, dict.fromkeys((ONE, TWO), SAMPLES))
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    # A local session's tasks read this setting from the driver's own environment.
+    conf, spill = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().conf(), "spark.shuffle.spill.numElementsForceSpillThreshold"
+    conf.set(spill, "20")
+    try:
+        R.chromosome_run(spark, records_df(spark, rows), headers, root)
+    finally:
+        conf.remove(spill)
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    for export in ("summary_tsv", "genotypes_tsv"):
+        for chrom in "12":
+            lines, _ = _text(f"{root}/{export}/chrom={chrom}")
+            assert [text.split("\t")[1] for text in lines] == ["gene_symbol", *genes]
+
+
+def test_stopped_merge_completes_on_the_second_attempt(spark, monkeypatch):
+    root = run_dir(spark, "stopped")
+    records, headers = _tables(spark)
+    run = R.chromosome_run(spark, records, headers, root, exports=False)
+    with monkeypatch.context() as m:
+        m.setattr(R, "export_matrix_tsv", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            R.genome_merge(spark, headers, root, run.chroms)
+    done = {p: os.stat(p).st_mtime_ns for p in _paths(f"{root}/allchr")}
+    for _ in range(2):
+        R.genome_merge(spark, headers, root, run.chroms)
+        assert {p: os.stat(p).st_mtime_ns for p in done} == done
+        assert len(_text(f"{root}/allchr/genotypes_tsv")[0]) == 4
+        assert spark.read.parquet(f"{root}/allchr/gene_sample_counts").count() == 15
+
+
 def test_upsert_replaces_one_chromosome_and_recomputes_the_rest(spark):
     root = run_dir(spark, "upsert")
     records, headers = _tables(spark)
@@ -111,4 +147,6 @@ def test_upsert_replaces_one_chromosome_and_recomputes_the_rest(spark):
     assert {p: os.stat(p).st_mtime_ns for p in others} == others
     summary = {r["gene_symbol"]: r["obs_hom_lof"] for r in read_summary_tsv(spark, f"{root}/allchr/summary_tsv").collect()}
     assert summary == {"GA": 1, "GB": 0, "GC": 1}
+    variants = spark.read.parquet(f"{root}/allchr/lof_variants").where("array_contains(calls, 'hom_alt')")
+    assert {r["gene_symbol"] for r in variants.collect()} == {"GA", "GC"}
     assert set(GENE_SAMPLE_COUNTS_SCHEMA.names) >= set(table.columns)
