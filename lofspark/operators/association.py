@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lofspark.operators.burden import gt_lof
+from lofspark.operators.burden import gene_sites, gt_lof, sparse_gene_counts
+from lofspark.operators.lof import materialized_lof_lines
+from lofspark.sources import tables as T
 
 # Residuals below this share of the trait's own variation are rounding, not variation.
 _ROUNDING = 1e-13
@@ -61,3 +63,10 @@ def burden_association(sparse: DataFrame, sites: DataFrame, trait: DataFrame) ->
         "se",
         F.try_divide(F.col("beta"), F.col("se")).alias("t"),
     )
+
+
+def lof_burden_association(spark: SparkSession, folder: str, trait: DataFrame) -> DataFrame:
+    """``burden_association`` of every gene with LoF variants in a delivery, for people with a ``trait``."""
+    records, headers = T.vcf_records(spark, folder), T.vcf_headers(spark, folder)
+    lines = materialized_lof_lines(records, headers)
+    return burden_association(sparse_gene_counts(lines, headers), gene_sites(lines), trait)

@@ -6,24 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lofspark.functions import genotype as G
+from lofspark.operators.burden import sparse_line_calls
 from lofspark.operators.lof import materialized_lof_lines
 from lofspark.sources import tables as T
 from lofspark.sources.catalog import ShardCatalog, attach_sample_ids
 from lofspark.sources.scan import explode_calls
 
 
+def _with_sites(lines: DataFrame) -> DataFrame:
+    """LoF lines with ``sites``: each gene they hit and its coding site, which is the variant itself where none is given."""
+    site = F.transform(
+        "genes", lambda g: F.struct(g["gene_symbol"].alias("gene_symbol"), F.coalesce(g["variant_site"], F.col("variant_id")).alias("site"))
+    )
+    return lines.withColumn("sites", site)
+
+
+def het_sites(lines: DataFrame, headers: DataFrame, catalog: ShardCatalog) -> DataFrame:
+    """Per gene and person with a heterozygous LoF call: the coding sites of such calls, and whether one has no reference allele."""
+    calls = sparse_line_calls(_with_sites(lines), ["chrom", "shard_file", "sites"]).where(F.col("cls") == G.HET)
+    named = attach_sample_ids(calls, headers, catalog).select("chrom", "sample_id", "raw_gt", F.inline("sites"))
+    return named.groupBy("chrom", "gene_symbol", "sample_id").agg(
+        F.countDistinct("site").alias("het_sites"), F.bool_or(F.array_min(G.gt_alleles(F.col("raw_gt"))) > 0).alias("no_reference")
+    )
+
+
 def phased_het_calls(lines: DataFrame, headers: DataFrame, catalog: ShardCatalog) -> DataFrame:
     """Phased heterozygous calls of LoF lines by gene and coding site.
 
     ``phase_set`` is the call's PS value, blank where it has none; ``left`` and
-    ``right`` say on which side of ``|`` an alternate allele stands. A gene
-    record without a coding site is its variant's own site.
+    ``right`` say on which side of ``|`` an alternate allele stands.
     """
-    site = F.transform(
-        "genes", lambda g: F.struct(g["gene_symbol"].alias("gene_symbol"), F.coalesce(g["variant_site"], F.col("variant_id")).alias("site"))
-    )
     keep = ["chrom", "shard_file", "line_no", "sites", "ps_index"]
-    calls = explode_calls(lines.withColumn("sites", site).withColumn("ps_index", G.format_index(F.col("format"), "PS")), keep)
+    calls = explode_calls(_with_sites(lines).withColumn("ps_index", G.format_index(F.col("format"), "PS")), keep)
     calls = calls.where(F.col("call").contains("|") & ~G.is_plain_ref(G.raw_gt(F.col("call"))))
     called = calls.withColumn("gt_text", G.raw_gt(F.col("call"))).withColumn("gt", G.gt_alleles(F.col("gt_text")))
     het = called.where(F.col("gt_text").contains("|") & (G.call_class(F.col("gt")) == G.HET))
@@ -62,7 +76,7 @@ def carrier_pairs(calls: DataFrame) -> DataFrame:
 
 def lof_carrier_pairs_by_gene(spark: SparkSession, folder: str) -> DataFrame:
     """Compound heterozygotes and same-copy pairs among people with several phased LoF calls in a gene."""
-    records, headers = (spark.read.schema(s).parquet(T.table_path(folder, n)) for n, s in (("phased_records", T.VCF_RECORDS_SCHEMA), ("phased_headers", T.VCF_HEADERS_SCHEMA)))
+    records, headers = T.phased_tables(spark, folder)
     catalog = ShardCatalog.build(records, headers)
     lines = materialized_lof_lines(records, headers, catalog=catalog)
     return carrier_pairs(phased_het_calls(lines, headers, catalog))

@@ -101,3 +101,9 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def output_listing(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "output_listing")
+
+
+def phased_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Lines and headers of the separate delivery of phased calls."""
+    records = spark.read.schema(VCF_RECORDS_SCHEMA).parquet(table_path(folder, "phased_records"))
+    return records, spark.read.schema(VCF_HEADERS_SCHEMA).parquet(table_path(folder, "phased_headers"))

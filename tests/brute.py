@@ -19,9 +19,9 @@ REPAIR = re.compile(",(?=(?:" + "|".join(re.escape(t) for t in REPAIR_PREFIXES +
 RANK = {t: i for i, t in enumerate(CONSEQUENCE_ORDER)}
 
 
-def load(folder):
-    rec = pd.read_parquet(os.path.join(folder, "vcf_records.parquet")).drop_duplicates(["shard_file", "line_no"])
-    hd = pd.read_parquet(os.path.join(folder, "vcf_headers.parquet"))
+def load(folder, kind="vcf"):
+    rec = pd.read_parquet(os.path.join(folder, f"{kind}_records.parquet")).drop_duplicates(["shard_file", "line_no"])
+    hd = pd.read_parquet(os.path.join(folder, f"{kind}_headers.parquet"))
     return rec, hd
 
 
@@ -67,8 +67,8 @@ def _pp(rec):
     return {"probably_damaging": 0, "possibly_damaging": 1, "benign": 2}.get(label, 3)
 
 
-def lof_rows(folder):
-    rec, hd = load(folder)
+def lof_rows(folder, kind="vcf"):
+    rec, hd = load(folder, kind)
     names = field_names(hd)
     out = []
     for r in used_lines(rec).itertuples():
@@ -98,7 +98,7 @@ def lof_rows(folder):
                     dict(
                         variant_id=r.variant_id, gene_symbol=g, chrom=r.variant_id.split(":")[0], pos=r.pos,
                         transcript_id=d["feature"], most_severe_consequence=d["msc"], hgvsc=d["hgvsc"],
-                        shard_file=r.shard_file, line_no=r.line_no, calls=r.calls,
+                        shard_file=r.shard_file, line_no=r.line_no, calls=r.calls, format=r.format,
                     )
                 )
     return out
@@ -292,12 +292,12 @@ def shared_positional(hd):
     return [s for k, s in enumerate(ref) if all(k < len(croster[c]) and croster[c][k] == s for c in chroms)]
 
 
-def genome_outputs(folder):
-    """(per-person burden, genome-wide gene summary) on positionally shared samples."""
+def genome_outputs(folder, people=None):
+    """(per-person burden, genome-wide gene summary) on positionally shared samples, or on ``people``."""
     import math
 
     _, hd = load(folder)
-    shared = shared_positional(hd)
+    shared = shared_positional(hd) if people is None else people
     counts = gene_sample_counts(folder)
     burden = {s: [0, 0, 0, 0] for s in shared}
     genes = defaultdict(lambda: [0, 0, 0, 0])
@@ -531,3 +531,48 @@ def regression(x, y):
     beta = math.fsum((a - mx) * (b - my) for a, b in zip(x, y)) / var
     se = math.sqrt(math.fsum((b - my - beta * (a - mx)) ** 2 for a, b in zip(x, y)) / (n - 2) / var)
     return (*head, beta, se, beta / se if se else None)
+
+
+def biallelic(folder):
+    """Per (chrom, gene): defined, homozygous, compound, phase unknown, p, expected, ratio; and the people with both copies hit."""
+    import math
+    from itertools import combinations
+
+    _, hd = load(folder, "phased")
+    ros = rosters(hd)
+    croster, genes = _chrom_rosters(ros), defaultdict(list)
+    for row in lof_rows(folder, "phased"):
+        genes[(row["chrom"], row["gene_symbol"])].append(row)
+    out, both = {}, set()
+    for (chrom, gene), rows in genes.items():
+        n = defaultdict(int)
+        for s in croster[chrom]:
+            cells = []
+            for row in rows:
+                names = ros[row["shard_file"]]
+                call = row["calls"].split("\t")[names.index(s)] if s in names else "."
+                keys = row["format"].split(":")
+                parts = call.split(":")
+                ps = parts[keys.index("PS")] if "PS" in keys and keys.index("PS") < len(parts) else "."
+                site = row["hgvsc"].split(":", 1)[1] if ":" in row["hgvsc"] else row["variant_id"]
+                cells.append((call_class(call), parts[0], ps, site))
+            het = [c for c in cells if c[0] == "het"]
+            known, trans = set(), False
+            for (_, g, p, a), (_, h, q, b) in combinations(het, 2):
+                if a != b and "|" in g and "|" in h and p == q:
+                    known.add(frozenset((a, b)))
+                    (gl, gr), (hl, hr) = ([x != "0" for x in t.split("|")] for t in (g, h))
+                    trans |= (gl and hr) or (gr and hl)
+            sites = len({c[3] for c in het})
+            classes = {c[0] for c in cells}
+            n["defined"] += classes != {"no_call"}
+            n["none"] += classes != {"no_call"} and not classes & {"het", "hom_alt"}
+            compound = trans or any("0" not in re.split("[/|]", c[1]) for c in het)
+            name = "hom" if "hom_alt" in classes else "compound" if compound else "unknown" if len(known) < sites * (sites - 1) // 2 else "rest"
+            n[name] += 1
+            if name in ("hom", "compound"):
+                both.add((chrom, gene, s))
+        p = 1 - math.sqrt(n["none"] / n["defined"]) if n["defined"] else None
+        expected = n["defined"] * p * p if p is not None else None
+        out[(chrom, gene)] = (n["defined"], n["hom"], n["compound"], n["unknown"], p, expected, (n["hom"] + n["compound"]) / expected if expected else None)
+    return out, both
