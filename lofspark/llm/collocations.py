@@ -5,9 +5,9 @@ one to three places. Only these longest windows are counted. Windows that begin
 of what they share, so a rollup over the window's columns gives the counts of all shorter phrases.
 
 Windows are padded where a piece of text ends, and also where no frequent phrase can go on: a first pass
-counts neighbouring words in a fixed number of buckets, and a pair whose bucket stays below the least count is
-in no phrase that is asked for. The buckets never hide a frequent phrase. Where a corpus outgrows them, fewer windows
-are cut short, with the same results.
+counts words and pairs of neighbours in a fixed number of buckets, a second one the longer phrases whose words and pairs
+all lie in full buckets. A phrase whose bucket stays below the least count is not asked for. The buckets never hide a frequent
+phrase. Where a corpus outgrows them, fewer windows are cut short, with the same results.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ LEAST_COUNT = 30
 # A phrase goes if a longer one accounts for this share of it.
 ABSORBED_PERCENT = 80
 KEPT_PER_LANGUAGE = 2000
-# Neighbouring words are counted in 2^28 buckets, summed in 2^8 parts: 32 MB as one bit each.
+# Each pass counts in 2^28 buckets, summed in 2^8 parts: 32 MB as one bit each.
 BUCKET_BITS, PART_BITS = 28, 20
 
 _BREAK = b"."
@@ -36,35 +37,48 @@ _BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", _BREAK * 9)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WORDS = [f"w{k}" for k in range(1, LONGEST + 1)]
 # Characters handled at once, which bounds a worker's memory.
-_SLICE_CHARS = 3_000_000
+_SLICE_CHARS = 1_500_000
 
 
-def _tokens(texts: Iterable[str]) -> tuple[pa.Array, np.ndarray, int]:
-    """Distinct words of ``texts`` in lower case (A-Z), the number of each word in a row, and the number that marks a break."""
+def _tokens(texts: Iterable[str]) -> tuple[pa.Array, np.ndarray]:
+    """Distinct words of ``texts`` in lower case (A-Z) and the number of each word in a row; 0 marks a break."""
     text = f" {_BREAK.decode()} ".join(texts).encode().lower().translate(_BREAKS).replace(_BREAK, b" " + _BREAK + b" ")
     coded = pa.array([_BREAK, *text.split(), *[_BREAK] * LONGEST], pa.binary()).dictionary_encode()
-    return coded.dictionary, coded.indices.to_numpy(), 0
+    return coded.dictionary, coded.indices.to_numpy()
 
 
-def _pair_buckets(words: pa.Array, codes: np.ndarray) -> np.ndarray:
-    """Bucket of each word and its successor."""
-    hashes = word_hashes([words.to_pylist()])[codes]
-    return (mixed(hashes[:-1] * _MULTIPLIER + hashes[1:]) >> np.uint64(64 - BUCKET_BITS)).astype(np.uint32)
+def _buckets(words: pa.Array, codes: np.ndarray) -> list[np.ndarray]:
+    """Buckets of the one to four words that start at each place (but for the marks at the end)."""
+    single = grams = word_hashes([words.to_pylist()])[codes]
+    found = []
+    for ahead in range(LONGEST):
+        grams = mixed(grams[:-1] * _MULTIPLIER + single[ahead:]) if ahead else grams
+        found.append((grams >> np.uint64(64 - BUCKET_BITS)).astype(np.uint32)[: len(codes) - LONGEST])
+    return found
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per part of the buckets: gaps between the buckets in use, and their counts up to ``LEAST_COUNT``."""
-    for batch in batches:
-        for texts in slices((t.as_py() for t in batch["text"]), _SLICE_CHARS):
-            words, codes, gap = _tokens(texts)
-            paired = (codes[:-1] != gap) & (codes[1:] != gap)
-            used, counts = np.unique(_pair_buckets(words, codes)[paired], return_counts=True)
-            parts, first = np.unique(used >> PART_BITS, return_index=True)
-            places = np.split(used & np.uint32((1 << PART_BITS) - 1), first[1:])
-            counts = np.split(np.minimum(counts, LEAST_COUNT).astype(np.uint8), first[1:])
-            columns = [parts.astype(np.int32), [np.diff(p, prepend=np.uint32(0)).tobytes() for p in places], [c.tobytes() for c in counts]]
-            if len(parts):
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["part", "gaps", "counts"])
+def _full(bits: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    return (bits[buckets >> 3] >> (7 - (buckets & 7)).astype(np.uint8)) & 1 == 1
+
+
+def _unbroken(codes: np.ndarray, buckets: list[np.ndarray], short: np.ndarray | None, longer: np.ndarray | None) -> list[np.ndarray]:
+    """Where one to four words in a row may be frequent, as far as the full buckets of short and longer phrases tell."""
+    found = [codes[: len(codes) - LONGEST] != 0]
+    for size, (places, full) in enumerate(zip(buckets, [short, short, longer, longer], strict=True), 1):
+        if size > 1:  # all but the last word, and all but the first, are frequent too
+            found.append(found[-1] & np.append(found[-1][1:], False))
+        if full is not None:
+            found[-1] &= _full(full, places)
+    return found
+
+
+def _counted_buckets(texts: list[str], short: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets in use and their counts: of words and pairs, or, once their full buckets are known, of longer phrases."""
+    words, codes = _tokens(texts)
+    buckets = _buckets(words, codes)
+    unbroken = _unbroken(codes, buckets, short, None)
+    lengths = slice(0, 2) if short is None else slice(2, None)
+    return np.unique(np.concatenate([b[u] for b, u in zip(buckets[lengths], unbroken[lengths], strict=True)]), return_counts=True)
 
 
 def _frequent_part(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,13 +90,30 @@ def _frequent_part(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     yield pa.RecordBatch.from_pydict({"part": pa.array([key[0].as_py()], pa.int32()), "bits": [np.packbits(total >= LEAST_COUNT).tobytes()]})
 
 
-def frequent_pairs(documents: DataFrame) -> np.ndarray:
-    """One bit per bucket of neighbouring words, set where they occur often enough; 32 MB for any corpus."""
-    counted = documents.select("text").mapInArrow(_pair_counts, "part int, gaps binary, counts binary")
+def full_buckets(documents: DataFrame, short: Broadcast | None = None) -> Broadcast:
+    """One bit per bucket of phrases, set where they occur often enough; 32 MB for any corpus.
+
+    Counts words and pairs of neighbours, or, given their full buckets, phrases of three and four words.
+    """
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Per part of the buckets: gaps between the buckets in use, and their counts up to LEAST_COUNT.
+        for batch in batches:
+            for texts in slices((t.as_py() for t in batch["text"]), _SLICE_CHARS):
+                used, counts = _counted_buckets(texts, short.value if short else None)
+                parts, first = np.unique(used >> PART_BITS, return_index=True)
+                places = np.split(used & np.uint32((1 << PART_BITS) - 1), first[1:])
+                counts = np.split(np.minimum(counts, LEAST_COUNT).astype(np.uint8), first[1:])
+                if len(parts):
+                    gaps = [np.diff(p, prepend=np.uint32(0)).tobytes() for p in places]
+                    columns = [pa.array(parts.astype(np.int32)), pa.array(gaps), pa.array([c.tobytes() for c in counts])]
+                    yield pa.RecordBatch.from_arrays(columns, ["part", "gaps", "counts"])
+
+    summed = documents.select("text").mapInArrow(counted, "part int, gaps binary, counts binary").groupBy("part")
     bits = np.zeros((1 << (BUCKET_BITS - PART_BITS), 1 << (PART_BITS - 3)), np.uint8)
-    for row in counted.groupBy("part").applyInArrow(_frequent_part, "part int, bits binary").toLocalIterator():
+    for row in summed.applyInArrow(_frequent_part, "part int, bits binary").toLocalIterator():
         bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-    return bits.ravel()
+    return documents.sparkSession.sparkContext.broadcast(bits.ravel())
 
 
 def _numbered(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -90,16 +121,12 @@ def _numbered(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return np.unique((first + 1) * (int(second.max(initial=0)) + 2) + second + 1, return_inverse=True)[1]
 
 
-def _counted_windows(texts: list[str], bits: np.ndarray) -> pa.Table:
+def _counted_windows(texts: list[str], short: np.ndarray, longer: np.ndarray) -> pa.Table:
     """The distinct windows of ``texts`` and how often each occurs."""
-    words, codes, gap = _tokens(texts)
-    buckets = _pair_buckets(words, codes)
-    goes_on = (codes[:-1] != gap) & (codes[1:] != gap) & ((bits[buckets >> 3] >> (7 - (buckets & 7)).astype(np.uint8)) & 1 == 1)
-    starts = np.flatnonzero(codes != gap)
-    columns, reached = [codes[starts].astype(np.int64)], np.ones(len(starts), bool)
-    for ahead in range(1, LONGEST):
-        reached = reached & goes_on[starts + ahead - 1]
-        columns.append(np.where(reached, codes[starts + ahead], -1).astype(np.int64))
+    words, codes = _tokens(texts)
+    starts, columns = np.flatnonzero(codes), []
+    for ahead, reached in enumerate(_unbroken(codes, _buckets(words, codes), short, longer)):
+        columns.append(np.where(reached[starts], codes[starts + ahead], -1).astype(np.int64))
     windows = _numbered(_numbered(columns[0], columns[1]), _numbered(columns[2], columns[3]))
     _, first, counts = np.unique(windows, return_index=True, return_counts=True)
     names = [words.take(pa.array(c[first], mask=c[first] < 0)).cast(pa.string()) for c in columns]
@@ -108,7 +135,8 @@ def _counted_windows(texts: list[str], bits: np.ndarray) -> pa.Table:
 
 def windows(documents: DataFrame) -> DataFrame:
     """Windows of ``documents`` (``lang``, ``text``) with the times ``n`` that a slice of them holds each."""
-    bits = documents.sparkSession.sparkContext.broadcast(frequent_pairs(documents))
+    short = full_buckets(documents)
+    longer = full_buckets(documents, short)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,7 +145,7 @@ def windows(documents: DataFrame) -> DataFrame:
                 by_language.setdefault(lang.as_py(), []).append(text.as_py())
             for lang, texts in by_language.items():
                 for part in slices(texts, _SLICE_CHARS):
-                    found = _counted_windows(part, bits.value)
+                    found = _counted_windows(part, short.value, longer.value)
                     yield from found.add_column(0, "lang", pa.array([lang] * len(found), pa.string())).to_batches()
 
     columns = ", ".join(f"{w} string" for w in _WORDS)
