@@ -54,10 +54,11 @@ def periodic_runs(ids: np.ndarray) -> list[tuple[int, int, int]]:
         size, hashes = size * 2, _doubled(hashes, size)
     least_lag, covered, found = 1, {}, {}
     while least_lag * LEAST_PERIODS <= len(ids):
+        ascending = np.sort(hashes)
+        if not (ascending[1:] == ascending[:-1]).any():
+            break  # longer grams don't repeat either
         order = np.argsort(hashes, kind="stable")
         same = hashes[order[1:]] == hashes[order[:-1]]
-        if not same.any():
-            break  # longer grams don't repeat either
         at, lag = order[:-1][same], np.diff(order)[same]
         near = (lag >= least_lag) & (lag < size)
         at, lag = at[near], lag[near]
