@@ -34,7 +34,7 @@ _WINDOW, _STEPS, _DECAY = 24, 120, 1e-7
 # Chance of marking any feature that has nothing to do with toxicity.
 _MARKING_ERROR = 0.05
 # Words whose weights a worker remembers.
-_REMEMBERED = 500_000
+_REMEMBERED = 150_000
 
 
 def _features(word: str) -> list[int]:
@@ -186,20 +186,21 @@ def _calibrated(field: Field, documents: list[np.ndarray], toxic: np.ndarray) ->
     return float(line[0]), float(line[1])
 
 
-_weights: dict[str, float] = {}
-_owner: list[Field] = []
+class WordScores(dict):
+    """The toxic label's odds for each word alone, worked out once per distinct word; a full table starts anew."""
 
+    def __init__(self, field: Field):
+        super().__init__()
+        self.field = field
 
-def _scores(field: Field, words: list[str]) -> np.ndarray:
-    """The toxic label's odds for each word alone; a worker computes them once for each distinct word."""
-    if not _owner or _owner[0] is not field or len(_weights) > _REMEMBERED:
-        _weights.clear()
-        _owner[:] = [field]
-    new = list(dict.fromkeys(w for w in words if w not in _weights))
-    if new:
-        numbers = np.array([_features(w) for w in new])
-        _weights.update(zip(new, (field.weights[numbers].sum(axis=1) + field.bias).tolist(), strict=True))
-    return np.fromiter(map(_weights.__getitem__, words), np.float64, len(words))
+    def of(self, words: list[str]) -> np.ndarray:
+        if len(self) > _REMEMBERED:
+            self.clear()
+        new = list(dict.fromkeys(w for w in words if w not in self))
+        if new:
+            numbers = np.array([_features(w) for w in new])
+            self.update(zip(new, (self.field.weights[numbers].sum(axis=1) + self.field.bias).tolist(), strict=True))
+        return np.fromiter(map(self.__getitem__, words), np.float64, len(words))
 
 
 def _spans(text: str, likely: np.ndarray) -> list[dict]:
@@ -225,11 +226,11 @@ def tag(text: Column, field: Field) -> Column:
 
     @F.arrow_udf("struct<score:double,spans:array<struct<start:int,end:int,score:double>>>")
     def tagged(texts: pa.Array) -> pa.Array:
-        result = []
-        for run in slices((x.as_py() for x in texts), 4_000_000):
+        result, scores = [], WordScores(field)
+        for run in slices((x.as_py() for x in texts)):
             split = [t.lower().split() for t in run]
             lengths = np.fromiter(map(len, split), np.int64, len(split))
-            likely = marginals(*chain(_scores(field, [w for words in split for w in words]), lengths, field.steps))
+            likely = marginals(*chain(scores.of([w for words in split for w in words]), lengths, field.steps))
             for t, part in zip(run, np.split(likely, np.cumsum(lengths)[:-1]), strict=True):
                 top = float(field.document_score(part.max())) if len(part) else 0.0
                 result.append({"score": top, "spans": _spans(t, part) if top >= 0.5 else []})
