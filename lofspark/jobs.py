@@ -36,6 +36,7 @@ from lofspark.operators.consequences import (
     transcript_records,
     worst_canonical_by_gene,
 )
+from lofspark.operators.constraint import constraint
 from lofspark.operators.lof import LofOptions, lof_lines, lof_variant_rows, materialized_lof_lines
 from lofspark.plans import runs as R
 from lofspark.plans.exports import export_summary_tsv, read_matrix_tsv, read_summary_tsv
@@ -394,6 +395,18 @@ def gene_lof_confidence_profile(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def gene_lof_constraint_run(spark: SparkSession, d: str) -> DataFrame:
+    """Genes ranked by how few different LoF variants they have relative to their synonymous ones.
+
+    Variants count once, however many people carry them.
+    """
+    rows = _used_worst(*_rh(spark, d)).where(is_hgnc(F.col("w")))
+    genes = rows.groupBy("chrom", F.col("w.gene_symbol").alias("gene_symbol")).agg(
+        F.count_if(F.col("w.most_severe_consequence") == "synonymous_variant").alias("n_syn"), F.count_if(is_hc_lof(F.col("w"))).alias("obs_lof")
+    )
+    return constraint(genes)
+
+
 def _used_worst(records: DataFrame, headers: DataFrame) -> DataFrame:
     """Worst canonical records of used PASS lines with valid annotation (any symbol source).
 

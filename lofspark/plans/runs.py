@@ -222,6 +222,8 @@ def genome_merge(
     by_id: bool = False,
     write_variants: bool = True,
     exports: bool = True,
+    folder: str = "allchr",
+    starting: Callable[[str, str], None] = lambda output, path: None,
 ) -> GenomeResult:
     """Genome-wide outputs from saved per-chromosome stages, on shared samples only.
 
@@ -231,26 +233,38 @@ def genome_merge(
     Each output records what it was made from. A merge that stopped halfway is completed by calling this again: what
     is whole and still up to date stays, partial and outdated outputs are replaced. So a rebuilt
     chromosome costs the genome-wide counts of that chromosome only, unless it changes the shared samples.
+
+    Outputs lie in ``folder`` below ``root``; another folder keeps those of an earlier merge as they are.
+    ``starting`` is told the name and path of each output that is about to be written.
     """
-    paths, out = run_paths(root), run_paths(root)["allchr"]
+    paths, out = run_paths(root), f"{root.rstrip('/')}/{folder}"
     builds = {c: stage_build(spark, paths["gene_carriers"], c) for c in chroms}
     wanted = shared_samples_by_id(headers) if by_id else shared_samples(headers)
     samples = {**merged_options(options, by_id), "shared": shared_digest(wanted)}
     made_from = json.dumps({**samples, "builds": builds}, sort_keys=True)
 
-    _write_once(spark, f"{out}/shared_samples", json.dumps(samples, sort_keys=True), with_positions(wanted, "sample_idx", "col").write.mode("overwrite").parquet)
+    def write_once(output: str, made_from: str, write: Callable[[str], None]) -> None:
+        """Write an output and record what it was made from, unless it is whole and was made from just that."""
+        path = f"{out}/{output}"
+        if read_text_file(spark, f"{path}/{MADE_FROM}") != made_from:
+            starting(output, path)
+            write(path)
+            write_text_file(spark, f"{path}/{MADE_FROM}", made_from)
+
+    write_once("shared_samples", json.dumps(samples, sort_keys=True), with_positions(wanted, "sample_idx", "col").write.mode("overwrite").parquet)
     shared = spark.read.schema("sample_idx int, sample_id string, col int").parquet(f"{out}/shared_samples")
     sizes = lambda path: sample_size_report(headers).write.mode("overwrite").parquet(path)
-    _write_once(spark, f"{out}/sample_size_report", made_from, sizes)
+    write_once("sample_size_report", made_from, sizes)
     if write_variants:
         variants = lambda path: union_lof_variants(lof_stage(spark, root, chroms, options), headers, shared).write.mode("overwrite").parquet(path)
-        _write_once(spark, f"{out}/lof_variants", made_from, variants)
+        write_once("lof_variants", made_from, variants)
 
     sparse, sites = sparse_stage(spark, root, chroms, options)
     sparse, roster = restrict_to(sparse, shared), restrict_to(sample_roster(headers).where(F.col("chrom").isin(chroms)), shared)
     recorded = {c: {**samples, "build": builds[c]} for c in chroms}
     outdated = [c for c in chroms if not stage_complete(spark, f"{out}/gene_sample_counts", c, recorded[c])]
     if outdated:
+        starting("gene_sample_counts", f"{out}/gene_sample_counts")
         saved = read_stage(spark, paths["gene_sample_counts"], GENE_SAMPLE_COUNTS_SCHEMA, outdated, options.as_dict())
         write_stage(spark, restrict_to(saved, shared), f"{out}/gene_sample_counts", outdated, {"unfinished": True})
         for c in outdated:
@@ -261,18 +275,11 @@ def genome_merge(
     if exports:
         table = lambda path: export_summary_tsv(spark, summary, path, mode="overwrite")
         matrix = lambda path: export_matrix_tsv(spark, sites.select("chrom", "gene_symbol"), _carrier_cells(sparse), shared, path, mode="overwrite")
-        _write_once(spark, f"{out}/summary_tsv", made_from, table)
-        _write_once(spark, f"{out}/genotypes_tsv", made_from, matrix)
+        write_once("summary_tsv", made_from, table)
+        write_once("genotypes_tsv", made_from, matrix)
     return GenomeResult(summary=summary, counts=merged, shared=shared, root=root)
 
 
-def _write_once(spark: SparkSession, path: str, made_from: str, write: Callable[[str], None]) -> None:
-    """Write an output and record what it was made from, unless it is whole and was made from just that."""
-    if read_text_file(spark, f"{path}/{MADE_FROM}") != made_from:
-        write(path)
-        write_text_file(spark, f"{path}/{MADE_FROM}", made_from)
-
-
 def merged_options(options: LofOptions, by_id: bool = False) -> dict:
     """Options recorded with the genome-wide counts."""
     return {**options.as_dict(), "samples": "shared_by_id" if by_id else "shared"}
