@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -35,6 +37,9 @@ RANK_GROUPS = 1024
 # How byte-level vocabularies split a text; merges stay inside these parts.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 END_OF_TEXT = "<|endoftext|>"
+# The search for parts remembers every character of a white space run, and gives up on runs of a million.
+LONG_RUN = 100_000
+_LONG_RUNS = re.compile(r"[\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]{%d,}" % LONG_RUN)
 
 
 def _vocabulary(path: str | None) -> str:
@@ -42,10 +47,29 @@ def _vocabulary(path: str | None) -> str:
         return file.read()
 
 
-@lru_cache(maxsize=1)
-def _encoding(vocabulary: str) -> tiktoken.Encoding:
+@lru_cache(maxsize=2)
+def _encoding(vocabulary: str, split: str = SPLIT) -> tiktoken.Encoding:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, vocabulary.splitlines())}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+    return tiktoken.Encoding("byte_bpe", pat_str=split, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+
+
+def _runs(text: str) -> Iterator[tuple[str, str]]:
+    """``text`` in stretches, each with the pattern that splits it: long white space is one part and needs no search.
+
+    As everywhere, the last space before a word belongs to that word.
+    """
+    at = 0
+    for run in _LONG_RUNS.finditer(text) if len(text) >= LONG_RUN else ():
+        word_follows = run.end() < len(text) and not text.startswith(END_OF_TEXT, run.end())
+        yield text[at : run.start()], SPLIT
+        at = run.end() - word_follows
+        yield text[run.start() : at], r"\s+"
+    yield text[at:], SPLIT
+
+
+def token_ids(text: str, vocabulary: str) -> bytes:
+    """Ids of ``text`` as little-endian 32-bit numbers."""
+    return b"".join(_encoding(vocabulary, split).encode_to_numpy(part, allowed_special="all").astype("<i4").tobytes() for part, split in _runs(text))
 
 
 PIECE = StructType().add("start", LongType()).add("length", LongType()).add("ids_crc32", LongType()).add("ids", ArrayType(IntegerType()))
@@ -69,9 +93,9 @@ def token_pieces(
 
     @F.arrow_udf(ArrayType(PIECE))
     def pieces(texts: pa.Array) -> pa.Array:
-        encoding, counts, parts, starts = _encoding(vocabulary), [0], [], []
+        counts, parts, starts = [0], [], []
         for value in texts:
-            ids = encoding.encode_to_numpy(value.as_py() or "", allowed_special="all").astype("<i4").tobytes() + end
+            ids = token_ids(value.as_py() or "", vocabulary) + end
             head = (len(ids) // 4 - 1) % capacity + 1
             at = [0, *range(head, len(ids) // 4, capacity)]
             starts += at
