@@ -30,26 +30,30 @@ def with_annotation(lines: DataFrame, repair: str = "find_replace", width: int =
 
     Lines without a ``vep`` entry get nulls and ``n_bad`` 0.
     """
-    raw = V.vep_value(F.col("info"))
+    repaired = _once(lines, "vep_repaired", V.repair(V.vep_value(F.col("info")), repair))
     return (
-        lines.withColumn("vep_repaired", V.repair(raw, repair))
-        .withColumn("vep_fields", V.split_fields(V.split_records(F.col("vep_repaired"))))
+        _once(repaired, "vep_fields", V.split_fields(V.split_records(F.col("vep_repaired"))))
         .withColumn("n_records", F.size("vep_fields"))
         .withColumn("n_bad", F.coalesce(V.bad_width_count(F.col("vep_fields"), width), F.lit(0)))
     )
 
 
+def _once(lines: DataFrame, name: str, value: Column) -> DataFrame:
+    """``lines`` with a costly ``value`` worked out once a row.
+
+    Filters and columns that use a plain column get its expression copied into them; they can't look
+    through an explode, here of one element.
+    """
+    return lines.select("*", F.explode(F.array(value)).alias(name))
+
+
 def repaired_values(records: DataFrame, repair: str = "find_replace") -> DataFrame:
     """Per distinct line with a vep entry: the repaired value and its record count."""
     lines = distinct_lines(records, ["shard_file", "line_no", "info"])
     raw = V.vep_value(F.col("info"))
-    rep = V.repair(raw, repair)
-    return lines.where(raw.isNotNull()).select(
-        "shard_file",
-        "line_no",
-        rep.alias("vep_repaired"),
-        F.size(V.split_records(rep)).cast("int").alias("n_records"),
-    )
+    repaired = _once(lines.where(raw.isNotNull()), "vep_repaired", V.repair(raw, repair))
+    n_records = F.size(V.split_records(F.col("vep_repaired"))).cast("int")
+    return repaired.select("shard_file", "line_no", "vep_repaired", n_records.alias("n_records"))
 
 
 def arity_rejects(records: DataFrame, repair: str = "find_replace", width: int = VEP_WIDTH) -> DataFrame:

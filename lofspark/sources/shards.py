@@ -8,6 +8,7 @@ or a line at a batch boundary repeated at the start of the next batch's file.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -109,31 +110,24 @@ def current_lines(
 
 LINE_KEY = ["shard_file", "line_no"]
 
-# Above this many repeated (shard_file, line_no) keys, de-duplication falls back to one shuffle.
-MAX_REPEATED_KEYS = 2_000_000
-
-
 def distinct_lines(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per (shard_file, line_no), keeping ``columns`` (all by default).
 
-    Copies of a line are rare and equal in every column, so only they need
-    a shuffle: the repeated keys come from a narrow aggregate over the two
-    key columns; lines without copies pass through a broadcast anti-join
-    untouched, and only lines with copies are de-duplicated. With more
-    repeated keys than ``MAX_REPEATED_KEYS`` the whole projection is
-    de-duplicated by one shuffle instead.
+    Copies of a line are rare and equal in every column. A read of the two key columns alone finds the repeated
+    keys and where in the Parquet files the first copy of each lies; the one wide read then leaves the
+    other copies out and shuffles nothing. Tables that weren't read from files have no such places and
+    take one shuffle.
     """
-    rows = records if columns is None else records.select(*columns)
-    repeated = records.groupBy(*LINE_KEY).agg(F.count("*").alias("_n")).where(F.col("_n") > 1).select(*LINE_KEY)
-    n = repeated.limit(MAX_REPEATED_KEYS + 1).count()
-    if n == 0:
-        return rows
-    if n > MAX_REPEATED_KEYS:
-        return rows.dropDuplicates(LINE_KEY)
-    keys = F.broadcast(repeated)
-    single = rows.join(keys, LINE_KEY, "left_anti")
-    multi = rows.join(keys, LINE_KEY, "left_semi").dropDuplicates(LINE_KEY)
-    return single.unionByName(multi)
+    kept = list(columns or records.columns)
+    try:
+        placed = records.select(*kept, F.struct("_metadata.file_path", "_metadata.row_index").alias("_place"))
+        keys = records.select(*LINE_KEY, F.struct("_metadata.file_path", "_metadata.row_index").alias("_place"))
+    except AnalysisException:
+        return records.select(*kept).dropDuplicates(LINE_KEY)
+    copies = keys.groupBy(*LINE_KEY).agg(F.count("*").alias("_n"), F.min("_place").alias("_first"))
+    checkpoint_root(records.sparkSession)
+    repeated = broadcast_if_small(copies.where(F.col("_n") > 1).drop("_n").checkpoint())
+    return placed.join(repeated, LINE_KEY, "left").where(F.col("_first").isNull() | (F.col("_first") == F.col("_place"))).select(*kept)
 
 
 def complete(lines: DataFrame) -> DataFrame:
@@ -203,20 +197,6 @@ def used_rows(lines: DataFrame) -> DataFrame:
     return placed.join(surplus, ["_file", "_row"], "left_anti").drop("_file", "_row")
 
 
-def used_lines(records: DataFrame, chroms: list[str] | None = None, batch_prefix: str = "") -> DataFrame:
-    """One row per used line: current file, complete, first line of each variant id.
-
-    This shuffles whole rows and is meant for narrow projections; the LoF
-    path instead reduces rows first and applies :func:`keep_used` late.
-    """
-    lines = complete(current_lines(records, chroms, batch_prefix))
-    keys = used_line_keys(lines)
-    rows = lines.withColumn(
-        "variant_id", variant_id(F.col("chrom"), F.col("pos"), F.col("ref"), F.col("alt"))
-    )
-    return keep_used(rows, keys).dropDuplicates(["variant_id"])
-
-
 # Reference SQL (DuckDB) over the raw tables: the used line of every variant id
 # (current file version, complete line, smallest shard file and line number).
 USED_LINES_SQL = r"""

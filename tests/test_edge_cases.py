@@ -185,18 +185,16 @@ def test_header_metadata_keeps_description_text(spark):
     assert names[:3] == ["allele", "consequence", "impact"] and len(names) == 45
 
 
-def test_distinct_lines_keeps_one_copy_of_repeated_rows(spark, monkeypatch):
+def test_distinct_lines_keeps_one_copy_of_repeated_rows(spark, tmp_path):
     from lofspark.sources import shards
 
     base = [line("s_c1_b0_v1.vcf.gz", i, "chr1", 10 + i, "C", "T", "PASS", None, ["0/0"] * 5) for i in range(6)]
-    rows = base + [base[1], base[4], base[4]]
-    df = records_df(spark, rows)
-    got = sorted(tuple(r) for r in shards.distinct_lines(df).collect())
-    assert got == sorted(tuple(r) for r in records_df(spark, base).collect())
-    # Beyond the repeated-key limit the whole projection is de-duplicated by one shuffle.
-    monkeypatch.setattr(shards, "MAX_REPEATED_KEYS", 1)
-    again = sorted(tuple(r) for r in shards.distinct_lines(df, ["shard_file", "line_no", "pos"]).collect())
-    assert again == sorted((r[0], r[1], r[3]) for r in base)
+    repeated = records_df(spark, base + [base[1], base[4], base[4]])
+    repeated.repartition(3).write.parquet(str(tmp_path / "lines"))
+    for table in (repeated, spark.read.parquet(str(tmp_path / "lines"))):
+        assert sorted(map(tuple, shards.distinct_lines(table).collect())) == sorted(map(tuple, records_df(spark, base).collect()))
+        narrow = shards.distinct_lines(table, ["shard_file", "line_no", "pos"]).collect()
+        assert sorted(map(tuple, narrow)) == sorted((r[0], r[1], r[3]) for r in base)
 
 
 def test_allele_counts_without_format_are_zero(spark):

@@ -2,6 +2,7 @@
 
 import os
 
+from lofspark import jobs
 from lofspark.operators import burden as B
 from lofspark.operators.lof import lof_lines
 from lofspark.sources import tables as T
@@ -35,3 +36,8 @@ def test_sparse_counting_is_python_free(spark, data_root):
     dense = B.dense_gene_sample_counts(sparse, B.gene_sites(lines), roster)
     plan = _plan(dense)
     assert "EvalPython" not in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_annotation_is_read_and_repaired_once(spark, data_root):
+    plan = _plan(jobs.vep_by_feature_type(spark, os.path.join(data_root, "sf0.01")))
+    assert plan.count("FileScan parquet") == 1 and plan.count("regexp_replace") == 1
