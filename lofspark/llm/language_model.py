@@ -2,8 +2,10 @@
 
 Spark counts words and word pairs over the whole corpus and deals them over
 shards by the first bits of a word's hash, so that a word and its successors lie
-together. A task turns its shard into two Elias-Fano levels: word hashes, and
-successors keyed relative to their context. Probabilities take one byte each.
+together. A task turns its shard into Elias-Fano levels: word hashes, a monotone
+pointer from each word to its successors, and the successors, numbered relative to
+their context. Probabilities take one byte each; what a context leaves to words that
+never followed it comes from its number of successors, which is the distance between two pointers.
 Executors receive the shards as one file and search it where it is mapped.
 """
 
@@ -24,7 +26,7 @@ from xxhash import xxh3_64_intdigest
 
 from lofspark.llm.chunks import slices
 from lofspark.llm.monotone import Monotone, encode
-from lofspark.llm.tables import fold, read, saved
+from lofspark.llm.tables import fold, read
 from lofspark.llm.words import word_hashes, words
 from lofspark.session import checkpoint_root, hadoop_fs
 
@@ -32,16 +34,20 @@ from lofspark.session import checkpoint_root, hadoop_fs
 END = np.uint64(xxh3_64_intdigest(b" "))
 # Taken from the count of each pair; its share goes to single words.
 DISCOUNT = 0.75
+# Words and pairs that a shard should hold, where a text gives about one new one every eight bytes.
 SHARD_ROWS = 500_000
+_BYTES_PER_ROW = 8
 # Probabilities are kept in steps of 1/24 of a decimal logarithm, down to 10 ** -10: a pair seen once after a very common word.
 _LEVELS_PER_LOG = 24
 
-_SUCCESSOR = np.uint64((1 << 32) - 1)
+# A pair's key holds this many leading bits of its context's hash, and of the next word's hash what is left of 64.
+_CONTEXT_BITS = np.uint64(36)
+_SUCCESSOR_BITS = np.uint64(28)
 
 
 def _pair_keys(contexts: np.ndarray, successors: np.ndarray) -> np.ndarray:
-    """The context's leading 32 bits, then those of the word after it: the successors of a context are neighbours."""
-    return (contexts & ~_SUCCESSOR) | (successors >> np.uint64(32))
+    """Keys whose order puts the successors of a context side by side."""
+    return (contexts >> _SUCCESSOR_BITS << _SUCCESSOR_BITS) | (successors >> _CONTEXT_BITS)
 
 
 def _tokens(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -84,41 +90,50 @@ def build_shard(keys: np.ndarray, times: np.ndarray, pair: np.ndarray, universe_
     """Arrays of one shard, whose keys all share the bits above ``universe_bits``."""
     order = np.argsort(keys)
     keys, times, pair = keys[order], times[order], pair[order]
-    inside = np.uint64((1 << universe_bits) - 1)
     single, single_times, pairs, pair_times = keys[~pair], times[~pair], keys[pair], times[pair]
-    # A context occurs as often as its word; words that share leading bits share their successors.
-    groups, group = np.unique(single >> np.uint64(32), return_inverse=True)
-    context_times = np.bincount(group, single_times, len(groups))
-    context = np.searchsorted(groups, pairs >> np.uint64(32))
-    taken = np.bincount(context, pair_times - DISCOUNT, len(groups)) / np.maximum(context_times, 1)
-    left_over = _coded(np.log10(np.maximum(1 - taken, 1e-8)))[group]
-    share = _coded(np.log10((pair_times - DISCOUNT) / context_times[context])) if len(pairs) else np.zeros(0, np.uint8)
+    # Words that share their leading bits, a few in a million, are one context.
+    contexts, context = np.unique(single >> _SUCCESSOR_BITS, return_inverse=True)
+    merged = np.flatnonzero(np.diff(context, prepend=-1) == 0)
+    context_times = np.bincount(context, single_times, len(contexts))
+    owner = np.searchsorted(contexts, pairs >> _SUCCESSOR_BITS)
+    share = _coded(np.log10((pair_times - DISCOUNT) / context_times[owner]))
+    # Every word has a successor, the end of the text at least, so pointers only grow.
+    pointers = np.searchsorted(owner, np.arange(len(contexts) + 1)).astype(np.uint64)
+    relative = (owner.astype(np.uint64) << _SUCCESSOR_BITS) | (pairs & np.uint64((1 << int(_SUCCESSOR_BITS)) - 1))
     large = np.flatnonzero(single_times > 254)
     small = np.where(single_times > 254, 255, single_times).astype(np.uint8)
-    return [*encode(single & inside, universe_bits), small, large.astype(np.int64), single_times[large], left_over, *encode(pairs & inside, universe_bits), share]
+    return [
+        *encode(single & np.uint64((1 << universe_bits) - 1), universe_bits),
+        *encode(pointers, len(pairs).bit_length()),
+        *encode(relative, int(_SUCCESSOR_BITS) + len(contexts).bit_length()),
+        *(small, large.astype(np.int64), single_times[large], merged.astype(np.int64), share),
+    ]
 
 
 class Shard:
     """One shard's levels, searched where they lie."""
 
     def __init__(self, arrays: list[np.ndarray]):
-        self.words, self.pairs = Monotone(arrays[:4]), Monotone(arrays[8:12])
-        self.small, self.large, self.large_times, self.left_over, self.share = *arrays[4:8], arrays[12]
+        self.words, self.pointers, self.successors = (Monotone(arrays[i : i + 4]) for i in (0, 4, 8))
+        self.small, self.large, self.large_times, self.merged, self.share = arrays[12:]
 
-    def word(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count of each word, and the share that its successors leave to single words."""
+    def word(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's count, its number as a context (-1: unknown), and the share that its successors leave to single words."""
         at = self.words.find(keys)
         found = np.flatnonzero(at >= 0)
-        times, left = np.zeros(len(keys), np.int64), np.ones(len(keys))
-        times[found], left[found] = self.small[at[found]], _decoded(self.left_over[at[found]])
+        times, context, left = np.zeros(len(keys), np.int64), np.full(len(keys), -1), np.ones(len(keys))
+        times[found] = self.small[at[found]]
         many = found[times[found] == 255]
         times[many] = self.large_times[np.searchsorted(self.large, at[many])]
-        return times, left
-
-    def successor(self, keys: np.ndarray) -> np.ndarray:
-        """Discounted share of each pair among its context's successors, 0 for pairs that aren't stored."""
-        at = self.pairs.find(keys)
-        share = np.zeros(len(keys))
+        context[found] = at[found] - np.searchsorted(self.merged, at[found], side="right")
+        successors = self.pointers.at(context[found] + 1) - self.pointers.at(context[found])
+        left[found] = np.minimum(DISCOUNT * successors / times[found], 1)
+        return times, context, left
+
+    def successor(self, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Discounted share of each token among the successors of its context, 0 if it never followed."""
+        at = self.successors.find((contexts.astype(np.uint64) << _SUCCESSOR_BITS) | (tokens >> _CONTEXT_BITS))
+        share = np.zeros(len(tokens))
         share[at >= 0] = _decoded(self.share[at[at >= 0]])
         return share
 
@@ -134,42 +149,36 @@ class Model:
     tokens: int
     vocabulary: int
 
-    def _each(self, keys: np.ndarray, look_up) -> None:
-        """Calls ``look_up`` with each shard, the places in ``keys`` that it holds, and those keys within the shard."""
-        bits = np.uint64(64 - self.shard_bits)
-        number = (keys >> bits).astype(np.int64) if self.shard_bits else np.zeros(len(keys), np.int64)
+    def _shards(self, hashes: np.ndarray) -> Iterator[tuple[Shard, np.ndarray]]:
+        """Each shard with the places in ``hashes`` of the words that belong to it."""
+        number = (hashes >> np.uint64(64 - self.shard_bits)).astype(np.int64) if self.shard_bits else np.zeros(len(hashes), np.int64)
         order = np.argsort(number, kind="stable")
         ends = np.searchsorted(number[order], np.arange(1 << self.shard_bits), side="right")
         for shard, places in zip(_mapped(self), np.split(order, ends[:-1]), strict=True):
             if shard and len(places):
-                look_up(shard, places, keys[places] & np.uint64((1 << int(bits)) - 1))
+                yield shard, places
 
     def score(self, texts: list[str]) -> dict[str, np.ndarray]:
         """Per text: tokens, known tokens, and the log10 probabilities by word counts alone and by the model."""
         tokens, lengths = _tokens(texts)
         distinct, place = np.unique(tokens, return_inverse=True)
-        times, left = np.zeros(len(distinct), np.int64), np.ones(len(distinct))
-
-        def word(shard, places, keys):
-            times[places], left[places] = shard.word(keys)
-
-        self._each(distinct, word)
+        times, number, left = np.zeros(len(distinct), np.int64), np.full(len(distinct), -1), np.ones(len(distinct))
+        inside = np.uint64((1 << (64 - self.shard_bits)) - 1)
+        for shard, places in self._shards(distinct):
+            times[places], number[places], left[places] = shard.word(distinct[places] & inside)
         contexts = _contexts(tokens, lengths)
-        pairs, pair_place = np.unique(_pair_keys(contexts, tokens), return_inverse=True)
-        share = np.zeros(len(pairs))
-
-        def successor(shard, places, keys):
-            share[places] = shard.successor(keys)
-
-        self._each(pairs, successor)
+        context = np.searchsorted(distinct, contexts)
+        share = np.zeros(len(tokens))
+        for shard, places in self._shards(contexts):
+            known = places[number[context[places]] >= 0]
+            share[known] = shard.successor(number[context[known]], tokens[known])
         single = (times[place] + 1) / (self.tokens + self.vocabulary + 1)
-        rest = left[np.searchsorted(distinct, contexts)]
         starts = np.cumsum(lengths) - lengths
         return {
             "n_tokens": lengths,
             "n_known": np.add.reduceat((times[place] > 0).astype(np.int64), starts),
             "base_score": np.add.reduceat(np.log10(single), starts),
-            "score": np.add.reduceat(np.log10(share[pair_place] + rest * single), starts),
+            "score": np.add.reduceat(np.log10(share + left[context] * single), starts),
         }
 
 
@@ -183,35 +192,38 @@ def _mapped(model: Model) -> list[Shard | None]:
 def learn(texts: DataFrame) -> Model:
     """A model of the one column of ``texts``; null texts are empty ones. Every text counts, whatever their number."""
     spark = texts.sparkSession
+    size = texts.agg(F.coalesce(F.sum(F.octet_length(texts.columns[0])), F.lit(0))).first()[0]
+    shard_bits = (size // _BYTES_PER_ROW // SHARD_ROWS).bit_length()
     counts = texts.mapInArrow(_counted, "key long, times long, pair boolean").groupBy("key", "pair").agg(F.sum("times").alias("times"))
-    counts = saved(counts, "word-counts")
-    totals = counts.agg(F.count("*"), F.count_if(~F.col("pair")), F.coalesce(F.sum(F.when(~F.col("pair"), F.col("times"))), F.lit(0))).first()
-    shard_bits = max(0, (totals[0] // SHARD_ROWS).bit_length())
 
     def coded(shard: pd.DataFrame) -> pd.DataFrame:
-        keys = shard["key"].to_numpy().view(np.uint64)
-        arrays = build_shard(keys, shard["times"].to_numpy(), shard["pair"].to_numpy(bool), 64 - shard_bits)
+        times, pair = shard["times"].to_numpy(), shard["pair"].to_numpy(bool)
+        arrays = build_shard(shard["key"].to_numpy().view(np.uint64), times, pair, 64 - shard_bits)
         padded = [a.tobytes() + bytes(-a.nbytes % 8) for a in arrays]
         starts = np.cumsum([0, *map(len, padded[:-1])]).tolist()
-        return pd.DataFrame({"shard": [shard["shard"].iloc[0]], "starts": [starts], "kinds": [[a.dtype.str for a in arrays]], "sizes": [list(map(len, arrays))], "data": [b"".join(padded)]})
+        row = [shard["shard"].iloc[0], int(times[~pair].sum()), int((~pair).sum()), starts, [a.dtype.str for a in arrays], list(map(len, arrays)), b"".join(padded)]
+        return pd.DataFrame([row], columns=["shard", "tokens", "words", "starts", "kinds", "sizes", "data"])
 
     number = F.shiftrightunsigned("key", 64 - shard_bits) if shard_bits else F.lit(0).cast("long")
-    shards = counts.withColumn("shard", number).groupBy("shard").applyInPandas(coded, "shard long, starts array<long>, kinds array<string>, sizes array<long>, data binary")
-
-    # The driver passes shards on one at a time, from the tasks to a file in the shared folder.
+    schema = "shard long, tokens long, words long, starts array<long>, kinds array<string>, sizes array<long>, data binary"
     name = f"language-model-{uuid.uuid4().hex}"
     path = f"{checkpoint_root(spark)}/{name}"
+    shards = counts.withColumn("shard", number).groupBy("shard").applyInPandas(coded, schema)
+    shards.write.option("compression", "none").parquet(f"{path}-shards")
+
+    # The driver passes shards on one at a time, from the tasks' files to one that executors can map.
     file_system, target = hadoop_fs(spark, path)
-    out, at, arrays = file_system.create(target, False), 0, {}
+    out, at, arrays, tokens, vocabulary = file_system.create(target, False), 0, {}, 0, 0
     try:
-        for row in saved(shards, "model-shards").toLocalIterator():
+        for row in spark.read.schema(schema).parquet(f"{path}-shards").toLocalIterator():
             arrays[row["shard"]] = tuple((at + a, kind, n) for a, kind, n in zip(row["starts"], row["kinds"], row["sizes"], strict=True))
             out.write(row["data"])
-            at += len(row["data"])
+            at, tokens, vocabulary = at + len(row["data"]), tokens + row["tokens"], vocabulary + row["words"]
     finally:
         out.close()
+    file_system.delete(hadoop_fs(spark, f"{path}-shards")[1], True)
     spark.sparkContext.addFile(path)
-    return Model(name, shard_bits, tuple(arrays.get(s, ()) for s in range(1 << shard_bits)), int(totals[2]), totals[1])
+    return Model(name, shard_bits, tuple(arrays.get(s, ()) for s in range(1 << shard_bits)), tokens, vocabulary)
 
 
 def log_probability(text: Column, model: Model) -> Column:

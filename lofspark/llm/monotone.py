@@ -25,6 +25,7 @@ class Monotone:
     def __init__(self, arrays: list[np.ndarray]):
         (self.size, self.low_bits, self.buckets), self.ones, self.zeros_before, low = arrays
         self.low = np.ndarray((max(len(low) - 7, 1),), "<u8", low, strides=(1,))
+        self.ones_before = np.arange(len(self.zeros_before)) * 64 - self.zeros_before
 
     def _bucket_end(self, bucket: np.ndarray) -> np.ndarray:
         """Number of values up to the end of each bucket: the place of the bucket's zero, less the zeros before it."""
@@ -34,6 +35,13 @@ class Monotone:
         place = (zeros.cumsum(axis=1, dtype=np.uint8) > rest[:, None]).argmax(axis=1)
         return word * 64 + place - bucket
 
+    def at(self, places: np.ndarray) -> np.ndarray:
+        """The values at these positions: the place of each one's bit, less the ones before it, gives its high bits."""
+        word = np.searchsorted(self.ones_before, places, side="right") - 1
+        ones = np.unpackbits(self.ones[word].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        place = (ones.cumsum(axis=1, dtype=np.uint8) > (places - self.ones_before[word])[:, None]).argmax(axis=1)
+        return ((word * 64 + place - places).astype(np.uint64) << np.uint64(self.low_bits)) | self._low(places)
+
     def find(self, wanted: np.ndarray) -> np.ndarray:
         """Position of each wanted number, -1 if absent: the first of its bucket's values that isn't smaller decides."""
         high = (wanted >> np.uint64(self.low_bits)).astype(np.int64)

@@ -1,8 +1,9 @@
 """Tokens, packing, language model, search, and the whole pipeline."""
 
+import math
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
@@ -69,7 +70,9 @@ def test_monotone_sequences_find_their_values():
         values = np.unique(random.integers(0, 1 << min(bits, 63), count, dtype=np.uint64))
         wanted = np.concatenate([values, random.integers(0, 1 << min(bits, 63), 500, dtype=np.uint64)])
         place = {int(v): i for i, v in enumerate(values)}
-        assert monotone.Monotone(monotone.encode(values, bits)).find(wanted).tolist() == [place.get(int(w), -1) for w in wanted]
+        coded = monotone.Monotone(monotone.encode(values, bits))
+        assert coded.find(wanted).tolist() == [place.get(int(w), -1) for w in wanted]
+        assert coded.at(np.arange(len(values))).tolist() == values.tolist()
 
 
 def test_language_model(spark, data_root, monkeypatch):
@@ -83,6 +86,30 @@ def test_language_model(spark, data_root, monkeypatch):
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
 
 
+def test_language_model_by_hand(spark):
+    """Each step takes a discounted share of its context's successors, and what they leave by word counts."""
+    texts = ["a b a c", "a b b", "b"]
+    tokens, pairs = Counter(), Counter()
+    for text in texts:
+        row = ["", *text.split(), ""]  # an empty word is the end of a text
+        tokens.update(row[1:])
+        pairs.update(zip(row, row[1:]))
+
+    def step(before, word):
+        single = (tokens[word] + 1) / (tokens.total() + len(tokens) + 1)
+        followers = sum(1 for first, _ in pairs if first == before)
+        left = language_model.DISCOUNT * followers / tokens[before] if tokens[before] else 1
+        seen = pairs[before, word]
+        return math.log10((seen - language_model.DISCOUNT) / tokens[before] + left * single if seen else left * single)
+
+    model = language_model.learn(spark.createDataFrame([(t,) for t in texts], "text string"))
+    asked = [*texts, "", "c a new b", "new"]
+    rows = spark.createDataFrame([(t,) for t in asked], "text string").coalesce(1)
+    found = [r["s"]["score"] for r in rows.select(language_model.log_probability(F.col("text"), model).alias("s")).collect()]
+    expected = [sum(map(step, ["", *t.split()], [*t.split(), ""])) for t in asked]
+    assert found == pytest.approx(expected, abs=0.03 * 5)  # a probability is kept to 1/48 of a decimal logarithm
+
+
 def test_language_model_of_few_texts(spark):
     texts = spark.createDataFrame([("a b a b",), (None,), ("",)], "text string")
     model = language_model.learn(texts)
