@@ -34,9 +34,9 @@ from lofspark.session import checkpoint_root, hadoop_fs
 END = np.uint64(xxh3_64_intdigest(b" "))
 # Taken from the count of each pair; its share goes to single words.
 DISCOUNT = 0.75
-# Words and pairs that a shard should hold, where a text gives about one new one every eight bytes.
+# Words and pairs that a shard should hold, where a text gives about one new one every 16 bytes.
 SHARD_ROWS = 500_000
-_BYTES_PER_ROW = 8
+_BYTES_PER_ROW = 16
 # Probabilities are kept in steps of 1/24 of a decimal logarithm, down to 10 ** -10: a pair seen once after a very common word.
 _LEVELS_PER_LOG = 24
 

@@ -5,6 +5,20 @@ from __future__ import annotations
 import numpy as np
 
 
+# Of each byte: the places of its ones from the lowest bit, then those of its zeros.
+_PLACES = np.argsort(1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int8), axis=1, kind="stable")
+
+
+def _place_of_one(words: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """Place of the one with this ``number``, from 0, in each 64-bit word: first its byte, then its bit."""
+    parts = words.view(np.uint8).reshape(-1, 8)
+    ones = np.bitwise_count(parts).cumsum(axis=1, dtype=np.uint8)
+    byte = (ones <= number[:, None]).sum(axis=1)
+    row = np.arange(len(words))
+    part = parts[row, byte]
+    return byte * 8 + _PLACES[part, number - ones[row, byte] + np.bitwise_count(part)]
+
+
 def encode(values: np.ndarray, universe_bits: int) -> list[np.ndarray]:
     """Arrays for ``Monotone``. ``values`` are sorted, distinct and below ``2 ** universe_bits``."""
     low_bits = max(0, min(universe_bits - max(len(values), 1).bit_length(), 57))
@@ -31,15 +45,12 @@ class Monotone:
         """Number of values up to the end of each bucket: the place of the bucket's zero, less the zeros before it."""
         word = np.searchsorted(self.zeros_before, bucket.astype(np.uint32), side="right") - 1
         rest = bucket - self.zeros_before[word]
-        zeros = np.unpackbits((~self.ones[word]).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        place = (zeros.cumsum(axis=1, dtype=np.uint8) > rest[:, None]).argmax(axis=1)
-        return word * 64 + place - bucket
+        return word * 64 + _place_of_one(~self.ones[word], rest) - bucket
 
     def at(self, places: np.ndarray) -> np.ndarray:
         """The values at these positions: the place of each one's bit, less the ones before it, gives its high bits."""
         word = np.searchsorted(self.ones_before, places, side="right") - 1
-        ones = np.unpackbits(self.ones[word].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        place = (ones.cumsum(axis=1, dtype=np.uint8) > (places - self.ones_before[word])[:, None]).argmax(axis=1)
+        place = _place_of_one(self.ones[word], places - self.ones_before[word])
         return ((word * 64 + place - places).astype(np.uint64) << np.uint64(self.low_bits)) | self._low(places)
 
     def find(self, wanted: np.ndarray) -> np.ndarray:
