@@ -6,6 +6,7 @@ Positions count code points from 0; a span's end is exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,8 @@ from lofspark.llm.tables import read
 CONTEXT = 40
 # Spans that score at least this are reported.
 THRESHOLD = 0.5
+# Matches that are handled before their results are set aside: appending to one long list would copy it each time.
+BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -71,6 +74,18 @@ def _confirmed(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a ``value`` that is worked out once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _in_blocks(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """Results of ``step`` for each ``BLOCK`` of ``items``, given the result before (``start`` at first, which is included)."""
+    places = lambda found: F.sequence(F.lit(0), F.size(found), F.lit(BLOCK))
+    blocks = _bound(items, lambda found: F.transform(places(found), lambda at: F.slice(found, at + 1, BLOCK)))
+    return F.aggregate(blocks, F.array(start), lambda done, block: F.concat(done, F.array(step(F.element_at(done, -1), block))))
+
+
 def _located(text: Column, pattern: str, found: Column) -> Column:
     """(start, end, match) of each of the ``found`` matches; the lengths of the texts between them give the positions."""
     gaps = F.transform(F.slice(F.split(text, pattern, -1), 1, F.size(found)), F.length)
@@ -83,7 +98,11 @@ def _located(text: Column, pattern: str, found: Column) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("match"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
+    def block(before: Column, part: Column) -> Column:
+        return F.aggregate(part, F.struct(before["at"].alias("at"), none.alias("spans")), step)
+
+    located = _in_blocks(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), block)
+    return F.flatten(F.transform(located, lambda done: done["spans"]))
 
 
 def _scored(text: Column, order: int, kind: Kind, spans: Column) -> Column:
@@ -103,43 +122,59 @@ def _scored(text: Column, order: int, kind: Kind, spans: Column) -> Column:
     return F.filter(F.transform(confirmed, scored), lambda s: s["score"] >= THRESHOLD)
 
 
-def find(documents: DataFrame, text: str = "text", kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
-    """``documents`` with ``personal_data``: spans (start, order, end, kind, score) by start, then by the order of ``kinds``.
+def find(documents: DataFrame, text: str = "text", kinds: tuple[Kind, ...] = KINDS, into: str = "personal_data") -> DataFrame:
+    """``documents`` with spans (start, order, end, kind, score) in column ``into``, by start, then by the order of ``kinds``.
 
     Per kind, matches are the leftmost ones without overlap; those that fail their
     check are dropped and not retried. Spans of different kinds may overlap. Null and
-    empty texts have no spans. A column named ``personal_data`` is replaced.
+    empty texts have no spans. A column that is already named like ``into`` is replaced.
     """
-    kept = [F.col(f"`{c}`") for c in documents.columns if c.lower() != "personal_data"]
-    body = F.col(f"`{text}`")
-    matched = documents.select(*kept, *(F.regexp_extract_all(body, F.lit(k.pattern), F.lit(0)).alias(f"_{k.name}") for k in kinds))
+    kept = [F.col(f"`{c}`") for c in documents.columns if c.lower() != into.lower()]
+    body, matches = F.col(f"`{text}`"), {k.name: _free_name(documents, k.name) for k in kinds}
+    matched = documents.select(*kept, *(F.regexp_extract_all(body, F.lit(k.pattern), F.lit(0)).alias(matches[k.name]) for k in kinds))
     spans = [
-        F.when(F.size(f"_{k.name}") > 0, _scored(body, i, k, _located(body, k.pattern, F.col(f"_{k.name}")))).otherwise(F.array())
+        F.when(F.size(matches[k.name]) > 0, _scored(body, i, k, _located(body, k.pattern, F.col(matches[k.name])))).otherwise(F.array())
         for i, k in enumerate(kinds)
     ]
-    return matched.select(*kept, F.array_sort(F.concat(*spans)).alias("personal_data"))
+    return matched.select(*kept, F.array_sort(F.concat(*spans)).alias(into))
+
+
+def _free_name(table: DataFrame, name: str) -> str:
+    """A column name that ``table`` doesn't have, as it is longer than all of its names."""
+    return "_" * max(map(len, table.columns)) + name
 
 
 def redact(documents: DataFrame, text: str = "text", kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
     """``documents`` with each span of personal data in ``text`` replaced by its kind, such as ``<email>``.
 
-    Overlapping spans are replaced as one, under the first one's kind.
+    Overlapping spans are replaced as one, under the first one's kind. All other columns stay as they are.
     """
-    body = F.col(f"`{text}`")
+    body, spans = F.col(f"`{text}`"), _free_name(documents, "spans")
+    none = F.array().cast("array<string>")
 
-    def step(done: Column, span: Column) -> Column:
-        before = F.substring(body, done["at"] + 1, span["start"] - done["at"])
-        parts = F.concat(done["parts"], F.array(before, F.concat(F.lit("<"), span["kind"], F.lit(">"))))
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"), F.when(span["start"] >= done["at"], parts).otherwise(done["parts"]).alias("parts")
-        )
+    def block(before: Column, part: Column) -> Column:
+        """Parts of the new text up to the furthest end in ``part``, cut from the piece of text that it covers."""
+        base = before["at"]
+        covered = F.substring(body, base + 1, F.coalesce(F.array_max(F.transform(part, lambda s: s["end"])), base) - base)
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    clean = F.aggregate(
-        "personal_data", start, step, lambda d: F.concat(F.array_join(d["parts"], ""), F.substring(body, d["at"] + 1, F.length(body)))
-    )
-    found = find(documents, text, kinds)
-    return found.select(*(F.when(F.size("personal_data") > 0, clean).otherwise(body).alias(c) if c == text else F.col(f"`{c}`") for c in documents.columns))
+        def replaced(piece: Column) -> Column:
+            def step(done: Column, span: Column) -> Column:
+                kept = F.substring(piece, done["at"] - base + 1, span["start"] - done["at"])
+                parts = F.concat(done["parts"], F.array(kept, F.concat(F.lit("<"), span["kind"], F.lit(">"))))
+                at = F.greatest(done["at"], span["end"])
+                return F.struct(at.alias("at"), F.when(span["start"] >= done["at"], parts).otherwise(done["parts"]).alias("parts"))
+
+            return F.aggregate(part, F.struct(base.alias("at"), none.alias("parts")), step)
+
+        return _bound(covered, replaced)
+
+    def joined(blocks: Column) -> Column:
+        parts = F.flatten(F.transform(blocks, lambda done: done["parts"]))
+        return F.concat(F.array_join(parts, ""), F.substring(body, F.element_at(blocks, -1)["at"] + 1, F.length(body)))
+
+    clean = _bound(_in_blocks(F.col(spans), F.struct(F.lit(0).alias("at"), none.alias("parts")), block), joined)
+    found = find(documents, text, kinds, spans)
+    return found.select(*(F.when(F.size(spans) > 0, clean).otherwise(body).alias(c) if c == text else F.col(f"`{c}`") for c in documents.columns))
 
 
 def listed(spans: Column) -> Column:
