@@ -17,6 +17,8 @@ from lofspark.llm.tables import ascii_lower, read
 
 # Hexadecimal digits of the digest that serve as the join key (32 bits).
 PREFIX_DIGITS = 8
+# Parts that the pages of one site are dealt over, as a single site may hold much of a crawl.
+SITE_PARTS = 32
 
 SITE_RULES_SQL = """
 SELECT * FROM VALUES
@@ -102,7 +104,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
         .agg(F.max(F.struct(F.length("rule").alias("length"), F.col("rule"), F.col("verdict"))).alias("best"))
         .select("host", "_folders", F.col("best.rule").alias("rule"), F.col("best.verdict").alias("verdict"))
     )
-    return parts.join(decided, ["host", "_folders"], "left").select(
+    # The part follows from the row's values, so that a repeated task deals its rows as before.
+    hashed = [F.col(f"`{c}`") for c, kind in parts.dtypes if "map<" not in kind and "variant" not in kind]
+    dealt = parts.withColumn("_part", F.pmod(F.xxhash64(*hashed), F.lit(SITE_PARTS)).cast("int"))
+    everywhere = decided.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SITE_PARTS - 1))))
+    return dealt.join(everywhere, ["host", "_folders", "_part"], "left").select(
         *(F.col(f"`{c}`") for c in kept), "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict")
     )
 
