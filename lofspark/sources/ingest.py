@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lofspark.session import broadcast_if_small, run_dir
+from lofspark.session import broadcast_if_small, run_dir, unsorted_partitions
 from lofspark.sources import tables as T
 from lofspark.sources.headers import file_rosters, header_metadata, sample_roster
 from lofspark.sources.scan import scan_genotypes, scan_variants
@@ -41,7 +41,8 @@ def ingest_tables(spark: SparkSession, records: DataFrame, headers: DataFrame, o
     variants.write.mode("errorifexists").partitionBy("chrom").parquet(f"{out}/variants")
     sample_roster(headers).write.mode("errorifexists").parquet(f"{out}/samples")
     geno = scan_genotypes(kept.withColumn("chrom", strip_chr(F.col("chrom"))), headers, ["chrom"])
-    geno.write.mode("errorifexists").partitionBy("chrom").parquet(f"{out}/genotypes")
+    with unsorted_partitions(spark):
+        geno.write.mode("errorifexists").partitionBy("chrom").parquet(f"{out}/genotypes")
     header_metadata(headers).write.mode("errorifexists").parquet(f"{out}/header_fields")
     quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
     back = spark.read.schema(variants.schema).option("basePath", f"{out}/variants").parquet(f"{out}/variants")
