@@ -28,6 +28,7 @@ from lofspark.sources.shards import (
     USED_LINES_SQL,
     strip_chr,
     used_line_keys,
+    used_rows,
     variant_id,
 )
 
@@ -71,17 +72,14 @@ def site_call_rate(records: DataFrame, headers: DataFrame, threshold: float = 0.
     )
 
 
-def used_call_rows(records: DataFrame, chroms: list[str] | None = None) -> DataFrame:
+def used_calls(records: DataFrame, chroms: list[str] | None = None) -> DataFrame:
     """Non-reference and missing calls of used lines, plus one marker row per used line.
 
-    One scan: calls are exploded per line (reference calls drop at once,
-    except position 0, kept as the line's marker carrying ``n_calls``), and
-    a window per variant id keeps the rows of the variant's used line, the
-    smallest (shard_file, line_no). Copies of the used line are removed by
-    a de-duplication on the same partitioning. The result is checkpointed,
-    since callers read it several times.
+    A narrow read finds the used line of each variant id, so calls are exploded
+    where their line is read and never move (reference calls drop at once,
+    except position 0, kept as the line's marker carrying ``n_calls``).
     """
-    lines = complete(current_lines(records, chroms)).select(
+    lines = used_rows(complete(current_lines(records, chroms))).where(F.col("line_no").isNotNull()).select(
         variant_id(F.col("chrom"), F.col("pos"), F.col("ref"), F.col("alt")).alias("variant_id"),
         "shard_file",
         "line_no",
@@ -91,18 +89,17 @@ def used_call_rows(records: DataFrame, chroms: list[str] | None = None) -> DataF
     )
     carry = ["variant_id", "shard_file", "line_no", "chrom", "n_calls"]
     exploded = explode_calls(lines, carry).withColumn("raw_gt", G.raw_gt(F.col("call")))
-    kept = exploded.where(~G.is_plain_ref(F.col("raw_gt")) | (F.col("sample_idx") == 0)).withColumn(
-        "cls", G.call_class(G.gt_alleles(F.col("raw_gt")))
-    )
-    first = F.min(F.struct("shard_file", "line_no")).over(Window.partitionBy("variant_id"))
-    used = (
-        kept.withColumn("_k", first)
-        .where((F.col("shard_file") == F.col("_k.shard_file")) & (F.col("line_no") == F.col("_k.line_no")))
-        .drop("_k", "call")
-        .dropDuplicates(["variant_id", "shard_file", "line_no", "sample_idx"])
+    return (
+        exploded.where(~G.is_plain_ref(F.col("raw_gt")) | (F.col("sample_idx") == 0))
+        .withColumn("cls", G.call_class(G.gt_alleles(F.col("raw_gt"))))
+        .drop("call")
     )
+
+
+def used_call_rows(records: DataFrame, chroms: list[str] | None = None) -> DataFrame:
+    """``used_calls``, checkpointed because callers read them several times."""
     checkpoint_root(records.sparkSession)
-    return used.checkpoint(eager=True)
+    return used_calls(records, chroms).checkpoint(eager=True)
 
 
 def sample_call_rate(records: DataFrame, headers: DataFrame) -> DataFrame:
