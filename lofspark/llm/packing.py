@@ -15,7 +15,7 @@ import base64
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 from pyspark.sql.window import Window
 
-from lofspark.llm.chunks import id_lists
+from lofspark.llm.chunks import id_lists, slices
 from lofspark.llm.tables import read, saved
 
 CAPACITY = 1024
@@ -72,7 +72,50 @@ def token_ids(text: str, vocabulary: str) -> bytes:
     return b"".join(_encoding(vocabulary, split).encode_to_numpy(part, allowed_special="all").astype("<i4").tobytes() for part, split in _runs(text))
 
 
-PIECE = StructType().add("start", LongType()).add("length", LongType()).add("ids_crc32", LongType()).add("ids", ArrayType(IntegerType()))
+PIECE = (
+    StructType()
+    .add("piece", IntegerType())
+    .add("start", LongType())
+    .add("length", LongType())
+    .add("ids_crc32", LongType())
+    .add("ids", ArrayType(IntegerType()))
+)
+
+
+def _cut(texts: list[str], vocabulary: str, end: bytes, capacity: int) -> tuple[np.ndarray, list[int], list[bytes]]:
+    """The pieces of ``texts`` in order: the number of each in its text, its first id's place there, and its ids."""
+    counts, starts, parts = [], [], []
+    for text in texts:
+        ids = token_ids(text, vocabulary) + end
+        head = (len(ids) // 4 - 1) % capacity + 1
+        at = [0, *range(head, len(ids) // 4, capacity)]
+        starts += at
+        parts += [ids[4 * a : 4 * b] for a, b in zip(at, [*at[1:], len(ids) // 4], strict=True)]
+        counts.append(len(at))
+    return np.array(counts), starts, parts
+
+
+def piece_batches(
+    batches: Iterable[pa.RecordBatch], vocabulary: str, end_id: int = END_ID, capacity: int = CAPACITY, with_ids: bool = True
+) -> Iterator[pa.RecordBatch]:
+    """Pieces of the texts in each batch's first column, with its other columns.
+
+    Texts are handled in slices, so a worker never holds the ids of a whole batch.
+    """
+    end = np.array([end_id], "<i4").tobytes()
+    for batch in batches:
+        done = 0
+        for texts in slices(value.as_py() for value in batch.column(0)):
+            counts, starts, parts = _cut(texts, vocabulary, end, capacity)
+            rows = np.repeat(np.arange(len(texts)), counts)
+            number = np.arange(len(parts)) - np.repeat(np.cumsum(counts) - counts, counts)
+            columns = [column.slice(done, len(texts)).take(pa.array(rows)) for column in batch.columns[1:]]
+            columns += [pa.array(number, pa.int32()), pa.array(starts, pa.int64())]
+            columns += [pa.array([len(p) // 4 for p in parts], pa.int64()), pa.array(map(zlib.crc32, parts), pa.int64())]
+            if with_ids:
+                columns.append(id_lists(parts))
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[1:], *PIECE.names][: len(columns)])
+            done += len(texts)
 
 
 def token_pieces(
@@ -89,26 +132,11 @@ def token_pieces(
     ``vocabulary_path`` names a rank file of the driver's machine, by default
     ``byte_bpe_50k.tiktoken`` in ``TOKENIZER_DIR``; tasks receive its content.
     """
-    vocabulary, end = _vocabulary(vocabulary_path), np.array([end_id], "<i4").tobytes()
-
-    @F.arrow_udf(ArrayType(PIECE))
-    def pieces(texts: pa.Array) -> pa.Array:
-        counts, parts, starts = [0], [], []
-        for value in texts:
-            ids = token_ids(value.as_py() or "", vocabulary) + end
-            head = (len(ids) // 4 - 1) % capacity + 1
-            at = [0, *range(head, len(ids) // 4, capacity)]
-            starts += at
-            parts += [ids[4 * a : 4 * b] for a, b in zip(at, [*at[1:], len(ids) // 4], strict=True)]
-            counts.append(len(parts))
-        lists = id_lists(parts) if with_ids else pa.nulls(len(parts), pa.list_(pa.int32()))
-        columns = [pa.array(starts, pa.int64()), pa.array([len(p) // 4 for p in parts], pa.int64()), pa.array(map(zlib.crc32, parts), pa.int64()), lists]
-        return pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pa.StructArray.from_arrays(columns, PIECE.names))
-
-    new = ("piece", "start", "length", "ids_crc32", "ids", text.lower())
-    kept = [F.col(f"`{c}`") for c in documents.columns if c.lower() not in new]
-    cut = documents.select(*kept, pieces(F.col(f"`{text}`")).alias("_pieces")).select(*kept, F.posexplode("_pieces").alias("piece", "_piece"))
-    return cut.select(*kept, "piece", *(f"_piece.{c}" for c in PIECE.names if with_ids or c != "ids"))
+    vocabulary = _vocabulary(vocabulary_path)
+    kept = [F.col(f"`{c}`") for c in documents.columns if c.lower() not in (*PIECE.names, text.lower())]
+    texts = documents.select(F.col(f"`{text}`"), *kept)
+    schema = StructType([*texts.schema.fields[1:], *(PIECE.fields if with_ids else PIECE.fields[:-1])])
+    return texts.mapInArrow(lambda batches: piece_batches(batches, vocabulary, end_id, capacity, with_ids), schema)
 
 
 def fullest_bins(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, dict[int, int]]]:

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -44,6 +45,17 @@ def test_token_pieces_equal_the_tokenizer_and_cover_each_text(spark):
     assert [found[i] for i in range(len(texts))] == [[*library.encode(t or "", add_special_tokens=False).ids, packing.END_ID] for t in texts]
 
 
+def test_pieces_of_one_batch_come_in_slices():
+    """Memory is bounded by a slice of the texts, not by the ids of all texts that arrive together."""
+    texts = [None, *["some words " * 20_000] * 12, "end"]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "doc_id": list(range(14))})
+    found = list(packing.piece_batches([batch], packing._vocabulary(None)))
+    assert len(found) > 2 and max(b.nbytes for b in found) < 4_000_000
+    rows = [row for b in found for row in b.to_pylist()]
+    assert [r["doc_id"] for r in rows if r["piece"] == 0] == list(range(14))
+    assert all(a["start"] + a["length"] == b["start"] for a, b in zip(rows, rows[1:]) if a["doc_id"] == b["doc_id"])
+
+
 def test_packing_fills_sequences_without_gaps(spark):
     lengths = np.random.default_rng(4).integers(1, 1025, 3000).tolist() + [700] * 1500 + [324] * 500
     rows = spark.createDataFrame([(7, n) for n in lengths], "doc_id int, length int")  # equal rows
