@@ -21,6 +21,17 @@ def delivered_batches(records: DataFrame, headers: DataFrame) -> DataFrame:
     return files.groupBy("chrom", "batch").agg(F.min(by_version)["shard_file"].alias("first"), F.max(by_version)["shard_file"].alias("last"))
 
 
+def files_only(records: DataFrame, headers: DataFrame, files: list[str], folder: str) -> tuple[DataFrame, DataFrame]:
+    """Lines and headers of ``files``; the headers are saved in the new ``folder``.
+
+    A run reads headers in most of its jobs. Reading them back keeps the list of files, which grows with the
+    delivery, out of all those plans.
+    """
+    wanted = headers.sparkSession.createDataFrame([(f,) for f in files], "shard_file string")
+    headers.join(F.broadcast(wanted), "shard_file", "left_semi").select(*headers.columns).write.parquet(folder)
+    return records.where(F.col("shard_file").isin(files)), headers.sparkSession.read.schema(headers.schema).parquet(folder)
+
+
 def refresh_genome(spark: SparkSession, records: DataFrame, headers: DataFrame, root: str, redelivered: list[str], folder: str) -> R.GenomeResult:
     """Rebuild the ``redelivered`` chromosomes of the run at ``root`` and write all genome-wide outputs to a new ``folder``.
 
@@ -57,8 +68,7 @@ def genome_redelivery_refresh_run(spark: SparkSession, folder: str) -> DataFrame
     batches = delivered_batches(records, headers).collect()  # a row per file, not per line
 
     def only(version: str) -> tuple[DataFrame, DataFrame]:
-        files = F.col("shard_file").isin(sorted(b[version] for b in batches))
-        return records.where(files), headers.where(files)
+        return files_only(records, headers, sorted(b[version] for b in batches), f"{root}/delivered_headers/{version}")
 
     first = only("first")
     chroms = R.chromosome_run(spark, *first, root).chroms

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lofspark.plans import runs as R
 from lofspark.plans.exports import read_summary_tsv
 from lofspark.plans.merge_report import merge_report
-from lofspark.plans.redelivery import changed_genes, delivered_batches, genome_redelivery_refresh_run
+from lofspark.plans.redelivery import changed_genes, delivered_batches, files_only, genome_redelivery_refresh_run
 from lofspark.session import run_dir
 from tests.cohort import SAMPLES, calls, headers_df, line, records_df, tx
 
@@ -39,6 +39,15 @@ def test_redelivered_chromosome_changes_its_genes_only(spark, delivery):
     assert rows["2", "GONE"].defined is None and rows["2", "GNEW"].old_defined is None and rows["2", "GNEW"].defined == 4
 
 
+def test_plans_over_headers_do_not_list_the_files(spark, delivery, tmp_path):
+    records, headers = (spark.read.parquet(f"{delivery}/{t}.parquet") for t in ("vcf_records", "vcf_headers"))
+    lines, kept = files_only(records, headers, [ONE, NEW], f"{tmp_path}/kept")
+    assert {r.shard_file for r in lines.select("shard_file").collect()} == {ONE, NEW}
+    expected = headers.where(F.col("shard_file") != OLD)
+    assert kept.columns == headers.columns and sorted(kept.collect()) == sorted(expected.collect())
+    assert NEW not in kept._jdf.queryExecution().toString()
+
+
 def test_outputs_of_a_merge_agree(spark, delivery):
     records, headers = (spark.read.parquet(f"{delivery}/{t}.parquet") for t in ("vcf_records", "vcf_headers"))
     batches = {(b.chrom, b.first, b.last) for b in delivered_batches(records, headers).collect()}
